@@ -35,15 +35,17 @@ def _norm(v):
 
 
 def _key(row):
-    out = []
+    # Text-like values first (exact), then numbers at full precision, so rows that
+    # agree up to rounding pair up in the same order on both sides.
+    exact, numbers = [], []
     for v in row:
         if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6g}"))
+            exact.append((0, ""))
+        elif isinstance(v, (float, int)) and not isinstance(v, bool):
+            numbers.append(float(v))
         else:
-            out.append((2, str(v)))
-    return out
+            exact.append((2, str(v)))
+    return exact, numbers
 
 
 def _close(a, b, rel, abs_tol):
