@@ -20,7 +20,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from churnwise.operators.literals import literal_frame
 
 SKETCH_ACCURACY = 10000
 MAX_GROUPS = 10000
@@ -45,18 +46,26 @@ def _join_groups(base: DataFrame, small: DataFrame, by) -> DataFrame:
     return base.join(small, cond, "inner")
 
 
+def _literal_rows(spark, rows, fields) -> DataFrame:
+    return literal_frame(spark, rows, fields)
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, qs, by=(), accuracy: int = SKETCH_ACCURACY,
                     max_groups: int = MAX_GROUPS) -> DataFrame:
     """Exact quantiles, linearly interpolated at 0-based position (n - 1) * q.
 
     Returns columns ``*by, q, value, n`` with one row per group that has at least one
     non-null value and each q. ``by`` must have few distinct keys (they are checked
-    against ``max_groups``); the data itself is never brought to the driver.
+    against ``max_groups``); the data itself is never brought to the driver, only
+    the sketch bounds and the picked values (a few numbers per group and q).
+    Two jobs: the sketch, then one pass that counts each bracket and ranks the
+    values inside it.
     """
     by = list(by)
     qs = [float(q) for q in qs]
     spark = df.sparkSession
     base = _value_frame(df, value, by)
+    key_types = [f.dataType.simpleString() for f in df.select(*by).schema.fields] if by else []
     eps = 3.0 / accuracy
     probs = []
     for q in qs:
@@ -79,67 +88,56 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs, by=(), accuracy: int
             lo = None if q - eps <= 0.0 else float(row["b"][2 * qi])
             hi = None if q + eps >= 1.0 else float(row["b"][2 * qi + 1])
             bounds.append([gid, qi, q, n, k0, k1, pos - k0, lo, hi] + [row[b] for b in by])
-
-    key_fields = [f for f in df.select(*by).schema.fields] if by else []
-    schema = T.StructType(
-        [T.StructField("_gid", T.LongType()), T.StructField("_qi", T.LongType()),
-         T.StructField("q", T.DoubleType()), T.StructField("n", T.LongType()),
-         T.StructField("_k0", T.LongType()), T.StructField("_k1", T.LongType()),
-         T.StructField("_frac", T.DoubleType()), T.StructField("_lo", T.DoubleType()),
-         T.StructField("_hi", T.DoubleType())]
-        + [T.StructField("_g_" + f.name, f.dataType, True) for f in key_fields])
+    fields = ([("_gid", "bigint"), ("_qi", "bigint"), ("q", "double"), ("n", "bigint"), ("_k0", "bigint"),
+               ("_k1", "bigint"), ("_frac", "double"), ("_lo", "double"), ("_hi", "double")]
+              + [("_g_" + b, t) for b, t in zip(by, key_types)])
     if not bounds:
-        return spark.createDataFrame([], schema).select(
-            *[F.col("_g_" + b).alias(b) for b in by], "q",
-            F.lit(None).cast("double").alias("value"), "n")
-
-    def inside(c_lo, c_hi):
-        return (c_lo.isNull() | (F.col("_v") >= c_lo)) & (c_hi.isNull() | (F.col("_v") <= c_hi))
+        return (spark.range(0).select(*[F.lit(None).cast(t).alias(b) for b, t in zip(by, key_types)],
+                                      F.lit(None).cast("double").alias("q"),
+                                      F.lit(None).cast("double").alias("value"),
+                                      F.lit(None).cast("bigint").alias("n")))
 
-    # Check every bracket with one counting pass; widen the ones that miss. A bracket
-    # widened on both sides holds the whole group, so this loop ends.
-    below_of = {}
+    inside = ((F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
+              & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))))
     while True:
-        bdf = spark.createDataFrame(bounds, schema)
-        checks = (_join_groups(base, bdf.select("_gid", "_qi", "_lo", "_hi",
-                                                *["_g_" + b for b in by]), by)
-                  .groupBy("_gid", "_qi")
-                  .agg(F.count_if(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))).alias("below"),
-                       F.count_if(inside(F.col("_lo"), F.col("_hi"))).alias("inside"))
-                  .collect())
-        counts = {(r["_gid"], r["_qi"]): (r["below"], r["inside"]) for r in checks}
+        bdf = _literal_rows(spark, bounds, fields)
+        joined = _join_groups(base, bdf.select("_gid", "_qi", "_lo", "_hi", *["_g_" + b for b in by]), by)
+        counts = (joined.groupBy("_gid", "_qi")
+                        .agg(F.count_if(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))).alias("_below"),
+                             F.count_if(inside).alias("_inside")))
+        cand = joined.where(inside).groupBy("_gid", "_qi", "_v").agg(F.count(F.lit(1)).alias("_c"))
+        w = Window.partitionBy("_gid", "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        cand = (cand.withColumn("_cum", F.sum("_c").over(w))
+                    .join(counts, ["_gid", "_qi"])
+                    .join(bdf.select("_gid", "_qi", "_k0", "_k1"), ["_gid", "_qi"]))
+        first = F.col("_below") + F.col("_cum") - F.col("_c")
+        last = F.col("_below") + F.col("_cum") - 1
+        picked = (cand.groupBy("_gid", "_qi")
+                      .agg(F.max(F.when((first <= F.col("_k0")) & (F.col("_k0") <= last), F.col("_v"))).alias("_v0"),
+                           F.max(F.when((first <= F.col("_k1")) & (F.col("_k1") <= last), F.col("_v"))).alias("_v1")))
+        result = {(r["_gid"], r["_qi"]): r for r in counts.join(picked, ["_gid", "_qi"], "left").collect()}
         changed = False
         for b in bounds:
-            below, ins = counts.get((b[0], b[1]), (0, 0))
+            r = result.get((b[0], b[1]))
+            below, ins = (r["_below"], r["_inside"]) if r is not None else (0, 0)
             if below > b[4]:
                 b[7] = None
                 changed = True
             if below + ins <= b[5]:
                 b[8] = None
                 changed = True
-            below_of[(b[0], b[1])] = below
+        # A bracket widened on both sides holds its whole group, so this ends.
         if not changed:
             break
 
-    rows = [b + [below_of[(b[0], b[1])]] for b in bounds]
-    bschema = T.StructType(schema.fields + [T.StructField("_below", T.LongType())])
-    bdf = spark.createDataFrame(rows, bschema)
-
-    joined = _join_groups(base, bdf.select("_gid", "_qi", "_lo", "_hi", *["_g_" + b for b in by]), by)
-    cand = (joined.where(inside(F.col("_lo"), F.col("_hi")))
-                  .groupBy("_gid", "_qi", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy("_gid", "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cand = (cand.withColumn("_cum", F.sum("_c").over(w))
-                .join(F.broadcast(bdf.select("_gid", "_qi", "_k0", "_k1", "_below")), ["_gid", "_qi"]))
-    first = F.col("_below") + F.col("_cum") - F.col("_c")
-    last = F.col("_below") + F.col("_cum") - 1
-    picked = (cand.groupBy("_gid", "_qi")
-                  .agg(F.max(F.when((first <= F.col("_k0")) & (F.col("_k0") <= last), F.col("_v"))).alias("_v0"),
-                       F.max(F.when((first <= F.col("_k1")) & (F.col("_k1") <= last), F.col("_v"))).alias("_v1")))
-    out = bdf.join(picked, ["_gid", "_qi"], "left")
-    val = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac")
-    return out.select(*[F.col("_g_" + b).alias(b) for b in by], "q",
-                      F.when(F.col("_frac") == 0, F.col("_v0")).otherwise(val).alias("value"), "n")
+    rows = []
+    for b in bounds:
+        r = result[(b[0], b[1])]
+        v0, v1, frac = r["_v0"], r["_v1"], b[6]
+        val = v0 if frac == 0 else v0 + (v1 - v0) * frac
+        rows.append(b[9:] + [b[2], val, b[3]])
+    out_fields = [(b, t) for b, t in zip(by, key_types)] + [("q", "double"), ("value", "double"), ("n", "bigint")]
+    return _literal_rows(spark, rows, out_fields)
 
 
 def exact_quantile_value(df: DataFrame, value: str | Column, q: float) -> DataFrame:

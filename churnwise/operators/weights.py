@@ -23,6 +23,9 @@ from churnwise.functions import coerce_number
 MAX_WEIGHT_ROWS = 100_000
 INTERCEPT = "(intercept)"
 WEIGHTS_COLUMNS = ["model_version", "feature", "source_column", "level", "center", "scale", "coefficient"]
+# A saved model adds how its preprocessing fills nulls: fill_value for a numeric
+# input, fill_level for a category (null in stored coefficient tables: no fill).
+MODEL_COLUMNS = WEIGHTS_COLUMNS + ["fill_value", "fill_level"]
 
 
 @dataclass
@@ -36,11 +39,14 @@ class LinearModel:
     numeric: list = field(default_factory=list)      # (feature, source_column, center, scale, coef)
     indicators: dict = field(default_factory=dict)   # source_column -> {level: coef}
     order: list = field(default_factory=list)        # features in table order
+    fill_values: dict = field(default_factory=dict)  # numeric source_column -> value for nulls
+    fill_levels: dict = field(default_factory=dict)  # category source_column -> level for nulls
 
 
 def load_models(weights: DataFrame) -> dict[str, LinearModel]:
     """Read a weights table (bounded in size) into per-version models."""
-    rows = weights.select(*WEIGHTS_COLUMNS).limit(MAX_WEIGHT_ROWS + 1).collect()
+    cols = MODEL_COLUMNS if "fill_value" in weights.columns else WEIGHTS_COLUMNS
+    rows = weights.select(*cols).limit(MAX_WEIGHT_ROWS + 1).collect()
     if len(rows) > MAX_WEIGHT_ROWS:
         raise ValueError(f"weights table exceeds {MAX_WEIGHT_ROWS} rows")
     models: dict[str, LinearModel] = {}
@@ -52,6 +58,11 @@ def load_models(weights: DataFrame) -> dict[str, LinearModel]:
         seen.add(key)
         m = models.setdefault(r["model_version"], LinearModel(r["model_version"]))
         m.order.append(r["feature"])
+        if "fill_value" in cols and r["source_column"] is not None:
+            if r["fill_value"] is not None:
+                m.fill_values[r["source_column"]] = float(r["fill_value"])
+            if r["fill_level"] is not None:
+                m.fill_levels[r["source_column"]] = r["fill_level"]
         if r["feature"] == INTERCEPT:
             m.intercept = float(r["coefficient"])
         elif r["level"] is None and r["center"] is not None:
@@ -78,10 +89,16 @@ def linear_predictor(model: LinearModel, inputs=numeric_input) -> Column:
     """
     z = F.lit(model.intercept)
     for _, src, center, scale, coef in model.numeric:
-        z = z + F.lit(coef) * (inputs(src) - F.lit(center)) / F.lit(scale)
+        x = inputs(src)
+        if src in model.fill_values:
+            x = F.coalesce(x, F.lit(model.fill_values[src]))
+        z = z + F.lit(coef) * (x - F.lit(center)) / F.lit(scale)
     for src, levels in model.indicators.items():
         lookup = F.create_map(*[x for lv, c in levels.items() for x in (F.lit(lv), F.lit(c))])
-        z = z + F.coalesce(F.try_element_at(lookup, F.col(src).cast("string")), F.lit(0.0))
+        text = F.col(src).cast("string")
+        if src in model.fill_levels:
+            text = F.coalesce(text, F.lit(model.fill_levels[src]))
+        z = z + F.coalesce(F.try_element_at(lookup, text), F.lit(0.0))
     return z
 
 
@@ -118,3 +135,25 @@ def ranked_features(weights: DataFrame) -> DataFrame:
                            F.abs("coefficient").alias("abs_coeff")))
     return base.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
+
+
+def model_table(spark, version: str, spec, theta, centers=None, scales=None) -> DataFrame:
+    """A fitted model in the weights layout plus its null fills: one row per feature.
+
+    ``theta`` is (intercept, numeric coefficients, indicator coefficients) in the
+    order of ``spec.slots()``; ``centers``/``scales`` default to the spec's own.
+    """
+    centers = centers if centers is not None else [spec.centers[c] for c in spec.numeric]
+    scales = scales if scales is not None else [spec.scales[c] for c in spec.numeric]
+    rows = [(version, INTERCEPT, None, None, None, None, float(theta[0]), None, None)]
+    for i, (feature, src, level) in enumerate(spec.slots()):
+        coef = float(theta[i + 1])
+        if level is None:
+            k = spec.numeric.index(src)
+            rows.append((version, feature, src, None, float(centers[k]), float(scales[k]), coef,
+                         spec.fills.get(src), None))
+        else:
+            rows.append((version, feature, src, level, None, None, coef, None, spec.null_level))
+    schema = ("model_version string, feature string, source_column string, level string, center double, "
+              "scale double, coefficient double, fill_value double, fill_level string")
+    return spark.createDataFrame(rows, schema)

@@ -28,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "churnwise",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     if shuffle_partitions:
@@ -76,3 +77,16 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df, kind: str = "stage"):
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Cuts the lineage in a single job (an RDD checkpoint computes its input twice) and
+    lets later scans prune columns. Used where a result is scanned many times, such
+    as a model's training rows across solver passes.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, kind)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
