@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions import coerce_number
+from churnwise.session import spread
 
 MAX_WEIGHT_ROWS = 100_000
 INTERCEPT = "(intercept)"
@@ -107,20 +108,57 @@ def probability(z: Column) -> Column:
     return F.when(z >= 0, F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).otherwise(F.exp(z) / (F.lit(1.0) + F.exp(z)))
 
 
-def score_with_models(df: DataFrame, models: dict[str, LinearModel], version_col: str = "model_version",
-                      inputs=numeric_input) -> Column:
-    """Probability Column choosing each row's model by ``version_col``."""
-    expr = None
-    for version, m in models.items():
-        p = probability(linear_predictor(m, inputs))
-        cond = F.col(version_col) == F.lit(version)
-        expr = F.when(cond, p) if expr is None else expr.when(cond, p)
-    return expr if expr is not None else F.lit(None).cast("double")
+def score_rows_with_models(df: DataFrame, models: dict[str, LinearModel], keep,
+                           version_col: str = "model_version", inputs=numeric_input) -> DataFrame:
+    """Pair every row with every model and add ``churn_probability``.
 
-
-def models_frame(df: DataFrame, models: dict[str, LinearModel]) -> DataFrame:
-    """A small DataFrame of model versions, for pairing each row with each model."""
-    return df.sparkSession.createDataFrame([(v,) for v in models], "model_version string")
+    Rows meet models through ``explode`` over the (bounded) version list, so no join
+    is planned. Each input column costs one map lookup keyed by model version (and
+    level for categories), so the projection stays small however many models there
+    are; lookups are computed once into columns, then summed.
+    """
+    sep = "\u0001"
+    versions = list(models)
+    numeric_sources = sorted({src for m in models.values() for _, src, _, _, _ in m.numeric})
+    cat_sources = sorted({src for m in models.values() for src in m.indicators})
+    # Inputs are prepared once per row, before each row is repeated per model.
+    prepared = df.select(*keep, *[inputs(src).alias(f"_x{i}") for i, src in enumerate(numeric_sources)],
+                         *[F.col(src).cast("string").alias(f"_t{j}") for j, src in enumerate(cat_sources)])
+    paired = spread(prepared).select("*", F.explode(F.array(*[F.lit(v) for v in versions])).alias(version_col))
+    version = F.col(version_col)
+    parts = [F.try_element_at(F.create_map(*[x for v, m in models.items() for x in (F.lit(v), F.lit(m.intercept))]),
+                              version).alias("_b")]
+    for i, src in enumerate(numeric_sources):
+        entries = {}
+        for v, m in models.items():
+            for _, s_, center, scale, coef in m.numeric:
+                if s_ == src:
+                    entries[v] = (coef, center, scale, m.fill_values.get(src))
+        params = F.try_element_at(F.create_map(*[y for v, (c, ce, sc, fill) in entries.items() for y in (
+            F.lit(v), F.struct(F.lit(c).alias("c"), F.lit(ce).alias("m"), F.lit(sc).alias("s"),
+                               F.lit(fill).cast("double").alias("f")))]), version)
+        parts += [params.alias(f"_p{i}"), F.col(f"_x{i}")]
+    for j, src in enumerate(cat_sources):
+        pairs = []
+        for v, m in models.items():
+            for lv, coef in m.indicators.get(src, {}).items():
+                pairs += [F.lit(v + sep + lv), F.lit(coef)]
+        text = F.col(f"_t{j}")
+        fills = {v: m.fill_levels[src] for v, m in models.items() if src in m.fill_levels}
+        if fills:
+            fill_map = F.create_map(*[y for v, lv in fills.items() for y in (F.lit(v), F.lit(lv))])
+            text = F.coalesce(text, F.try_element_at(fill_map, version))
+        parts.append(F.coalesce(F.try_element_at(F.create_map(*pairs), F.concat(version, F.lit(sep), text)),
+                                F.lit(0.0)).alias(f"_c{j}"))
+    looked = paired.select(*keep, version_col, *parts)
+    z = F.col("_b")
+    for i, _ in enumerate(numeric_sources):
+        p = F.col(f"_p{i}")
+        x = F.coalesce(F.col(f"_x{i}"), p["f"])
+        z = z + F.coalesce(p["c"] * (x - p["m"]) / p["s"], F.when(p.isNull(), F.lit(0.0)))
+    for j, _ in enumerate(cat_sources):
+        z = z + F.col(f"_c{j}")
+    return looked.select(*keep, version_col, probability(z).alias("churn_probability"))
 
 
 def ranked_features(weights: DataFrame) -> DataFrame:

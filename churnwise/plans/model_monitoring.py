@@ -124,17 +124,14 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def score_subscribers_with_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber row scored by every stored model: probability and prediction.
 
-    Each row meets each model through a cross join with the broadcast list of model
-    versions (bounded by the weights table); the linear predictors are compiled into
-    one expression, so scoring is a single narrow projection.
+    Each row meets each model through an ``explode`` over the model versions
+    (bounded by the weights table); scoring is then a narrow projection of map
+    lookups and arithmetic, with no join and no shuffle.
     """
     models = W.load_models(score_weights(spark, data_dir))
-    subs = subscribers(spark, data_dir)
-    pairs = subs.crossJoin(F.broadcast(W.models_frame(subs, models)))
-    p = W.score_with_models(pairs, models)
-    return pairs.select("customerID", "model_version", p.alias("churn_probability")).withColumn(
-        "predicted_churn", F.when(F.col("churn_probability").isNotNull(),
-                                  (F.col("churn_probability") > DECISION).cast("bigint")))
+    scored = W.score_rows_with_models(subscribers(spark, data_dir), models, ["customerID"])
+    return scored.withColumn("predicted_churn", F.when(F.col("churn_probability").isNotNull(),
+                                                       (F.col("churn_probability") > DECISION).cast("bigint")))
 
 
 # --- value at risk ---------------------------------------------------------------------

@@ -27,7 +27,7 @@ from churnwise.operators import weights as W
 from churnwise.operators.cleaning import column_medians, fill_category
 from churnwise.operators.sampling import class_counts, stratified_folds, stratified_split
 from churnwise.plans.segmentation import with_median_total
-from churnwise.session import fresh_dir, materialize, work_dir
+from churnwise.session import fresh_dir, materialize, spread, work_dir
 from churnwise.sources.tables import subscribers
 
 NUMERIC = S.TUNED_NUMERIC
@@ -97,7 +97,7 @@ def fit_candidates(rows: DataFrame, candidates=CANDIDATES):
     spark = rows.sparkSession
     work_dir(spark)
     spec = FT.learn_spec(rows, NUMERIC, CATEGORICAL, null_level=None)
-    design = materialize(LR.design_frame(rows, spec, "y"), "design")
+    design = materialize(spread(LR.design_frame(rows, spec, "y")), "design")
     tasks = _tasks(spec, class_counts(rows, "y"), candidates=candidates)
     LR.fit_logistic_tasks(design, LR.spec_sizes(spec), tasks)
     return spec, tasks
@@ -174,7 +174,7 @@ def grid_search(rows: DataFrame, candidates=CANDIDATES, folds: int = FOLDS, seed
                 counts[y] = counts.get(y, 0) + n
         tasks += _tasks(union_spec, counts, holdout=h, centers=scaling[h][0], scales=scaling[h][1],
                         candidates=candidates)
-    design = materialize(LR.design_frame(train, union_spec, "y", "fold"), "design")
+    design = materialize(spread(LR.design_frame(train, union_spec, "y", "fold")), "design")
     LR.fit_logistic_tasks(design, LR.spec_sizes(union_spec), tasks)
 
     # Score each held-out fold with the models that did not see it, all candidates at once.
@@ -196,7 +196,7 @@ def grid_search(rows: DataFrame, candidates=CANDIDATES, folds: int = FOLDS, seed
     # Refit the winner on the whole training part with its own preprocessing.
     train_all = train.drop("fold")
     spec = FT.learn_spec(train_all, NUMERIC, CATEGORICAL, null_level=None)
-    refit_design = materialize(LR.design_frame(train_all, spec, "y"), "design")
+    refit_design = materialize(spread(LR.design_frame(train_all, spec, "y")), "design")
     refit = _tasks(spec, class_counts(train_all, "y"), candidates=[best])
     LR.fit_logistic_tasks(refit_design, LR.spec_sizes(spec), refit)
     return SearchResult(cand_df, best, spec, refit[0].theta, split)

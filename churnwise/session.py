@@ -90,3 +90,16 @@ def materialize(df, kind: str = "stage"):
     path = fresh_dir(spark, kind)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Spread an under-partitioned input over all cores before CPU-heavy narrow work.
+
+    A large table arrives in many splits and is returned unchanged; a small one (a
+    single file, say) would otherwise run such work in one task, so it is
+    repartitioned round-robin to the session's default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise import schema as S
+from churnwise.session import spread
 
 HEADER = ",".join(S.SUBSCRIBER_COLUMNS)
 # Field values read as missing, exactly as written (nothing is trimmed).
@@ -77,7 +78,7 @@ def extract_records(lines: DataFrame) -> DataFrame:
                  .where(F.col("line_no") > 1)
                  .withColumn("_text", without_cr("line"))
                  .where(F.col("_text") != ""))
-    return body.select("file_path", "line_no", "line", split_csv_fields("_text").alias("fields"))
+    return spread(body).select("file_path", "line_no", "line", split_csv_fields("_text").alias("fields"))
 
 
 def _field(i: int) -> Column:
