@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions import coerce_number
-from churnwise.operators.quantiles import exact_quantiles
+from churnwise.operators.quantiles import exact_quantile_scalars, grouped_quantile_scalars
 
 
 def with_number(df: DataFrame, src: str = "TotalCharges", out: str = "total_charges") -> DataFrame:
@@ -37,51 +37,34 @@ def fill_category(df: DataFrame, cols, value: str = "Unknown") -> DataFrame:
     ])
 
 
-def column_medians(df: DataFrame, cols) -> DataFrame:
-    """One row with the exact median of each column (null when it has no values).
+def column_medians(df: DataFrame, cols) -> dict:
+    """The exact median of each column (None when it has no values), in one pass.
 
-    Computed in one pass for all columns by unpivoting them into (column, value).
+    The columns are unpivoted into (column, value) so one quantile job serves all.
     """
-    spark = df.sparkSession
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
     ])).alias("s")).select("s.column_name", "s.v")
-    med = exact_quantiles(stacked, "v", [0.5], by=["column_name"])
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    wide = (names.join(med, "column_name", "left")
-                 .groupBy().pivot("column_name", list(cols)).agg(F.first("value")))
-    return wide
+    found = grouped_quantile_scalars(stacked, "v", 0.5, "column_name")
+    return {c: found.get(c) for c in cols}
 
 
 def impute_medians(df: DataFrame, cols, suffix: str = "") -> DataFrame:
     """Fill nulls of each numeric column with its exact table-wide median.
 
-    The medians form a one-row table that is broadcast to every partition; with
-    ``suffix`` the filled values go to new columns ``<col><suffix>``.
+    The medians are computed once and enter the plan as literals; with ``suffix``
+    the filled values go to new columns ``<col><suffix>``.
     """
     cols = list(cols)
-    med = column_medians(df, cols).select(*[F.col(c).alias("_med_" + c) for c in cols])
-    joined = df.crossJoin(F.broadcast(med))
-    out = []
-    for c in df.columns:
-        if c in cols and not suffix:
-            out.append(F.coalesce(F.col(c).cast("double"), F.col("_med_" + c)).alias(c))
-        else:
-            out.append(F.col(c))
+    med = column_medians(df, cols)
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(med[c]).cast("double")) for c in cols}
     if suffix:
-        out += [F.coalesce(F.col(c).cast("double"), F.col("_med_" + c)).alias(c + suffix) for c in cols]
-    return joined.select(*out)
+        return df.select("*", *[filled[c].alias(c + suffix) for c in cols])
+    return df.select(*[filled[c].alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def impute_median_number(df: DataFrame, src: str = "TotalCharges", out: str = "total_charges") -> DataFrame:
     """Coerce ``src`` to a number in ``out`` and fill nulls with the exact median of ``out``."""
     with_num = with_number(df, src, out)
-    med = exact_quantiles(with_num, out, [0.5]).select(F.col("value").alias("_median"))
-    filled = with_num.crossJoin(F.broadcast(one_row(med)))
-    return filled.withColumn(out, F.coalesce(F.col(out), F.col("_median"))).drop("_median")
-
-
-def one_row(small: DataFrame) -> DataFrame:
-    """Exactly one row: the single row of ``small``, or nulls when it is empty."""
-    spark = small.sparkSession
-    return spark.range(1).join(small, how="left").drop("id")
+    (median,) = exact_quantile_scalars(with_num, out, [0.5])
+    return with_num.withColumn(out, F.coalesce(F.col(out), F.lit(median).cast("double")))

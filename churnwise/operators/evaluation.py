@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators.ranking import running_totals, unit_interval_bucket
+from churnwise.session import materialize
 
 
 def _cells(df: DataFrame, label: str, pred: str, by):
@@ -126,7 +127,9 @@ def roc_curve(df: DataFrame, label: str, score: str, by=(), buckets: int = 1024)
                         F.col("cum_neg").alias("fp"), F.col("cum_pos").alias("tp"))
     origin = totals.select(*by, F.lit(0).cast("long").alias("_i"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
-    pts = pts.unionByName(origin)
+    # The point table (one row per distinct score) is scanned three times below;
+    # writing it once keeps the score aggregation from being recomputed.
+    pts = materialize(pts.unionByName(origin), "roc_points")
     prev = pts.select(*by, (F.col("_i") + 1).alias("_i"), F.col("fp").alias("_fp_prev"), F.col("tp").alias("_tp_prev"))
     nxt = pts.select(*by, (F.col("_i") - 1).alias("_i"), F.col("fp").alias("_fp_next"), F.col("tp").alias("_tp_next"))
     full = (pts.join(prev, [*by, "_i"], "left").join(nxt, [*by, "_i"], "left")

@@ -234,13 +234,60 @@ def _polish(theta, g, h, lam, d):
     return cand - theta
 
 
+def _active_set(theta, g, h, lam, max_steps: int = 500):
+    """Exact minimiser of the L1 model by an active-set method, or None if it stalls.
+
+    Starts from the support and signs of ``theta`` (the previous iterate, so later
+    Newton steps need few changes); each step solves the gradient equations on the
+    support, drops coordinates whose sign flips, or adds the coordinate that most
+    violates the optimality conditions.
+    """
+    p = len(theta)
+    free = lam == 0.0
+    support = (theta != 0.0) | free
+    sign = np.sign(theta)
+    target = h @ theta - g
+    slack = 1e-10 * max(1.0, float(np.max(np.abs(lam))))
+    seen = set()
+    for _ in range(max_steps):
+        idx = np.nonzero(support)[0]
+        u = np.zeros(p)
+        if len(idx):
+            rhs = target[idx] - (lam * sign)[idx]
+            sub = h[np.ix_(idx, idx)]
+            try:
+                u[idx] = np.linalg.solve(sub, rhs)
+            except np.linalg.LinAlgError:
+                u[idx] = np.linalg.lstsq(sub, rhs, rcond=None)[0]
+        flipped = support & ~free & (np.sign(u) != sign)
+        if flipped.any():
+            support &= ~flipped
+            continue
+        grad = g + h @ (u - theta)
+        viol = np.where(support, 0.0, np.abs(grad) - lam)
+        j = int(np.argmax(viol))
+        if viol[j] <= slack:
+            return u - theta
+        state = (tuple(np.nonzero(support)[0]), j)
+        if state in seen:
+            return None
+        seen.add(state)
+        support[j] = True
+        sign[j] = -np.sign(grad[j])
+    return None
+
+
 def _l1_direction(theta, g, h, lam):
     """Minimise g.d + 1/2 d'Hd + sum lam_j |theta_j + d_j| (the proximal Newton model).
 
-    Coordinate descent finds the active set and signs; the exact minimiser on that
-    set is then solved for directly. If it fails the optimality check, more sweeps
-    run at a tighter tolerance before trying again.
+    The active-set method usually finishes in a few linear solves; if it stalls,
+    coordinate descent finds the active set and signs and the exact minimiser on
+    that set is then solved for directly, with more sweeps at a tighter tolerance
+    when that fails the optimality check.
     """
+    exact = _active_set(theta, g, h, lam)
+    if exact is not None:
+        return exact
     d = np.zeros(len(theta))
     for sweeps, rel in ((50, 1e-3), (500, 1e-6), (5000, 1e-10)):
         d = _soft_cd(theta, g, h, lam, d, sweeps, rel)

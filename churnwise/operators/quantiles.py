@@ -140,12 +140,19 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs, by=(), accuracy: int
     return _literal_rows(spark, rows, out_fields)
 
 
-def exact_quantile_value(df: DataFrame, value: str | Column, q: float) -> DataFrame:
-    """One-row DataFrame holding the exact q-quantile (column ``value``; null if no values)."""
-    spark = df.sparkSession
-    res = exact_quantiles(df, value, [q])
-    one = spark.range(1).select(F.lit(q).alias("q"))
-    return one.join(res, "q", "left").select("value")
+def exact_quantile_scalars(df: DataFrame, value: str | Column, qs) -> list:
+    """The exact quantiles of a whole column as Python floats (None when it has no values).
+
+    Thresholds and fill values are single numbers: returned to the driver, they go
+    back into plans as literals rather than as joined one-row tables.
+    """
+    rows = {r["q"]: r["value"] for r in exact_quantiles(df, value, qs).collect()}
+    return [rows.get(float(q)) for q in qs]
+
+
+def grouped_quantile_scalars(df: DataFrame, value: str | Column, q: float, by: str) -> dict:
+    """{group: exact q-quantile} for a low-cardinality grouping column."""
+    return {r[by]: r["value"] for r in exact_quantiles(df, value, [q], by=[by]).collect()}
 
 
 def approx_quantiles(df: DataFrame, value: str | Column, qs, by=(), rank_error: float = 0.001) -> DataFrame:

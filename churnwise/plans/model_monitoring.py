@@ -14,8 +14,7 @@ from churnwise.functions import coerce_number, label_strict, positive_ratio, utc
 from churnwise.operators import evaluation as E
 from churnwise.operators import weights as W
 from churnwise.operators.changes import latest_per_key
-from churnwise.operators.cleaning import one_row
-from churnwise.operators.quantiles import exact_quantiles
+from churnwise.operators.quantiles import exact_quantile_scalars
 from churnwise.operators.skew import join_splitting_hot_keys
 from churnwise.operators.value import flag_above
 from churnwise.session import fresh_dir
@@ -148,8 +147,8 @@ def _valued_subscribers(spark, data_dir):
     subs = subscribers(spark, data_dir).select(
         "customerID", "MonthlyCharges", "Contract", "Churn", coerce_number("TotalCharges").alias("total_charges"))
     kept = subs.where(F.col("total_charges").isNotNull())
-    thr = one_row(exact_quantiles(kept, "total_charges", [0.75]).select(F.col("value").alias("threshold")))
-    return kept.crossJoin(F.broadcast(thr))
+    (thr,) = exact_quantile_scalars(kept, "total_charges", [0.75])
+    return kept.withColumn("threshold", F.lit(thr).cast("double"))
 
 
 def high_value_at_risk_list(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION,

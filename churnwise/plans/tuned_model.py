@@ -47,7 +47,7 @@ def prepared_with_fills(df: DataFrame) -> tuple[DataFrame, dict]:
     dedup = with_median_total(df).dropDuplicates()
     labelled = materialize(dedup.select("customerID", label_lenient("Churn").alias("y"), *NUMERIC, *CATEGORICAL),
                            "prepared_rows")
-    med = column_medians(labelled, NUMERIC).collect()[0]
+    med = column_medians(labelled, NUMERIC)
     fills = {c: (float(med[c]) if med[c] is not None else 0.0) for c in NUMERIC}
     filled = labelled.select("customerID", "y", *[
         F.coalesce(F.col(c).cast("double"), F.lit(fills[c])).alias(c) for c in NUMERIC], *CATEGORICAL)
