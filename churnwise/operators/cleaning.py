@@ -68,3 +68,14 @@ def impute_median_number(df: DataFrame, src: str = "TotalCharges", out: str = "t
     with_num = with_number(df, src, out)
     (median,) = exact_quantile_scalars(with_num, out, [0.5])
     return with_num.withColumn(out, F.coalesce(F.col(out), F.lit(median).cast("double")))
+
+
+NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+CATEGORICAL_TYPES = ("string", "boolean")
+
+
+def select_by_kind(df: DataFrame, kind: str, exclude=()) -> list[str]:
+    """Names of the numeric (integer, floating) or categorical (text, boolean) columns."""
+    kinds = {"numeric": NUMERIC_TYPES, "categorical": CATEGORICAL_TYPES}[kind]
+    return [f.name for f in df.schema.fields
+            if f.dataType.simpleString() in kinds and f.name not in set(exclude)]

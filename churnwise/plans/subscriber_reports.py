@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise import schema as S
 from churnwise.functions import coerce_number, is_number, label_lenient, label_strict
-from churnwise.functions import tenure_band, tenure_band_ordinal
+from churnwise.functions import TENURE_LABELS, tenure_band, tenure_band_ordinal
 from churnwise.operators import aggregates as A
 from churnwise.operators import quality as Q
 from churnwise.operators import value as V
@@ -242,3 +242,25 @@ def high_value_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("total_charges").isNotNull())
     flagged = V.with_threshold_flag(kept, "total_charges", 0.75, "is_high_value", threshold_col="threshold")
     return flagged.select("customerID", "total_charges", "threshold", "is_high_value")
+
+
+# --- added segment views ---------------------------------------------------------------
+
+def segment_ltv_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churn rate, ARPU and LTV per stored payment method (same rules as by contract)."""
+    return V.segment_ltv(_usable_for_value(subscribers(spark, data_dir)), "PaymentMethod")
+
+
+def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per tenure band over rows labelled exactly Yes or No; all four bands shown."""
+    df = subscribers(spark, data_dir).where(F.col("Churn").isin("Yes", "No"))
+    banded = df.select(tenure_band("tenure").alias("TenureGroup"), label_strict("Churn").alias("_y"))
+    counts = (banded.where(F.col("TenureGroup").isNotNull()).groupBy("TenureGroup")
+                    .agg(F.count(F.lit(1)).alias("customers"), F.sum("_y").alias("churned")))
+    bands = spark.createDataFrame([(b, i) for i, b in enumerate(TENURE_LABELS)], "TenureGroup string, band_ordinal int")
+    return (bands.join(counts, "TenureGroup", "left")
+                 .select("TenureGroup", "band_ordinal",
+                         F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
+                         F.coalesce(F.col("churned"), F.lit(0)).cast("bigint").alias("churned"),
+                         F.try_divide(F.col("churned").cast("double"), F.col("customers").cast("double"))
+                         .alias("churn_rate")))
