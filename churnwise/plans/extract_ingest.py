@@ -18,6 +18,8 @@ from churnwise.sources import extracts as X
 from churnwise.sources.tables import extract_lines
 
 DEFAULT_PATTERNS = ["landing/subscriber_extracts/*/*.csv"]
+# Version of the ingestion folder layout (typed, quarantine, loaded).
+INGEST_LAYOUT = 2
 DEFAULT_PREFER = ["extract"]
 
 
@@ -136,5 +138,5 @@ def committed_extracts(spark: SparkSession, root: str) -> DataFrame:
 def ingest_subscriber_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the landed extracts into a typed table with a numeric total, restartably."""
     key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    root = root or work_dir(spark, "ingest", key)
+    root = root or work_dir(spark, "ingest", f"layout{INGEST_LAYOUT}", key)
     return ingest_extracts(extract_lines(spark, data_dir), root)

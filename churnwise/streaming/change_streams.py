@@ -31,6 +31,9 @@ from churnwise.session import work_dir
 from churnwise.sources.tables import score_weights, table_path
 
 DEFAULT_VERSION = "lr-2024.10-bal"
+# Version of the state and output layout under a job's folder; a change to either
+# gets a new number so a job never resumes from state written in another layout.
+STATE_LAYOUT = 2
 LATEST_FIELDS = ["changed_at", "change_id", "op"] + S.ATTRIBUTE_COLUMNS
 
 
@@ -52,7 +55,7 @@ def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 def job_root(spark: SparkSession, job: str, source: str) -> str:
     key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return work_dir(spark, "streams", job, key)
+    return work_dir(spark, "streams", job, f"layout{STATE_LAYOUT}", key)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

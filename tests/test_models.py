@@ -110,6 +110,7 @@ def test_stratified_folds_balanced(spark, sf_odd):
     assert max(total) - min(total) <= 1
 
 
+# A small scored table made up for the test: (label, score) with a tie at 0.6.
 SCORED = [(1, 0.9), (1, 0.8), (0, 0.7), (0, 0.6), (1, 0.6), (1, 0.5), (0, 0.3), (0, 0.2), (0, 0.1), (0, 0.05)]
 
 
