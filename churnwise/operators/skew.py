@@ -2,8 +2,8 @@
 
 A shuffle join sends every row of a key to one task. Snapshot exports carry such
 keys (a placeholder id for unmatched lines can hold a tenth of the table), so joins
-on the customer key first find the hot keys with one aggregate (partial aggregation
-keeps that cheap) and route their rows through a broadcast join, while the rest
+on the customer key first find the hot keys and route their rows through a
+broadcast join, while the rest
 shuffles as usual. The hot set is bounded: a key must hold at least ``min_share`` of
 the rows, so there are at most 1 / min_share of them.
 """
@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
-    """Keys holding at least ``min_share`` of the rows (at most 1 / min_share keys)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE, fraction: float = 0.01,
+             min_sampled: int = 20) -> list:
+    """Keys holding at least ``min_share`` of the rows, estimated from a row sample.
+
+    A sample finds keys this heavy reliably and costs a fraction of a full count;
+    a key missed or wrongly included only changes how rows are routed, never the
+    result. At most 1 / min_share keys are returned.
+    """
+    sample = df.select(key).sample(withReplacement=False, fraction=fraction, seed=17)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_t"))
     hot = (counts.crossJoin(F.broadcast(total))
-                 .where((F.col("_n") >= F.col("_t") * F.lit(min_share)) & F.col(key).isNotNull())
+                 .where((F.col("_n") >= F.col("_t") * F.lit(min_share)) & (F.col("_n") >= min_sampled)
+                        & F.col(key).isNotNull())
                  .select(key)
                  .limit(int(1 / min_share) + 1)
                  .collect())

@@ -12,8 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from churnwise import schema as S
 from churnwise.functions import coerce_number
-from churnwise.operators.literals import literal_frame
-from churnwise.session import work_dir
+from churnwise.session import materialize, work_dir
 from churnwise.sources import extracts as X
 from churnwise.sources.tables import extract_lines
 
@@ -103,11 +102,11 @@ def ingest_extracts(lines: DataFrame, root: str) -> DataFrame:
     files = X.extract_files(lines)
     log = _read_or_none(spark, loaded_path)
     new_files = files.join(log.select("file_path"), "file_path", "left_anti") if log is not None else files
-    new_list = [r["file_path"] for r in new_files.collect()]
-    if new_list:
+    # Fix this run's file list in storage so every write below sees the same files.
+    new_files = materialize(new_files, "ingest_files")
+    if not new_files.isEmpty():
         batch = uuid.uuid4().hex
-        new_df = literal_frame(spark, [(p,) for p in new_list], [("file_path", "string")])
-        batch_lines = lines.join(new_df, "file_path", "left_semi")
+        batch_lines = lines.join(new_files, "file_path", "left_semi")
         rec = X.extract_records(batch_lines)
         good = (rec.where(F.size("fields") == len(S.SUBSCRIBER_COLUMNS))
                    .select("file_path", "line_no", X.extract_month("file_path").alias("extract_month"),
@@ -117,7 +116,7 @@ def ingest_extracts(lines: DataFrame, root: str) -> DataFrame:
                   .select("file_path", "line_no", "line", F.size("fields").cast("bigint").alias("fields")))
         good.write.mode("overwrite").partitionBy("extract_month").parquet(f"{typed_path}/batch={batch}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch}")
-        new_df.withColumn("batch", F.lit(batch)).write.mode("append").parquet(loaded_path)
+        new_files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(loaded_path)
     return committed_extracts(spark, root)
 
 
