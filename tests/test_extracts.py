@@ -13,6 +13,8 @@ from churnwise import schema as S
 from churnwise.plans import extract_ingest as EI
 from churnwise.sources import extracts as X
 from churnwise.sources.tables import extract_lines
+from churnwise.plans.sql import reference_sql
+from tests.oracle import assert_same_rows
 
 
 @pytest.mark.parametrize("line", [
@@ -81,3 +83,8 @@ def test_ingest_is_restartable(spark, sf_odd):
         .withColumn("total_charges", F.lit(None).cast("double"))
     orphan.write.partitionBy("extract_month").parquet(f"{root2}/typed/batch=interrupted")
     assert EI.ingest_extracts(lines, root2).count() == expected
+
+
+def test_choose_extract_file_matches_reference_sql(spark, sf_small, sf_odd):
+    for data_dir in (sf_small, sf_odd):
+        assert_same_rows(EI.choose_extract_file(spark, data_dir), data_dir, reference_sql("choose_extract_file"))

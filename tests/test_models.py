@@ -14,6 +14,8 @@ from churnwise.operators.sampling import split_quotas, stratified_folds, stratif
 from churnwise.plans import scoring_model as SM
 from churnwise.plans import tuned_model as TM
 from churnwise.sources.tables import subscribers
+from churnwise.plans.sql import reference_sql
+from tests.oracle import assert_same_rows
 
 
 def _design(pdf, numeric, categorical, null_level, centers=None, scales=None):
@@ -155,3 +157,10 @@ def test_feature_names_order(spark, sf_small):
     names = [r["feature"] for r in sorted(SM.feature_names(spark, sf_small).collect(), key=lambda r: r["slot"])]
     assert names[:4] == ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
     assert names[4].startswith("gender_")
+
+
+@pytest.mark.parametrize("job", [SM.standardize_numeric, SM.feature_names, TM.balanced_weights],
+                         ids=lambda j: j.__name__)
+def test_model_inputs_match_reference_sql(spark, sf_small, sf_odd, job):
+    for data_dir in (sf_small, sf_odd):
+        assert_same_rows(job(spark, data_dir), data_dir, reference_sql(job.__name__), rel=1e-9)
