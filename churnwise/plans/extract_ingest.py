@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from churnwise import schema as S
 from churnwise.functions import coerce_number
 from churnwise.session import materialize, work_dir
 from churnwise.sources import extracts as X
+from churnwise.sources.listing import NoMatchingFile, choose_file, glob_regex
 from churnwise.sources.tables import extract_lines
 
 DEFAULT_PATTERNS = ["landing/subscriber_extracts/*/*.csv"]
@@ -22,46 +22,6 @@ INGEST_LAYOUT = 2
 DEFAULT_PREFER = ["extract"]
 
 
-def glob_regex(pattern: str) -> str:
-    """A glob as an anchored regular expression: '*' is any run without '/', '?' one such character."""
-    out = []
-    for ch in pattern:
-        if ch == "*":
-            out.append("[^/]*")
-        elif ch == "?":
-            out.append("[^/]")
-        else:
-            out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
-
-
-class NoMatchingFile(FileNotFoundError):
-    """No path matched any of the glob patterns."""
-
-
-def choose_file(paths: DataFrame, patterns=DEFAULT_PATTERNS, prefer=DEFAULT_PREFER) -> DataFrame:
-    """The one file to load from a listing (column file_path): file_path and matched.
-
-    Candidates are the paths matched by the first pattern that matches anything.
-    Those whose last path segment contains a ``prefer`` keyword (case ignored) rank
-    first; within each group the smallest path wins. One pass counts every pattern.
-    """
-    patterns = list(patterns)
-    regexes = [glob_regex(p) for p in patterns]
-    counts = paths.agg(*[F.count_if(F.col("file_path").rlike(r)).alias(f"p{i}") for i, r in enumerate(regexes)]) \
-                  .collect()[0]
-    chosen = next((i for i in range(len(patterns)) if counts[f"p{i}"] > 0), None)
-    if chosen is None:
-        raise NoMatchingFile(f"no file matches any of the patterns {patterns}")
-    name = F.lower(F.regexp_extract("file_path", r"([^/]*)$", 1))
-    preferred = F.lit(False)
-    for kw in prefer:
-        preferred = preferred | name.contains(kw.lower())
-    cand = paths.where(F.col("file_path").rlike(regexes[chosen]))
-    top = cand.orderBy(preferred.desc(), F.col("file_path").asc()).limit(1)
-    return top.select("file_path", F.lit(int(counts[f"p{chosen}"])).cast("bigint").alias("matched"))
-
-
 def choose_extract_file(spark: SparkSession, data_dir: str, patterns=DEFAULT_PATTERNS,
                         prefer=DEFAULT_PREFER) -> DataFrame:
     """Pick the extract file to load among the landed files."""

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from churnwise.sources.csv_files import read_csv, write_csv
+from churnwise.sources.listing import NoMatchingFile, list_files, read_matching
 
 # Made-up rows for the test: quotes, commas, padding, blanks and missing-value tokens.
 ROWS = [
@@ -28,3 +31,21 @@ def test_round_trip_keeps_values(spark):
         assert g[2] == e[2] and g[3] == e[3] and g[4] == e[4]
         # Padding survives; Spark writes an empty string and null alike, so both read back as null.
         assert g[1] == (e[1] if e[1] else None)
+
+
+def test_read_matching_prefers_keyword_in_file_name(spark):
+    base = tempfile.mkdtemp(prefix="landing-")
+    # Two made-up CSV files; only the second has the keyword in its name.
+    with open(os.path.join(base, "a_notes.csv"), "w") as f:
+        f.write("id,amount\nn-1,1.0\n")
+    os.makedirs(os.path.join(base, "sub"))
+    with open(os.path.join(base, "sub", "telco_churn.csv"), "w") as f:
+        f.write("id,amount\nc-1,2.5\nc-2,3.5\n")
+    listing = sorted(r["file_path"] for r in list_files(spark, base).collect())
+    assert listing == ["a_notes.csv", "sub/telco_churn.csv"]
+    got = read_matching(spark, base, ["none/*.csv", "*.csv", "*/*.csv"], prefer=["churn"])
+    assert sorted(r["id"] for r in got.collect()) == ["n-1"]
+    got = read_matching(spark, base, ["*/*.csv", "*.csv"], prefer=["churn"])
+    assert sorted((r["id"], r["amount"]) for r in got.collect()) == [("c-1", 2.5), ("c-2", 3.5)]
+    with pytest.raises(NoMatchingFile):
+        read_matching(spark, base, ["*.parquet"])
