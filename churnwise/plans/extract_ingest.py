@@ -74,8 +74,8 @@ def ingest_extracts(lines: DataFrame, root: str) -> DataFrame:
                    .withColumn("total_charges", coerce_number("TotalCharges")))
         bad = (rec.where(F.size("fields") != len(S.SUBSCRIBER_COLUMNS))
                   .select("file_path", "line_no", "line", F.size("fields").cast("bigint").alias("fields")))
-        good.write.mode("overwrite").partitionBy("extract_month").parquet(f"{typed_path}/batch={batch}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch}")
+        good.write.mode("error").partitionBy("extract_month").parquet(f"{typed_path}/batch={batch}")
+        bad.write.mode("error").parquet(f"{quarantine_path}/batch={batch}")
         new_files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(loaded_path)
     return committed_extracts(spark, root)
 

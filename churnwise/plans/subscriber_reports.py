@@ -163,7 +163,7 @@ def split_quarantine(spark: SparkSession, df: DataFrame, reason, out_dir: str |
     out_dir = out_dir or fresh_dir(spark, "quarantine")
     tagged = df.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    tagged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    tagged.write.mode("error").partitionBy("status").parquet(out_dir)
     written = spark.read.parquet(out_dir)
     clean = written.where(F.col("status") == "clean").drop("status", "reason")
     quarantine = written.where(F.col("status") == "quarantine").drop("status")

@@ -226,7 +226,7 @@ def tune_and_evaluate_report(spark: SparkSession, data_dir: str, model_path: str
     spec.null_level = "Unknown"
     table = W.model_table(spark, "tuned", spec, res.theta)
     path = model_path or fresh_dir(spark, "models")
-    table.coalesce(1).write.mode("overwrite").parquet(path)
+    table.coalesce(1).write.mode("error").parquet(path)
     model = W.load_models(spark.read.parquet(path))["tuned"]
     prob = W.probability(W.linear_predictor(model, inputs=lambda col: F.col(col).cast("double")))
     test = (res.split.where(F.col("split") == "test")

@@ -21,13 +21,21 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(r["version"]) for r in rows)
 
 
-def publish(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table at ``root``; return its number."""
+def publish(df: DataFrame, root: str, attempts: int = 100) -> int:
+    """Write ``df`` as the next version of the table at ``root``; return its number.
+
+    A version folder left by a write that never committed is skipped, not replaced.
+    """
     spark = df.sparkSession
     versions = _versions(spark, root)
     version = (versions[-1] + 1) if versions else 1
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}")
-    return version
+    for _ in range(attempts):
+        try:
+            df.write.mode("error").parquet(f"{root.rstrip('/')}/version={version}")
+            return version
+        except AnalysisException:
+            version += 1
+    raise RuntimeError(f"no free version folder under {root}")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

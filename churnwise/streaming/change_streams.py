@@ -59,7 +59,11 @@ def job_root(spark: SparkSession, job: str, source: str) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output to its own folder (a re-run replaces it)."""
+    """Write one micro-batch's output to its own folder.
+
+    Only a replay of the same batch (after a stop) finds the folder already there; it
+    replaces the partial output this job wrote for that batch with the same rows.
+    """
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 

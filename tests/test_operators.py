@@ -38,3 +38,18 @@ def test_exact_quantiles_match_numpy_with_ties(spark, seed):
         v = values[(groups == g) & ~np.isnan(values)]
         for q in qs:
             assert got[(g, q)] == pytest.approx(np.quantile(v, q), abs=1e-9)
+
+
+def test_publish_versions_and_skip_uncommitted_folder(spark):
+    import os
+    import tempfile
+
+    from churnwise.sources.versioned import publish, read_current
+
+    root = tempfile.mkdtemp(prefix="table-")
+    assert publish(spark.range(3), root) == 1
+    assert publish(spark.range(5), root) == 2
+    # A write that stopped before committing leaves only a temporary folder behind.
+    os.makedirs(os.path.join(root, "version=3", "_temporary"))
+    assert publish(spark.range(7), root) == 4
+    assert read_current(spark, root).count() == 7
