@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.operators.features import FeatureSpec, design_columns
+from churnwise.session import num_partitions
 
 MAX_ITER = 1000
 ARMIJO = 1e-4
@@ -158,7 +159,8 @@ def _evaluate(design: DataFrame, tasks: list[LogisticTask], thetas: dict, n_num:
             payload.append((i, thetas[i], task.holdout, w0, w1, centers, scales))
     fn = _partial_stats(payload, n_num, list(cat_sizes), has_fold)
     partials = design.mapInPandas(fn, STATS_SCHEMA)
-    if design.rdd.getNumPartitions() > DIRECT_PARTIALS:
+    parts = num_partitions(design)
+    if parts is None or parts > DIRECT_PARTIALS:
         # Many partitions: add the partial sums per model on the executors first.
         partials = partials.groupBy("m").applyInPandas(_sum_partials, STATS_SCHEMA)
     p1 = 1 + n_num + int(sum(cat_sizes))

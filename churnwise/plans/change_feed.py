@@ -7,6 +7,7 @@ order, and redelivered copies (same change_id, identical rows) count once.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ def publish_merged_subscribers(spark: SparkSession, data_dir: str, table_root: s
     The table is replaced atomically (readers see the old or the new version only);
     rerunning with the same inputs publishes an identical version.
     """
-    root = table_root or work_dir(spark, "tables", "subscribers_merged")
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    root = table_root or work_dir(spark, "tables", "subscribers_merged", key)
     publish(merge_subscriber_changes(spark, data_dir), root)
     return read_current(spark, root)
 

@@ -246,8 +246,14 @@ def tune_and_evaluate_report(spark: SparkSession, data_dir: str, model_path: str
                     F.struct(F.lit("best_c").alias("metric"), F.lit(float(c)).alias("value")),
                     F.struct(F.lit("best_is_l1").alias("metric"), F.lit(1.0 if pen == "l1" else 0.0).alias("value")))).alias("_m"))
                 .select("_m.metric", "_m.value"))
-    return TuningReport(metrics, E.confusion_matrix(test, "y", "pred"), E.roc_curve(test, "y", "p"),
-                        E.classification_report(test, "y", "pred"), res.candidates, path)
+    report = TuningReport(metrics, E.confusion_matrix(test, "y", "pred"), E.roc_curve(test, "y", "p"),
+                          E.classification_report(test, "y", "pred"), res.candidates, path)
+    out = fresh_dir(spark, "tuning_report")
+    for name, table in (("metrics", report.metrics), ("confusion_matrix", report.confusion),
+                        ("roc_curve", report.roc), ("classification_report", report.report),
+                        ("candidates", report.candidates)):
+        table.coalesce(1).write.mode("error").parquet(f"{out}/{name}")
+    return report
 
 
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,14 +50,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
-        master = spark.sparkContext.master or ""
+        master = spark.conf.get("spark.master", "") or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="churnwise-")
         spark.conf.set(CHECKPOINT_CONF, base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/rdd")
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts if p])
 
 
@@ -92,6 +90,21 @@ def materialize(df, kind: str = "stage"):
     return spark.read.parquet(path)
 
 
+def num_partitions(df) -> int | None:
+    """Partitions ``df`` is planned with, or None where the session cannot tell."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
+def default_parallelism(spark) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def spread(df, min_partitions: int | None = None):
     """Spread an under-partitioned input over all cores before CPU-heavy narrow work.
 
@@ -99,7 +112,8 @@ def spread(df, min_partitions: int | None = None):
     single file, say) would otherwise run such work in one task, so it is
     repartitioned round-robin to the session's default parallelism.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = min_partitions or default_parallelism(df.sparkSession)
+    parts = num_partitions(df)
+    if parts is not None and parts >= target:
         return df
     return df.repartition(target)
