@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import numpy as np
 import pytest
 
 from churnwise.operators.quantiles import exact_quantiles
 from churnwise.operators.skew import hot_keys, join_splitting_hot_keys
+from churnwise.sources.versioned import publish, read_current
 
 
 def _rows(result):
@@ -41,11 +45,6 @@ def test_exact_quantiles_match_numpy_with_ties(spark, seed):
 
 
 def test_publish_versions_and_skip_uncommitted_folder(spark):
-    import os
-    import tempfile
-
-    from churnwise.sources.versioned import publish, read_current
-
     root = tempfile.mkdtemp(prefix="table-")
     assert publish(spark.range(3), root) == 1
     assert publish(spark.range(5), root) == 2
