@@ -13,9 +13,12 @@ from churnwise import schema as S
 from churnwise.functions import coerce_number
 from churnwise.session import materialize, work_dir
 from churnwise.sources import extracts as X
-from churnwise.sources.listing import NoMatchingFile, choose_file, glob_regex
+from churnwise.sources.listing import NoMatchingFile, choose_file
 from churnwise.sources.tables import extract_lines
 
+__all__ = ["NoMatchingFile", "choose_extract_file", "choose_file", "ingest_extracts", "ingest_subscriber_extracts",
+           "quarantine_extract_lines", "read_extract_lines", "committed_extracts"]
+
 DEFAULT_PATTERNS = ["landing/subscriber_extracts/*/*.csv"]
 # Version of the ingestion folder layout (typed, quarantine, loaded).
 INGEST_LAYOUT = 2
