@@ -162,7 +162,7 @@ def score_rows_with_models(df: DataFrame, models: dict[str, LinearModel], keep,
 
 
 def ranked_features(weights: DataFrame) -> DataFrame:
-    """Features of each model (intercept left out) ranked by |coefficient|, ties by name.
+    """Features of each model (intercept left out) ranked by absolute coefficient, ties by name.
 
     The window partitions by model over the bounded weights table.
     """

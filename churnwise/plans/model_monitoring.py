@@ -110,7 +110,7 @@ def score_drift_by_month(spark: SparkSession, data_dir: str, risk: float = RISK)
 # --- stored coefficients -----------------------------------------------------------
 
 def feature_importance_from_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's features ranked by |coefficient| (standardised units)."""
+    """Each model's features ranked by absolute coefficient (standardised units)."""
     return W.ranked_features(score_weights(spark, data_dir))
 
 
