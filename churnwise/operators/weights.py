@@ -112,53 +112,48 @@ def score_rows_with_models(df: DataFrame, models: dict[str, LinearModel], keep,
                            version_col: str = "model_version", inputs=numeric_input) -> DataFrame:
     """Pair every row with every model and add ``churn_probability``.
 
-    Rows meet models through ``explode`` over the (bounded) version list, so no join
-    is planned. Each input column costs one map lookup keyed by model version (and
-    level for categories), so the projection stays small however many models there
-    are; lookups are computed once into columns, then summed.
+    Rows meet models through ``posexplode`` over the (bounded) version list, so no join
+    is planned. Per input column, the coefficients of all models sit in one literal
+    array (numeric inputs) or one map from level to such an array (categories); a row
+    picks its model's entry by position, so the projection stays small however many
+    models there are and no per-row keys are built.
     """
-    sep = "\u0001"
     versions = list(models)
     numeric_sources = sorted({src for m in models.values() for _, src, _, _, _ in m.numeric})
     cat_sources = sorted({src for m in models.values() for src in m.indicators})
     # Inputs are prepared once per row, before each row is repeated per model.
     prepared = df.select(*keep, *[inputs(src).alias(f"_x{i}") for i, src in enumerate(numeric_sources)],
                          *[F.col(src).cast("string").alias(f"_t{j}") for j, src in enumerate(cat_sources)])
-    paired = spread(prepared).select("*", F.explode(F.array(*[F.lit(v) for v in versions])).alias(version_col))
-    version = F.col(version_col)
-    parts = [F.try_element_at(F.create_map(*[x for v, m in models.items() for x in (F.lit(v), F.lit(m.intercept))]),
-                              version).alias("_b")]
+    paired = spread(prepared).select("*", F.posexplode(F.array(*[F.lit(v) for v in versions]))
+                                     .alias("_m", version_col))
+    idx = F.col("_m") + 1
+
+    def pick(values):
+        return F.element_at(F.array(*[F.lit(v).cast("double") for v in values]), idx)
+
+    z = pick([models[v].intercept for v in versions])
     for i, src in enumerate(numeric_sources):
-        entries = {}
-        for v, m in models.items():
-            for _, s_, center, scale, coef in m.numeric:
-                if s_ == src:
-                    entries[v] = (coef, center, scale, m.fill_values.get(src))
-        params = F.try_element_at(F.create_map(*[y for v, (c, ce, sc, fill) in entries.items() for y in (
-            F.lit(v), F.struct(F.lit(c).alias("c"), F.lit(ce).alias("m"), F.lit(sc).alias("s"),
-                               F.lit(fill).cast("double").alias("f")))]), version)
-        parts += [params.alias(f"_p{i}"), F.col(f"_x{i}")]
+        per = []
+        for v in versions:
+            hit = [(coef, center, scale) for _, s_, center, scale, coef in models[v].numeric if s_ == src]
+            per.append(hit[0] if hit else None)
+        coef = pick([p[0] if p else None for p in per])
+        center = pick([p[1] if p else None for p in per])
+        scale = pick([p[2] if p else None for p in per])
+        fill = pick([models[v].fill_values.get(src) for v in versions])
+        x = F.coalesce(F.col(f"_x{i}"), fill)
+        z = z + F.when(coef.isNull(), F.lit(0.0)).otherwise(coef * (x - center) / scale)
     for j, src in enumerate(cat_sources):
-        pairs = []
-        for v, m in models.items():
-            for lv, coef in m.indicators.get(src, {}).items():
-                pairs += [F.lit(v + sep + lv), F.lit(coef)]
+        levels = sorted({lv for v in versions for lv in models[v].indicators.get(src, {})})
+        lookup = F.create_map(*[x for lv in levels for x in (
+            F.lit(lv), F.array(*[F.lit(models[v].indicators.get(src, {}).get(lv, 0.0)).cast("double")
+                                 for v in versions]))])
         text = F.col(f"_t{j}")
-        fills = {v: m.fill_levels[src] for v, m in models.items() if src in m.fill_levels}
-        if fills:
-            fill_map = F.create_map(*[y for v, lv in fills.items() for y in (F.lit(v), F.lit(lv))])
-            text = F.coalesce(text, F.try_element_at(fill_map, version))
-        parts.append(F.coalesce(F.try_element_at(F.create_map(*pairs), F.concat(version, F.lit(sep), text)),
-                                F.lit(0.0)).alias(f"_c{j}"))
-    looked = paired.select(*keep, version_col, *parts)
-    z = F.col("_b")
-    for i, _ in enumerate(numeric_sources):
-        p = F.col(f"_p{i}")
-        x = F.coalesce(F.col(f"_x{i}"), p["f"])
-        z = z + F.coalesce(p["c"] * (x - p["m"]) / p["s"], F.when(p.isNull(), F.lit(0.0)))
-    for j, _ in enumerate(cat_sources):
-        z = z + F.col(f"_c{j}")
-    return looked.select(*keep, version_col, probability(z).alias("churn_probability"))
+        fills = [models[v].fill_levels.get(src) for v in versions]
+        if any(f is not None for f in fills):
+            text = F.coalesce(text, F.element_at(F.array(*[F.lit(f).cast("string") for f in fills]), idx))
+        z = z + F.coalesce(F.element_at(F.try_element_at(lookup, text), idx), F.lit(0.0))
+    return paired.select(*keep, version_col, probability(z).alias("churn_probability"))
 
 
 def ranked_features(weights: DataFrame) -> DataFrame:
