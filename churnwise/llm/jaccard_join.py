@@ -16,9 +16,10 @@ one group are linked already and never compared with each other, which keeps tho
 near copies from making all their pairs.
 
 Tokens that many groups share (a passage that recurs everywhere) would open far too many
-groups. For the documents that have them the order of tokens is replaced by rarest-first,
-from exact counts, and the search is done again. No link is lost: any two linked sets
-share a leading token in either order.
+groups. The order of tokens therefore puts common ones last, by how often they occur in a
+sample of the documents. The sample only decides how fast the search is: linked sets share
+a leading token in any order, so no link is lost. Token sets are not stored but read from
+the texts again where they are needed, which takes less than moving them.
 """
 
 from __future__ import annotations
@@ -38,11 +39,13 @@ from churnwise.session import materialize
 
 #: Min-hashes by which a document looks for a leader. More only save later comparisons.
 LEADER_KEYS = 8
-#: Groups that may share a token before the documents with it are ordered rarest-first.
-COMMON_TOKEN_GROUPS = 32
+#: One document in so many is sampled for common tokens: those that so many sampled groups share, and of them
+#: the most common ones.
+SAMPLED_ONE_IN, COMMON_IN_SAMPLE, COMMON_TOKENS = 16, 3, 1_000_000
 
 _KEY_FACTORS = mix(np.arange(1, LEADER_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
-_SETS = "doc_id long, n_shingles long, digest binary, leader_keys array<long>, tokens binary"
+_SETS = "doc_id long, n_shingles long, digest binary, leader_keys array<long>"
+_TOKENS = "token long, doc_id long, grp long, n_shingles long"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -75,55 +78,60 @@ def _read_sets(width: int):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.data, digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array(keys, pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["doc_id", "n_shingles", "digest", "leader_keys", "tokens"])
+                    pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "leader_keys"])
     return read
 
 
-def _explode_tokens(percent: int | None):
-    """Rows (token, doc_id, group, n) of the tokens that a set must look up, or of all of them."""
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_tokens(width: int):
+    """Each document's whole token set."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = batch.column("tokens")
-            step = max(1, int(len(tokens) * (1 << 24) / max(tokens.nbytes, 1)))
-            for first in range(0, len(tokens), step):
-                part = batch.slice(first, step)
-                n = part.column("n_shingles").to_numpy()
-                looked_up = n if percent is None else n + (-percent * n // 100) + 1
-                kept = [np.frombuffer(t.as_buffer(), np.int64, k) for t, k in zip(part.column("tokens"), looked_up)]
-                if kept:
-                    repeat = np.repeat(np.arange(len(n)), looked_up)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(kept)), *(part.column(c).take(pa.array(repeat))
-                                                           for c in ("doc_id", "grp", "n_shingles"))],
-                        ["token", "doc_id", "grp", "n_shingles"])
-    return explode
-
+            for first, end, data, offsets in chunks(batch.column(1)):
+                sets = shingle_sets(data, offsets, width)
+                ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(first, end - first),
+                    pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))], ["doc_id", "tokens"])
+    return read
 
-_TOKENS = "token long, doc_id long, grp long, n_shingles long"
 
+def _explode_tokens(width: int, percent: int | None, common: np.ndarray, times: np.ndarray):
+    """Rows of the tokens that a set must look up, common ones last, or without ``percent`` of all its tokens."""
+    def leading(tokens: np.ndarray) -> np.ndarray:
+        n = len(tokens)
+        if percent is None or not n:
+            return tokens
+        if len(common):
+            place = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+            often = np.where(common[place] == tokens, times[place], 0)
+            tokens = tokens[np.argsort(often, kind="stable")]
+        return tokens[:n + (-percent * n // 100) + 1]
 
-def _verify(percent: int):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("left_tokens"), batch.column("right_tokens")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
-    return verify
+            for first, end, data, offsets in chunks(batch.column("text")):
+                sets = shingle_sets(data, offsets, width)
+                kept = [leading(s) for s in sets]
+                row = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
+                ids, groups = (batch.column(c).slice(first, end - first).take(pa.array(row)) for c in ("doc_id", "grp"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(kept).view(np.int64)), ids, groups,
+                     pa.array(np.array([len(s) for s in sets], np.int64)[row])],
+                    ["token", "doc_id", "grp", "n_shingles"])
+    return explode
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (src, dst) whose sets are alike enough. Only sets that occur in a pair are moved."""
     pairs = materialize(pairs, "jaccard")
     ids = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "jaccard")
-    wanted = materialize(join_keys(sets.select("doc_id", "tokens"), ids, "doc_id", "left_semi"), "jaccard")
-    joined = (pairs.join(wanted.select(F.col("doc_id").alias("src"), F.col("tokens").alias("left_tokens")), "src")
-              .join(wanted.select(F.col("doc_id").alias("dst"), F.col("tokens").alias("right_tokens")), "dst"))
-    return materialize(joined.select("src", "dst", "left_tokens", "right_tokens")
-                       .mapInArrow(_verify(percent), "src long, dst long"), "jaccard")
+    wanted = materialize(join_keys(texts, ids, "doc_id", "left_semi")
+                         .mapInArrow(_read_tokens(width), "doc_id long, tokens array<long>"), "jaccard")
+    both = F.size(F.array_intersect("left", "right"))
+    joined = (pairs.join(wanted.select(F.col("doc_id").alias("src"), F.col("tokens").alias("left")), "src")
+              .join(wanted.select(F.col("doc_id").alias("dst"), F.col("tokens").alias("right")), "dst"))
+    return materialize(joined.where(both * 100 >= (F.size("left") + F.size("right") - both) * percent)
+                       .select("src", "dst"), "jaccard")
 
 
 def _alike_in_size(a: str, b: str, percent: int):
@@ -131,17 +139,17 @@ def _alike_in_size(a: str, b: str, percent: int):
 
 
 def _leader_pairs(distinct_sets: DataFrame, percent: int) -> DataFrame:
-    """Each document with the leaders of the min-hash buckets it is in."""
-    keys = materialize(distinct_sets.select("doc_id", "n_shingles", F.posexplode("leader_keys").alias("k", "key")),
-                       "jaccard")
-    leaders = (keys.groupBy("k", "key")
-               .agg(F.count("*").alias("members"),
-                    F.min(F.struct(F.xxhash64("doc_id", "k"), "doc_id", "n_shingles")).alias("leader"))
-               .where("members > 1").select("k", "key", "leader"))
-    return (keys.join(leaders, ["k", "key"]).where("doc_id <> leader.doc_id")
-            .where(_alike_in_size("n_shingles", "leader.n_shingles", percent))
-            .select(F.greatest("doc_id", "leader.doc_id").alias("src"), F.least("doc_id", "leader.doc_id").alias("dst"))
-            .distinct())
+    """Each document with those leaders of its min-hash buckets with whom it shares half of all min-hashes."""
+    keys = materialize(distinct_sets.select("doc_id", F.posexplode("leader_keys").alias("k", "key")), "jaccard")
+    leaders = (keys.groupBy("k", "key").agg(F.count("*").alias("members"), F.min(F.struct(
+        F.xxhash64("doc_id", "k"), "doc_id")).alias("first")).where("members > 1").select("k", "key", "first.doc_id"))
+    pairs = (keys.join(leaders.withColumnRenamed("doc_id", "leader"), ["k", "key"]).where("doc_id <> leader")
+             .select(F.greatest("doc_id", "leader").alias("src"), F.least("doc_id", "leader").alias("dst")).distinct())
+    for end in ("src", "dst"):
+        pairs = pairs.join(distinct_sets.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"),
+                                                F.col("leader_keys").alias(f"keys_{end}")), end)
+    shared = F.size(F.filter(F.zip_with("keys_src", "keys_dst", lambda a, b: a == b), lambda same: same))
+    return pairs.where(_alike_in_size("n_src", "n_dst", percent) & (shared * 2 >= LEADER_KEYS)).select("src", "dst")
 
 
 def _shared_by_groups(tokens: DataFrame) -> DataFrame:
@@ -160,15 +168,17 @@ def _opened(matrix: DataFrame, percent: int) -> DataFrame:
             .select(F.greatest("x", "y").alias("src"), F.least("x", "y").alias("dst")).distinct())
 
 
-def _rarest_first(tokens: DataFrame, percent: int) -> DataFrame:
-    """Keep of each document the tokens to look up when the rarest come first."""
-    counts = tokens.groupBy("token").agg(F.count("*").alias("documents"))
-    n = F.col("n_shingles")
-    return (tokens.join(counts, "token").groupBy("doc_id", "grp", "n_shingles")
-            .agg(F.sort_array(F.collect_list(F.struct("documents", "token"))).alias("own"))
-            .select("doc_id", "grp", "n_shingles", F.explode(F.slice(
-                "own", F.lit(1), (n + F.floor(-n * percent / 100) + 1).cast("int"))).alias("own"))
-            .select("own.token", "doc_id", "grp", "n_shingles"))
+def _common_tokens(grouped: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that many groups of a sample share, sorted, and how many do; at most ``COMMON_TOKENS``."""
+    none = np.empty(0, np.uint64), np.empty(0, np.int64)
+    sampled = (grouped.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED_ONE_IN)) == 0)
+               .mapInArrow(_explode_tokens(width, None, *none), _TOKENS))
+    found = (sampled.select("token", "grp").distinct().groupBy("token").agg(F.count("*").alias("times"))
+             .where(F.col("times") >= COMMON_IN_SAMPLE).orderBy(F.desc("times"), "token").limit(COMMON_TOKENS).toArrow())
+    tokens, times = (found.column(c).to_numpy() for c in ("token", "times"))
+    tokens = tokens.view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], times[order]
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -180,8 +190,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     returned with a null component. Other columns are ignored; an empty table gives an
     empty result.
     """
-    sets = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                       .mapInArrow(_read_sets(width), _SETS), "jaccard")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    sets = materialize(texts.mapInArrow(_read_sets(width), _SETS), "jaccard")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(filled.select("digest", "doc_id", "n_shingles", "leader_keys").groupBy("digest")
                           .agg(F.min(F.struct("doc_id", "n_shingles", "leader_keys")).alias("kept"))
@@ -190,28 +200,19 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                          .join(classes.select("digest", F.col("doc_id").alias("dst")), "digest")
                          .where("src <> dst").select("src", "dst").distinct(), "jaccard")
 
-    led = _linked(_leader_pairs(classes, percent), filled, percent)
+    led = _linked(_leader_pairs(classes, percent), texts, percent, width)
     groups = materialize(connected_components(led.union(copies)).select(F.col("node").alias("doc_id"),
                                                                          F.col("component").alias("grp")), "jaccard")
     only_copies = (copies.select(F.col("src").alias("doc_id"), F.lit(True).alias("is_copy")).distinct()
                    .join(classes, "doc_id", "left_anti"))
     known = materialize(groups.join(only_copies, "doc_id", "left"), "jaccard")
-    grouped = (join_keys(filled.select("doc_id", "n_shingles", "tokens"), known, "doc_id", "left")
-               .where("is_copy is null").withColumn("grp", F.coalesce("grp", "doc_id"))
-               .select("doc_id", "grp", "n_shingles", "tokens"))
+    grouped = (join_keys(texts.where("doc_id is not null"), known, "doc_id", "left").where("is_copy is null")
+               .select("doc_id", F.coalesce("grp", "doc_id").alias("grp"), "text"))
 
-    looked_up = grouped.mapInArrow(_explode_tokens(percent), _TOKENS)
+    looked_up = grouped.mapInArrow(_explode_tokens(width, percent, *_common_tokens(grouped, width)), _TOKENS)
     shared = materialize(_shared_by_groups(looked_up), "jaccard")
     matrix = materialize(join_keys(looked_up, shared, "token"), "jaccard")
-    common = materialize(matrix.groupBy("token", "grp").agg(F.lit(1).alias("one")).groupBy("token").count()
-                         .where(F.col("count") > COMMON_TOKEN_GROUPS).select("token"), "jaccard")
-    ids = materialize(matrix.join(common, "token", "left_semi").select("doc_id").distinct(), "jaccard")
-    every_token = materialize(join_keys(grouped, ids, "doc_id", "left_semi")
-                              .mapInArrow(_explode_tokens(None), _TOKENS), "jaccard")
-    rare = materialize(_rarest_first(every_token, percent), "jaccard")
-    rare = materialize(rare.join(_shared_by_groups(rare), "token", "left_semi"), "jaccard")
-    pairs = _opened(matrix.join(common, "token", "left_anti"), percent).union(_opened(rare, percent)).distinct()
-    links = _linked(pairs, filled, percent)
+    links = _linked(_opened(matrix, percent), texts, percent, width)
 
     found = connected_components(links.union(led).union(copies))
     return (sets.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -20,7 +20,7 @@ from churnwise.llm.hashed_text import (HASH_BITS, count_matrix, form_features, m
 from churnwise.session import materialize
 
 #: Rated documents that are used for training, at most, in order of a hash of their id.
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 8_000
 #: Features with a weight.
 FEATURES = 1024
 #: Strength of the quadratic penalty on weights.

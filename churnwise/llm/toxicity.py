@@ -24,7 +24,7 @@ from churnwise.llm.hashed_text import (HASH_BITS, count_matrix, minimise, sample
 from churnwise.session import materialize
 
 #: Rated documents that are used for training, at most, in order of a hash of their id.
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 8_000
 #: Documents that score so much or more are toxic.
 TOXIC_SCORE = 0.3
 #: Words and stems that go with toxic ratings: so many are features, and the first of them voters.

@@ -66,10 +66,10 @@ def made_up_corpus(seed, n=250):
     return [(7 * i - 50, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("common", [2, 32])
-def test_links_equal_brute_force(spark, monkeypatch, common):
-    monkeypatch.setattr(jaccard_join, "COMMON_TOKEN_GROUPS", common)
-    rows = made_up_corpus(common)
+@pytest.mark.parametrize("one_in", [1, 16])
+def test_links_equal_brute_force(spark, monkeypatch, one_in):
+    monkeypatch.setattr(jaccard_join, "SAMPLED_ONE_IN", one_in)
+    rows = made_up_corpus(one_in)
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     assert found(jaccard_join.similar_documents(df)) == brute_force(rows)
 
