@@ -7,9 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from churnwise.llm.storage import join_keys
+from churnwise.llm.storage import join_keys, read_texts
 from churnwise.llm.words import NON_LETTERS, NON_SYMBOLS, SPACES, chunks, mix, word_hashes
 
 #: Features share this many weights by hash.
@@ -64,7 +63,7 @@ def sample_features(docs: DataFrame, sample: DataFrame, features: Callable) -> l
                      pa.array([slot[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
                     ["doc_id", "slots"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = read_texts(docs)
     rows = join_keys(texts, sample, "doc_id", "left_semi").mapInArrow(read, "doc_id long, slots binary").collect()
     found = {r["doc_id"]: np.frombuffer(r["slots"], np.int32) for r in sorted(rows, key=lambda r: (r[0], bytes(r[1])))}
     return list(found.items())

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.storage import join_keys
+from churnwise.llm.storage import join_keys, read_texts
 from churnwise.llm.words import chunks, mix, word_hashes
 from churnwise.session import materialize
 
@@ -190,7 +190,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     returned with a null component. Other columns are ignored; an empty table gives an
     empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = read_texts(docs)
     sets = materialize(texts.mapInArrow(_read_sets(width), _SETS), "jaccard")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(filled.select("digest", "doc_id", "n_shingles", "leader_keys").groupBy("digest")

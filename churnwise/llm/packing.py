@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.storage import read_texts
 from churnwise.llm.tokens import encoder, read_vocabulary, token_ids
 from churnwise.session import materialize
 
@@ -55,7 +56,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -
                 [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
                 ["doc_id", "piece", "start", "length", "ids_crc32"]) if rows else batch.slice(0, 0)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, _PIECES)
+    return read_texts(docs).mapInArrow(pieces, _PIECES)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.hashed_text import (HASH_BITS, count_matrix, form_features, minimise, sample_features, score_texts,
                                        sigmoid, telling_slots)
+from churnwise.llm.storage import read_texts
 from churnwise.session import materialize
 
 #: Rated documents that are used for training, at most, in order of a hash of their id.
@@ -86,5 +87,4 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, select_grade: int, leas
             yield pa.RecordBatch.from_arrays([batch.column(0), expected, pa.array(tail), pa.array(tail >= least_chance)],
                                              ["doc_id", "expected_grade", "tail_probability", "kept"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(score, "doc_id long, expected_grade double, tail_probability double, kept boolean"))
+    return read_texts(docs).mapInArrow(score, "doc_id long, expected_grade double, tail_probability double, kept boolean")

@@ -9,6 +9,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
+#: Texts that Spark hands to a Python worker at once.
+TEXTS_PER_BATCH = 512
+
+
+def read_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """The id, any ``others`` and the text of each document, for functions that read texts in Python.
+
+    Sets the session to send rows to Python in small batches. Texts can be long, and with
+    the usual 10,000 rows a batch takes more memory than the work on it.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    return docs.select(F.col("doc_id").cast("long"), *[F.col(c).cast("string") for c in others],
+                       F.col("text").cast("string"))
+
+
 def join_keys(rows: DataFrame, keys: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join wide ``rows`` with a stored table of narrow ``keys``.
 

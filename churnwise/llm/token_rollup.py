@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from churnwise.llm.storage import read_texts
 from churnwise.llm.tokens import encoder, read_vocabulary, token_ids
 
 KEYS = ("source", "lang", "tokenizer")
@@ -35,9 +36,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, tokenizer: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(counts, pa.int64())],
                                              ["doc_id", "source", "lang", "tokens"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"),
-                        F.col("text").cast("string"))
-    return (texts.mapInArrow(count, "doc_id long, source string, lang string, tokens long")
+    return (read_texts(docs, "source", "lang").mapInArrow(count, "doc_id long, source string, lang string, tokens long")
             .select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), "tokens"))
 
 

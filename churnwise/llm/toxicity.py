@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.hashed_text import (HASH_BITS, count_matrix, minimise, sample_features, score_texts, sigmoid,
                                        telling_slots, word_features)
+from churnwise.llm.storage import read_texts
 from churnwise.session import materialize
 
 #: Rated documents that are used for training, at most, in order of a hash of their id.
@@ -141,5 +142,4 @@ def score_toxicity(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE_DOC
                                               pa.array((scores >= TOXIC_SCORE).astype(np.int32))],
                                              ["doc_id", "score", "predicted"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(score, "doc_id long, score double, predicted int"))
+    return read_texts(docs).mapInArrow(score, "doc_id long, score double, predicted int")
