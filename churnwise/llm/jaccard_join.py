@@ -159,13 +159,22 @@ def _shared_by_groups(tokens: DataFrame) -> DataFrame:
 
 
 def _opened(matrix: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents to compare: members of two groups that share one of the members' tokens."""
+    """Pairs of documents to compare: members of two groups that share enough of the tokens looked up.
+
+    All tokens that two sets share and that either did not look up are among the last ones
+    of one of the sets. With those, the overlap must still be able to reach what the
+    similarity asks for.
+    """
     unions = materialize(matrix.select("token", "grp").distinct(), "jaccard")
     groups = (unions.withColumnRenamed("grp", "a").join(unions.withColumnRenamed("grp", "b"), "token").where("a < b"))
     one = matrix.select("token", F.col("grp").alias("a"), F.col("doc_id").alias("x"), F.col("n_shingles").alias("nx"))
     two = matrix.select("token", F.col("grp").alias("b"), F.col("doc_id").alias("y"), F.col("n_shingles").alias("ny"))
+    rest = F.greatest(*[F.ceil(F.col(n) * percent / 100) - 1 for n in ("nx", "ny")])
     return (groups.join(one, ["token", "a"]).join(two, ["token", "b"]).where(_alike_in_size("nx", "ny", percent))
-            .select(F.greatest("x", "y").alias("src"), F.least("x", "y").alias("dst")).distinct())
+            .groupBy(F.greatest("x", "y").alias("src"), F.least("x", "y").alias("dst"),
+                     (F.col("nx") + F.col("ny")).alias("sizes"), rest.alias("rest")).agg(F.count("*").alias("shared"))
+            .where((F.col("shared") + F.col("rest")) * (100 + percent) >= F.col("sizes") * percent)
+            .select("src", "dst").distinct())
 
 
 def _common_tokens(grouped: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
