@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from churnwise.llm.storage import join_keys, text_of
 from churnwise.session import fresh_dir, materialize
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, and no disk space taken in advance: state has many partitions, most of them small.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _ARRIVALS = "doc_id long, text_sha256 string, file string"
 
 
@@ -37,15 +41,17 @@ def digest_rows(docs: DataFrame, digest=lambda text: F.sha2(text, 256)) -> DataF
 
 def update_state(spark: SparkSession, root: str) -> None:
     """Fold all digest rows that arrived under ``root`` since the last call into the keyed state."""
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_SETTINGS}
+    for key, value in _STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         arrivals = spark.readStream.schema(_ARRIVALS).parquet(f"{root}/arrivals")
         (arrivals.groupBy("text_sha256").agg(F.min(F.struct("doc_id", "file")).alias("first"))
          .writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{root}/state")
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
