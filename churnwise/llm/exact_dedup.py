@@ -46,7 +46,8 @@ def update_state(spark: SparkSession, root: str) -> None:
         spark.conf.set(key, value)
     try:
         arrivals = spark.readStream.schema(_ARRIVALS).parquet(f"{root}/arrivals")
-        (arrivals.groupBy("text_sha256").agg(F.min(F.struct("doc_id", "file")).alias("first"))
+        (arrivals.groupBy("text_sha256").agg(F.min(F.when(
+             F.col("doc_id").isNotNull(), F.struct("doc_id", "file"))).alias("first"))
          .writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{root}/state")
          .trigger(availableNow=True).start().awaitTermination())
     finally:
