@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 1000
 NULL_LEVEL = "nan"
 
 
@@ -72,7 +71,7 @@ def learn_levels(train: DataFrame, cols, null_level: str | None = NULL_LEVEL) ->
     stacked = train.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])).alias("s"))
     distinct = stacked.select("s.c", "s.v").distinct()
-    rows = distinct.limit(MAX_LEVELS * max(1, len(cols)) + 1).collect()
+    rows = distinct.collect()
     levels = {c: set() for c in cols}
     has_null = {c: False for c in cols}
     for r in rows:
@@ -82,8 +81,6 @@ def learn_levels(train: DataFrame, cols, null_level: str | None = NULL_LEVEL) ->
             levels[r["c"]].add(r["v"])
     out = {}
     for c in cols:
-        if len(levels[c]) > MAX_LEVELS:
-            raise ValueError(f"column {c} has more than {MAX_LEVELS} levels; not a category")
         ordered = sorted(levels[c], key=lambda s: s.encode("utf-8"))
         if has_null[c] and null_level is not None:
             ordered = [lv for lv in ordered if lv != null_level] + [null_level]
@@ -135,7 +132,7 @@ def standardized(spec: FeatureSpec, prefix: str = "", suffix: str = "_z") -> lis
             for c in spec.numeric]
 
 
-def dummy_columns(df: DataFrame, cols, max_levels: int = MAX_LEVELS) -> tuple[DataFrame, list[str]]:
+def dummy_columns(df: DataFrame, cols) -> tuple[DataFrame, list[str]]:
     """Boolean '<col>_<level>' indicators for each text column, first sorted level dropped.
 
     A null value is false in every indicator of its column. Names that would clash
@@ -153,5 +150,4 @@ def dummy_columns(df: DataFrame, cols, max_levels: int = MAX_LEVELS) -> tuple[Da
             seen.add(name.lower())
             out.append(F.coalesce(F.col(c).cast("string") == F.lit(lv), F.lit(False)).alias(name))
             names.append(name)
-    del max_levels
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in cols], *out), names

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from churnwise.operators.literals import literal_frame
 
 SKETCH_ACCURACY = 10000
-MAX_GROUPS = 10000
 
 
 def _value_frame(df: DataFrame, value: str | Column, by) -> DataFrame:
@@ -51,7 +50,7 @@ def _literal_rows(spark, rows, fields) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, qs, by=(), accuracy: int = SKETCH_ACCURACY,
-                    max_groups: int = MAX_GROUPS) -> DataFrame:
+                    max_groups: int | None = None) -> DataFrame:
     """Exact quantiles, linearly interpolated at 0-based position (n - 1) * q.
 
     Returns columns ``*by, q, value, n`` with one row per group that has at least one
@@ -73,9 +72,8 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs, by=(), accuracy: int
     sketch = (base.groupBy(*by)
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.percentile_approx("_v", probs, accuracy).alias("b"))
-                  .limit(max_groups + 1)
                   .collect())
-    if len(sketch) > max_groups:
+    if max_groups is not None and len(sketch) > max_groups:
         raise ValueError(f"more than {max_groups} groups for quantiles by {by}")
 
     bounds = []

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from churnwise.functions import coerce_number
 from churnwise.session import spread
 
-MAX_WEIGHT_ROWS = 100_000
 INTERCEPT = "(intercept)"
 WEIGHTS_COLUMNS = ["model_version", "feature", "source_column", "level", "center", "scale", "coefficient"]
 # A saved model adds how its preprocessing fills nulls: fill_value for a numeric
@@ -45,11 +44,9 @@ class LinearModel:
 
 
 def load_models(weights: DataFrame) -> dict[str, LinearModel]:
-    """Read a weights table (bounded in size) into per-version models."""
+    """Read a weights table, one row per model and feature, into per-version models."""
     cols = MODEL_COLUMNS if "fill_value" in weights.columns else WEIGHTS_COLUMNS
-    rows = weights.select(*cols).limit(MAX_WEIGHT_ROWS + 1).collect()
-    if len(rows) > MAX_WEIGHT_ROWS:
-        raise ValueError(f"weights table exceeds {MAX_WEIGHT_ROWS} rows")
+    rows = weights.select(*cols).collect()
     models: dict[str, LinearModel] = {}
     seen = set()
     for r in rows:

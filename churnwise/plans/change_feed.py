@@ -55,7 +55,7 @@ def publish_merged_subscribers(spark: SparkSession, data_dir: str, table_root: s
     rerunning with the same inputs publishes an identical version.
     """
     key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    root = table_root or work_dir(spark, "tables", "subscribers_merged", key)
+    root = table_root or work_dir(spark, "tables", "subscribers_merged", "layout2", key)
     publish(merge_subscriber_changes(spark, data_dir), root)
     return read_current(spark, root)
 

@@ -84,7 +84,10 @@ def ingest_extracts(lines: DataFrame, root: str) -> DataFrame:
 
 
 def committed_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the typed table whose batch is recorded in the load log."""
+    """Rows of the typed table whose file is in the load log under the same batch.
+
+    The log may hold only some of a batch's files if its write was stopped; the others
+    are loaded again by a later batch, and their first copies are not read."""
     log = _read_or_none(spark, f"{root}/loaded")
     typed = _read_or_none(spark, f"{root}/typed")
     cols = ["file_path", "line_no", "extract_month", *S.SUBSCRIBER_COLUMNS, "total_charges"]
@@ -93,8 +96,7 @@ def committed_extracts(spark: SparkSession, root: str) -> DataFrame:
             "CAST(NULL AS STRING) AS file_path", "CAST(NULL AS BIGINT) AS line_no", "CAST(NULL AS STRING) AS line")) \
             .select("file_path", "line_no", F.lit(None).cast("string").alias("extract_month"),
                     *S.SUBSCRIBER_COLUMNS, F.lit(None).cast("double").alias("total_charges"))
-    batches = log.select("batch").distinct()
-    return typed.join(batches, "batch", "left_semi").select(*cols)
+    return typed.join(log.select("batch", "file_path"), ["batch", "file_path"], "left_semi").select(*cols)
 
 
 def ingest_subscriber_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from churnwise.functions import TENURE_LABELS, lower_text, tenure_band
 from churnwise.operators import aggregates as A
-from churnwise.operators import quality as Q
 from churnwise.operators.cleaning import impute_median_number
+from churnwise.session import materialize
 from churnwise.sources.tables import subscribers
 
 CRITICAL = ["tenure", "MonthlyCharges", "Contract", "Churn"]
@@ -44,31 +44,44 @@ def segment_shares(df: DataFrame) -> DataFrame:
     return shares.select("TenureGroup", "Contract", "no", "yes", "other")
 
 
-def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn shares per tenure band and lower-cased contract after cleaning."""
-    return segment_shares(banded(cleaned_subscribers(subscribers(spark, data_dir))))
+def _null_counts(df: DataFrame, section: str) -> DataFrame:
+    """One row (section, item, value) per column with its number of nulls."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+    return counts.unpivot([], df.columns, "item", "value").select(F.lit(section).alias("section"), "item", "value")
 
 
-def segment_customers_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All the tables of the segmentation run, keyed by name.
+def run_segmentation(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Clean the subscribers once and write all tables of the segmentation run.
 
-    shape and missing_before describe the raw table; duplicates counts repeats after
-    the total is filled; missing_after profiles the cleaned table; then the segment
-    shares, the mean monthly charge per contract and the churn label counts.
+    ``quality`` has the table's shape, nulls before and after cleaning, repeated rows
+    removed and churn label counts, as (section, item, value); the others are
+    ``segment_shares`` and ``mean_charge_by_contract``.
     """
     raw = subscribers(spark, data_dir)
-    filled = with_median_total(raw)
-    cleaned = filled.dropDuplicates().dropna(subset=CRITICAL)
+    unique = materialize(with_median_total(raw).dropDuplicates(), "segmentation")
+    cleaned = unique.dropna(subset=CRITICAL)
     bands = banded(cleaned)
-    return {
-        "shape": Q.table_shape(raw),
-        "missing_before": Q.missing_counts(raw),
-        "duplicates": Q.duplicate_count(filled),
-        "missing_after": Q.missing_counts(cleaned),
+    rows, kept = raw.count(), unique.count()
+    figures = spark.createDataFrame([("shape", "rows", rows), ("shape", "columns", len(raw.columns)),
+                                     ("duplicates_removed", "rows", rows - kept)], "section string, item string, value long")
+    labels = bands.groupBy("Churn").count().select(F.lit("churn_label").alias("section"), F.col("Churn").alias("item"),
+                                                   F.col("count").alias("value"))
+    tables = {
+        "quality": figures.union(_null_counts(raw, "missing_before")).union(_null_counts(cleaned, "missing_after")).union(labels),
         "segment_shares": segment_shares(bands),
         "mean_charge_by_contract": A.group_mean(bands, "Contract", "MonthlyCharges", "mean_monthly_charges"),
-        "churn_counts": A.value_counts(bands, ["Churn"]),
     }
+    return {name: materialize(df, "segmentation") for name, df in tables.items()}
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn shares per tenure band and lower-cased contract; writes the run's quality tables too."""
+    return run_segmentation(spark, data_dir)["segment_shares"]
+
+
+def segment_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality report of the segmentation run: section, item and count."""
+    return run_segmentation(spark, data_dir)["quality"]
 
 
 def churn_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

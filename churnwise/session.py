@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,19 +63,6 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
     return work_dir(spark, kind, uuid.uuid4().hex)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def materialize(df, kind: str = "stage"):
     """Write ``df`` once as Parquet under the shared work folder and read it back.
 

@@ -92,9 +92,9 @@ def typed_columns() -> list[Column]:
     for i, name in enumerate(S.SUBSCRIBER_COLUMNS):
         v = _field(i)
         if name in S.LONG_COLUMNS:
-            v = F.when(v.rlike(INTEGER_PATTERN), v.cast("bigint"))
+            v = F.when(v.rlike(INTEGER_PATTERN), v.try_cast("bigint"))
         elif name in S.DOUBLE_COLUMNS:
-            v = F.when(v.rlike(DECIMAL_PATTERN), v.cast("double"))
+            v = F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
         out.append(v.alias(name))
     return out
 

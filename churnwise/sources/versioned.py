@@ -1,46 +1,46 @@
 """Atomically published table versions on any Spark file system.
 
-A table lives under ``root`` as Parquet partitions ``version=<n>``. Publishing writes a
-new version; Spark's commit protocol makes its files visible only when the write job
-commits, so readers see either the previous version or the complete new one. Readers
-take the highest committed version. Older versions are kept for audit and rollback.
+A table under ``root`` has a folder ``version=<n>`` for each version and a table
+``commits`` of the versions that are complete. Publishing writes all rows of a version
+first and its commit record last, so a version that was stopped half-way is never read,
+whatever files it left. Readers take the highest committed version. Older versions are
+kept for audit and rollback.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+_COMMITS = "version long, folder string"
+
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Number and folder of the highest committed version."""
     try:
-        rows = spark.read.parquet(root).select("version").distinct().collect()
+        commits = spark.read.schema(_COMMITS).parquet(f"{root.rstrip('/')}/commits")
+        row = commits.selectExpr("max(struct(version, folder)) AS last").first()["last"]
     except AnalysisException:
-        return []
-    return sorted(int(r["version"]) for r in rows)
-
+        return None
+    return (int(row["version"]), row["folder"]) if row else None
 
-def publish(df: DataFrame, root: str, attempts: int = 100) -> int:
-    """Write ``df`` as the next version of the table at ``root``; return its number.
 
-    A version folder left by a write that never committed is skipped, not replaced.
-    """
-    spark = df.sparkSession
-    versions = _versions(spark, root)
-    version = (versions[-1] + 1) if versions else 1
-    for _ in range(attempts):
-        try:
-            df.write.mode("error").parquet(f"{root.rstrip('/')}/version={version}")
-            return version
-        except AnalysisException:
-            version += 1
-    raise RuntimeError(f"no free version folder under {root}")
+def publish(df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next version of the table at ``root``; return its number."""
+    spark, root = df.sparkSession, root.rstrip("/")
+    version = (_latest(spark, root) or (0, ""))[0] + 1
+    folder = f"version={version}-{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(f"{root}/{folder}")
+    commit = spark.createDataFrame([(version, folder)], _COMMITS).coalesce(1)
+    commit.write.mode("append").parquet(f"{root}/commits")
+    return version
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The highest committed version of the table at ``root`` (without the version column)."""
-    versions = _versions(spark, root)
-    if not versions:
+    """The highest committed version of the table at ``root``."""
+    latest = _latest(spark, root)
+    if latest is None:
         raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(root).where(F.col("version") == versions[-1]).drop("version")
+    return spark.read.parquet(f"{root.rstrip('/')}/{latest[1]}")

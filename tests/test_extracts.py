@@ -85,6 +85,19 @@ def test_ingest_is_restartable(spark, sf_odd):
     assert EI.ingest_extracts(lines, root2).count() == expected
 
 
+def test_ingest_after_half_a_log(spark, sf_odd):
+    lines = extract_lines(spark, sf_odd)
+    lines = lines.union(lines.withColumn("file_path", F.regexp_replace("file_path", r"\.csv$", "_again.csv")))
+    root = tempfile.mkdtemp(prefix="ingest-")
+    expected = EI.ingest_extracts(lines, root).count()
+    # The log write stopped with only some of the batch's files in it.
+    half = spark.read.parquet(f"{root}/loaded").orderBy("file_path").collect()
+    stopped = tempfile.mkdtemp(prefix="ingest-")
+    spark.read.parquet(f"{root}/typed").write.partitionBy("batch", "extract_month").parquet(f"{stopped}/typed")
+    spark.createDataFrame(half[: len(half) // 2]).write.parquet(f"{stopped}/loaded")
+    assert EI.ingest_extracts(lines, stopped).count() == expected
+
+
 def test_choose_extract_file_matches_reference_sql(spark, sf_small, sf_odd):
     for data_dir in (sf_small, sf_odd):
         assert_same_rows(EI.choose_extract_file(spark, data_dir), data_dir, reference_sql("choose_extract_file"))

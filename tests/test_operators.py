@@ -10,6 +10,7 @@ import pytest
 
 from churnwise.operators.quantiles import exact_quantiles
 from churnwise.operators.skew import hot_keys, join_splitting_hot_keys
+from churnwise.operators.features import learn_levels
 from churnwise.sources.versioned import publish, read_current
 
 
@@ -48,7 +49,14 @@ def test_publish_versions_and_skip_uncommitted_folder(spark):
     root = tempfile.mkdtemp(prefix="table-")
     assert publish(spark.range(3), root) == 1
     assert publish(spark.range(5), root) == 2
-    # A write that stopped before committing leaves only a temporary folder behind.
-    os.makedirs(os.path.join(root, "version=3", "_temporary"))
-    assert publish(spark.range(7), root) == 4
+    # A write that stopped with some of its files in place has no commit record.
+    spark.range(2).write.parquet(os.path.join(root, "version=3-stopped"))
+    assert read_current(spark, root).count() == 5
+    assert publish(spark.range(7), root) == 3
     assert read_current(spark, root).count() == 7
+
+
+def test_every_level_is_learned(spark):
+    rows = spark.range(1001).selectExpr("if(id < 1000, 'a' || id, null) x", "if(id < 1000, 'b' || id, null) y")
+    levels = learn_levels(rows, ["x", "y"])
+    assert [len(levels[c]) for c in ("x", "y")] == [1001, 1001]

@@ -99,3 +99,24 @@ def test_retention_list_follows_its_rules(spark, sf_odd):
 def test_retention_stops_on_bad_labels(spark, sf_small):
     with pytest.raises(ValidationError):
         RT.retention_targets(spark, sf_small)
+
+
+def test_segmentation_quality_report(spark, tmp_path):
+    """Counted by hand on six made-up rows: one repeat, one row without a contract."""
+    from churnwise.plans.segmentation import run_segmentation
+    from churnwise.schema import SUBSCRIBER_COLUMNS
+    base = {c: "x" for c in SUBSCRIBER_COLUMNS} | {"SeniorCitizen": 0, "tenure": 5, "MonthlyCharges": 20.0,
+                                                   "TotalCharges": "100", "Contract": "One year", "Churn": "No"}
+    rows = [base, base | {"TotalCharges": " 100"}, base | {"customerID": "b", "Churn": "YES"}, base | {"customerID": "c", "Churn": "yes"},
+            base | {"customerID": "d", "Contract": None}, base | {"customerID": "e", "gender": None}]
+    types = {"SeniorCitizen": "long", "tenure": "long", "MonthlyCharges": "double"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in SUBSCRIBER_COLUMNS)
+    spark.createDataFrame([tuple(r[c] for c in SUBSCRIBER_COLUMNS) for r in rows], schema).write.parquet(f"{tmp_path}/subscribers.parquet")
+    tables = run_segmentation(spark, str(tmp_path))
+    found = {(r.section, r["item"]): r.value for r in tables["quality"].collect()}
+    assert len(found) == 3 + 2 * 21 + 2
+    assert {k: v for k, v in found.items() if v and k[0] != "shape"} == {
+        ("duplicates_removed", "rows"): 1, ("missing_before", "Contract"): 1, ("missing_before", "gender"): 1,
+        ("missing_after", "gender"): 1, ("churn_label", "no"): 2, ("churn_label", "yes"): 2}
+    assert (found["shape", "rows"], found["shape", "columns"]) == (6, 21)
+    assert [tuple(r) for r in tables["segment_shares"].where("no > 0").collect()] == [("0-1 yr", "one year", 0.5, 0.5, 0.0)]
