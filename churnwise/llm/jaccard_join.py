@@ -139,11 +139,20 @@ def _alike_in_size(a: str, b: str, percent: int):
 
 
 def _leader_pairs(distinct_sets: DataFrame, percent: int) -> DataFrame:
-    """Each document with those leaders of its min-hash buckets with whom it shares half of all min-hashes."""
+    """Each document with those leaders of its min-hash buckets with whom it shares half of all min-hashes.
+
+    A bucket has two leaders: the member whose min-hashes are the most common, which is in
+    the middle of a family of edited copies, and one by hash.
+    """
     keys = materialize(distinct_sets.select("doc_id", F.posexplode("leader_keys").alias("k", "key")), "jaccard")
-    leaders = (keys.groupBy("k", "key").agg(F.count("*").alias("members"), F.min(F.struct(
-        F.xxhash64("doc_id", "k"), "doc_id")).alias("first")).where("members > 1").select("k", "key", "first.doc_id"))
-    pairs = (keys.join(leaders.withColumnRenamed("doc_id", "leader"), ["k", "key"]).where("doc_id <> leader")
+    sizes = keys.groupBy("k", "key").agg(F.count("*").alias("members")).where("members > 1")
+    shared_keys = materialize(keys.join(sizes, ["k", "key"]), "jaccard")
+    central = shared_keys.groupBy("doc_id").agg(F.sum("members").alias("central"))
+    leaders = (shared_keys.join(central, "doc_id").groupBy("k", "key").agg(
+        F.max(F.struct("central", "doc_id"))["doc_id"].alias("middle"),
+        F.min(F.struct(F.xxhash64("doc_id", "k"), "doc_id"))["doc_id"].alias("other"))
+        .select("k", "key", F.explode(F.array("middle", "other")).alias("leader")))
+    pairs = (shared_keys.join(leaders, ["k", "key"]).where("doc_id <> leader")
              .select(F.greatest("doc_id", "leader").alias("src"), F.least("doc_id", "leader").alias("dst")).distinct())
     for end in ("src", "dst"):
         pairs = pairs.join(distinct_sets.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"),
