@@ -3,8 +3,8 @@
 Feature learning (means, population standard deviations, category levels) runs on
 the training rows only, as Spark aggregates; the learned state is small (one number
 pair per numeric column, one entry per level) and lives on the driver as a
-``FeatureSpec``. Level lists are bounded (``MAX_LEVELS`` per column) so an
-identifier-like column fails clearly instead of exploding the feature vector.
+``FeatureSpec``. Every level of a column is kept, so leave identifier-like
+columns out.
 
 For fitting, rows are turned into a compact design frame: the numeric inputs as
 doubles and, per categorical column, the 0-based index of the row's level (-1 when

@@ -5,8 +5,7 @@ features with the ``center`` and ``scale`` that standardise them, and indicator
 features naming a ``source_column`` and ``level``. A fitted model is saved in the
 same layout, so stored and freshly fitted models score through the same code.
 
-The table is small and bounded by the feature count (checked against
-``MAX_WEIGHT_ROWS``), so it is read once on the driver and compiled into one Column
+The table has one row per model and feature, so it is read once on the driver and compiled into one Column
 expression per model: a linear predictor of literals and map lookups that runs inside
 whole-stage codegen with no join and no Python on the executors.
 """
