@@ -44,7 +44,10 @@ LEADER_KEYS = 8
 SAMPLED_ONE_IN, COMMON_IN_SAMPLE, COMMON_TOKENS = 16, 3, 1_000_000
 
 _KEY_FACTORS = mix(np.arange(1, LEADER_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
-_SETS = "doc_id long, n_shingles long, digest binary, leader_keys array<long>"
+#: Bits of a set's odd sketch. More tell longer texts apart before their sets are moved.
+SKETCH_BITS = 2048
+
+_SETS = "doc_id long, n_shingles long, digest binary, leader_keys array<long>, sketch array<long>"
 _TOKENS = "token long, doc_id long, grp long, n_shingles long"
 
 
@@ -69,16 +72,29 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
     return sets
 
 
+def odd_sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` buckets, whether an odd number of tokens falls there, as 64-bit numbers.
+
+    Common tokens cancel out when two sketches are XORed, so the bits that are left count
+    at most as many tokens as are in only one of the sets.
+    """
+    bucket = (tokens % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(bucket, minlength=SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
 def _read_sets(width: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets, width)
+                sketches = np.concatenate([odd_sketch(s) for s in sets])
                 keys = [[int((s * f).min().view(np.int64)) for f in _KEY_FACTORS] if len(s) else [] for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.data, digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "leader_keys"])
+                    pa.array(keys, pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH_BITS // 64), sketches)],
+                    ["doc_id", "n_shingles", "digest", "leader_keys", "sketch"])
     return read
 
 
@@ -138,6 +154,21 @@ def _alike_in_size(a: str, b: str, percent: int):
     return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
 
+def _can_be_alike(pairs: DataFrame, distinct_sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those whose sizes or sketches rule the similarity out, with both sides' min-hashes.
+
+    Two sets of together n tokens are alike enough only if at most
+    n * (100 - percent) / (100 + percent) tokens are in just one of them.
+    """
+    for end in ("src", "dst"):
+        pairs = pairs.join(distinct_sets.select(F.col("doc_id").alias(end), *[
+            F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", "leader_keys", "sketch")]), end)
+    apart = F.aggregate(F.zip_with("sketch_src", "sketch_dst", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                        F.lit(0), lambda total, bits: total + bits)
+    return pairs.where(_alike_in_size("n_shingles_src", "n_shingles_dst", percent)
+                       & (apart * (100 + percent) <= (F.col("n_shingles_src") + F.col("n_shingles_dst")) * (100 - percent)))
+
+
 def _leader_pairs(distinct_sets: DataFrame, percent: int) -> DataFrame:
     """Each document with those leaders of its min-hash buckets with whom it shares half of all min-hashes.
 
@@ -154,11 +185,8 @@ def _leader_pairs(distinct_sets: DataFrame, percent: int) -> DataFrame:
         .select("k", "key", F.explode(F.array("middle", "other")).alias("leader")))
     pairs = (shared_keys.join(leaders, ["k", "key"]).where("doc_id <> leader")
              .select(F.greatest("doc_id", "leader").alias("src"), F.least("doc_id", "leader").alias("dst")).distinct())
-    for end in ("src", "dst"):
-        pairs = pairs.join(distinct_sets.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"),
-                                                F.col("leader_keys").alias(f"keys_{end}")), end)
-    shared = F.size(F.filter(F.zip_with("keys_src", "keys_dst", lambda a, b: a == b), lambda same: same))
-    return pairs.where(_alike_in_size("n_src", "n_dst", percent) & (shared * 2 >= LEADER_KEYS)).select("src", "dst")
+    shared = F.size(F.filter(F.zip_with("leader_keys_src", "leader_keys_dst", lambda a, b: a == b), lambda same: same))
+    return _can_be_alike(pairs, distinct_sets, percent).where(shared * 2 >= LEADER_KEYS).select("src", "dst")
 
 
 def _shared_by_groups(tokens: DataFrame) -> DataFrame:
@@ -211,8 +239,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     texts = read_texts(docs)
     sets = materialize(texts.mapInArrow(_read_sets(width), _SETS), "jaccard")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
-    classes = materialize(filled.select("digest", "doc_id", "n_shingles", "leader_keys").groupBy("digest")
-                          .agg(F.min(F.struct("doc_id", "n_shingles", "leader_keys")).alias("kept"))
+    classes = materialize(filled.groupBy("digest")
+                          .agg(F.min(F.struct("doc_id", "n_shingles", "leader_keys", "sketch")).alias("kept"))
                           .select("digest", "kept.*"), "jaccard")
     copies = materialize(filled.select("digest", F.col("doc_id").alias("src"))
                          .join(classes.select("digest", F.col("doc_id").alias("dst")), "digest")
@@ -230,7 +258,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     looked_up = grouped.mapInArrow(_explode_tokens(width, percent, *_common_tokens(grouped, width)), _TOKENS)
     shared = materialize(_shared_by_groups(looked_up), "jaccard")
     matrix = materialize(join_keys(looked_up, shared, "token"), "jaccard")
-    links = _linked(_opened(matrix, percent), texts, percent, width)
+    opened = _can_be_alike(_opened(matrix, percent), classes, percent).select("src", "dst").distinct()
+    links = _linked(opened, texts, percent, width)
 
     found = connected_components(links.union(led).union(copies))
     return (sets.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from churnwise.llm import jaccard_join
@@ -90,3 +91,14 @@ def test_odd_rows(spark):
     assert kept.columns == ["doc_id", "text", "tokens"]
     assert sorted(r.tokens for r in kept.collect()) == [1, 2, 3, 4]
     assert jaccard_join.similar_documents(df.limit(0)).count() == 0
+
+
+def test_sketches_never_count_more_tokens_apart_than_there_are():
+    rng = np.random.default_rng(5)
+    for size, changed in ((0, 0), (1, 1), (300, 20), (300, 300), (20_000, 500)):
+        one = rng.integers(0, 2**64, size, np.uint64)
+        two = np.concatenate([one[changed:], rng.integers(0, 2**64, changed, np.uint64)])
+        apart = np.bitwise_count((jaccard_join.odd_sketch(one) ^ jaccard_join.odd_sketch(two)).view(np.uint64)).sum()
+        assert apart <= len(np.setxor1d(one, two))
+        if size == 300:
+            assert apart > changed
