@@ -11,7 +11,8 @@ verified against it. The matrix stores, for each group, the union of its members
 A set of n tokens can only have a partner in a group if at least ceil(n * percent / 100)
 of its tokens are in the group's union; in one order of all tokens, that needs one of its
 first n - ceil(n * percent / 100) + 1 tokens there. So only these are stored and looked
-up, and only groups that pass the bound are opened and their members compared. Members of
+up, and only groups that pass the bound are opened. Small sketches of the members then rule
+out most pairs that are too unlike, and the sets of the others are compared. Members of
 one group are linked already and never compared with each other, which keeps thousands of
 near copies from making all their pairs.
 
