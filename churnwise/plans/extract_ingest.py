@@ -42,6 +42,11 @@ def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.malformed_lines(extract_lines(spark, data_dir))
 
 
+def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, inferred types and missing values of every landed CSV file, extracts or not."""
+    return X.file_schemas(extract_lines(spark, data_dir))
+
+
 # --- restartable ingestion -------------------------------------------------------------
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -7,53 +7,31 @@ Each later non-empty line is split on commas outside double quotes (a quoted fie
 loses its quotes; a doubled quote inside becomes one). Lines with 21 fields are
 records; the rest are malformed and kept for repair.
 
-Splitting is the only step done in Python (an Arrow-batched pandas UDF over the
-line text); finding extract files, null tokens, typing and routing are Spark
-expressions and joins.
+Splitting, null tokens, typing and routing are all Spark expressions and joins.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnwise import schema as S
-from churnwise.session import spread
+from churnwise.sources.csv_files import missing_as_null
 
 HEADER = ",".join(S.SUBSCRIBER_COLUMNS)
-# Field values read as missing, exactly as written (nothing is trimmed).
-NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"]
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# One field after its comma: plain text and quoted parts; an open quote runs to the end.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+"?+)*+)'
+# A quoted part; a quote that directly follows it (group 2) is a doubled quote.
+QUOTED_PATTERN = r'"([^"]*+)(?:"(?=(")|))?+'
 MONTH_PATTERN = r"/([0-9]{4}-[0-9]{2})/[^/]*$"
 
 
-def split_csv_line(line: str) -> list[str]:
-    """Fields of one CSV line: commas inside double quotes do not split."""
-    fields, cur = [], []
-    parts = line.split('"')
-    for i, part in enumerate(parts):
-        if i % 2 == 1:
-            cur.append(part)
-            continue
-        if part == "" and 0 < i < len(parts) - 1:
-            # Two quotes in a row inside a quoted field stand for one quote.
-            cur.append('"')
-            continue
-        pieces = part.split(",")
-        cur.append(pieces[0])
-        for piece in pieces[1:]:
-            fields.append("".join(cur))
-            cur = [piece]
-    fields.append("".join(cur))
-    return fields
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def split_csv_fields(lines: pd.Series) -> pd.Series:
-    return lines.map(split_csv_line)
+def split_csv_fields(line: Column) -> Column:
+    """Fields of a CSV line: commas inside double quotes do not split."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
+    return F.transform(raw, lambda field: F.regexp_replace(field, QUOTED_PATTERN, "$1$2"))
 
 
 def without_cr(c: str | Column) -> Column:
@@ -78,19 +56,14 @@ def extract_records(lines: DataFrame) -> DataFrame:
                  .where(F.col("line_no") > 1)
                  .withColumn("_text", without_cr("line"))
                  .where(F.col("_text") != ""))
-    return spread(body).select("file_path", "line_no", "line", split_csv_fields("_text").alias("fields"))
-
-
-def _field(i: int) -> Column:
-    v = F.col("fields")[i]
-    return F.when(v.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(v)
+    return body.select("file_path", "line_no", "line", split_csv_fields(F.col("_text")).alias("fields"))
 
 
 def typed_columns() -> list[Column]:
     """The 21 subscriber columns from the split fields, with the stated types."""
     out = []
     for i, name in enumerate(S.SUBSCRIBER_COLUMNS):
-        v = _field(i)
+        v = missing_as_null(F.col("fields")[i])
         if name in S.LONG_COLUMNS:
             v = F.when(v.rlike(INTEGER_PATTERN), v.try_cast("bigint"))
         elif name in S.DOUBLE_COLUMNS:
@@ -117,3 +90,31 @@ def extract_month(path: str | Column) -> Column:
     p = F.col(path) if isinstance(path, str) else path
     m = F.regexp_extract(p, MONTH_PATTERN, 1)
     return F.when(m != "", m)
+
+
+def file_schemas(lines: DataFrame) -> DataFrame:
+    """Inferred type of every column of every landed CSV file, whatever its header.
+
+    Values are counted per (file, number of fields, position) before headers come in,
+    so only small tables are joined and a file with most of the lines is no single task.
+    Lines whose field count differs from the header's are left out.
+    """
+    split = (lines.withColumn("_text", without_cr("line")).where(F.col("_text") != "")
+                  .select("file_path", "line_no", split_csv_fields(F.col("_text")).alias("fields")))
+    headers = (split.where("line_no = 1").groupBy("file_path").agg(F.min("fields").alias("names"))
+                    .select("file_path", F.size("names").alias("width"), F.posexplode("names").alias("i", "column_name")))
+    value = missing_as_null(F.col("value"))
+    trimmed = F.trim(value)
+    counts = (split.where("line_no > 1")
+                   .select("file_path", F.size("fields").alias("width"), F.posexplode("fields").alias("i", "value"))
+                   .groupBy("file_path", "width", "i")
+                   .agg(F.count(value).alias("present"), F.count("*").alias("lines"),
+                        F.count_if(trimmed.rlike(INTEGER_PATTERN) & trimmed.try_cast("bigint").isNotNull()).alias("whole"),
+                        F.count_if(trimmed.rlike(DECIMAL_PATTERN)).alias("decimal")))
+    present = F.coalesce("present", F.lit(0))
+    return headers.join(counts, ["file_path", "width", "i"], "left").select(
+        "file_path", (F.col("i") + 1).cast("bigint").alias("position"), "column_name",
+        F.when(present == 0, "double").when(F.col("whole") == present, "bigint")
+         .when(F.col("decimal") == present, "double").otherwise("string").alias("inferred_type"),
+        present.cast("bigint").alias("non_missing"),
+        (F.coalesce("lines", F.lit(0)) - present).cast("bigint").alias("missing"))

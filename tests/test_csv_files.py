@@ -49,3 +49,12 @@ def test_read_matching_prefers_keyword_in_file_name(spark):
     assert sorted((r["id"], r["amount"]) for r in got.collect()) == [("c-1", 2.5), ("c-2", 3.5)]
     with pytest.raises(NoMatchingFile):
         read_matching(spark, base, ["*.parquet"])
+
+
+def test_missing_tokens_leave_numeric_columns_numeric(spark, tmp_path):
+    # A made-up file whose columns each hold a missing-value token.
+    (tmp_path / "t.csv").write_text("id,n,x,flag,answer,none\na,1,N/A,true,Yes,\nb,NA,2.5,None,No,null\n")
+    got = read_csv(spark, str(tmp_path / "t.csv"))
+    assert dict(got.dtypes) == {"id": "string", "n": "bigint", "x": "double", "flag": "boolean", "answer": "string",
+                                "none": "double"}
+    assert sorted(map(tuple, got.collect())) == [("a", 1, None, True, "Yes", None), ("b", None, 2.5, None, "No", None)]

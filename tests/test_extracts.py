@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import tempfile
 
 import pytest
@@ -17,16 +18,58 @@ from churnwise.plans.sql import reference_sql
 from tests.oracle import assert_same_rows
 
 
-@pytest.mark.parametrize("line", [
-    'a,b,c', '"a,b",c', '"say ""hi""",x', ',,', '"",""', 'x,""""', '"multi, comma, field",2,3',
-])
-def test_split_matches_csv_module_on_well_formed_lines(line):
-    assert X.split_csv_line(line) == next(csv.reader(io.StringIO(line)))
+def split_csv_line(line: str) -> list[str]:
+    """Split character by character: the plain rule that the pattern has to follow."""
+    fields, inside, i = [""], False, 0
+    while i < len(line):
+        if line[i] == '"' and inside and line[i + 1:i + 2] == '"':
+            fields[-1] += '"'
+            i += 1
+        elif line[i] == '"':
+            inside = not inside
+        elif line[i] == "," and not inside:
+            fields.append("")
+        else:
+            fields[-1] += line[i]
+        i += 1
+    return fields
 
 
-def test_split_unterminated_quote_runs_to_the_end():
-    # A line cut short inside a quoted note (made up for the test).
-    assert X.split_csv_line('a,b,"note, cut') == ["a", "b", "note, cut"]
+def _spark_fields(spark, lines):
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    return [r["fields"] for r in df.select("i", X.split_csv_fields(F.col("line")).alias("fields")).orderBy("i").collect()]
+
+
+def test_split_matches_csv_module_on_well_formed_lines(spark):
+    # Made-up lines, one of them with a very long quoted note.
+    lines = ['a,b,c', '"a,b",c', '"say ""hi""",x', ',,', '"",""', 'x,""""', '"multi, comma, field",2,3', "a",
+             'a,"' + 'long, "" note ' * 5_000 + '",b']
+    assert _spark_fields(spark, lines) == [next(csv.reader(io.StringIO(line))) for line in lines]
+
+
+def test_split_of_broken_lines(spark):
+    # Lines cut short or with stray quotes (made up for the test).
+    rng = random.Random(5)
+    lines = ['a,b,"note, cut', 'a,"note ""', 'ab"c,d"e,f'] + ["".join(rng.choices('a",', k=9)) for _ in range(500)]
+    assert _spark_fields(spark, lines) == [split_csv_line(line) for line in lines]
+    assert split_csv_line(lines[0]) == ["a", "b", "note, cut"]
+
+
+def test_file_schemas_on_made_up_files(spark):
+    text = {"a.csv": ["n,x,t,none", "1,1.5,z,NA", " 2 ,NA,3,", "too,short", "9,2,,null"],
+            "big.csv": ["n", "99999999999999999999", "1"], "no_rows.csv": ["only"], "empty.csv": ["", "1"]}
+    lines = spark.createDataFrame([(f, i + 1, t + "\r") for f, ts in text.items() for i, t in enumerate(ts)],
+                                  "file_path string, line_no long, line string")
+    got = {(r.file_path, r.column_name): (r.position, r.inferred_type, r.non_missing, r.missing)
+           for r in X.file_schemas(lines).collect()}
+    assert got == {("a.csv", "n"): (1, "bigint", 3, 0), ("a.csv", "x"): (2, "double", 2, 1),
+                   ("a.csv", "t"): (3, "string", 2, 1), ("a.csv", "none"): (4, "double", 0, 3),
+                   ("big.csv", "n"): (1, "double", 2, 0), ("no_rows.csv", "only"): (1, "double", 0, 0)}
+
+
+def test_extract_queries_stay_in_the_jvm(spark, sf_odd):
+    for job in (EI.read_extract_lines, EI.quarantine_extract_lines, EI.infer_csv_schemas):
+        assert "Python" not in job(spark, sf_odd)._jdf.queryExecution().executedPlan().toString()
 
 
 def _brute_force(rows):
@@ -43,7 +86,7 @@ def _brute_force(rows):
             text = r["line"].removesuffix("\r")
             if r["line_no"] == 1 or text == "":
                 continue
-            fields = X.split_csv_line(text)
+            fields = split_csv_line(text)
             (good if len(fields) == 21 else bad).append((path, r["line_no"], len(fields)))
     return good, bad
 
