@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
+from churnwise.operators.ranking import running_totals
 
 ORDER = ["changed_at", "change_id"]
 
@@ -74,3 +75,18 @@ def churn_transitions(changes: DataFrame) -> DataFrame:
     prev = with_previous(changes, "customerID", "changed_at", "change_id", ["Churn"])
     return prev.withColumn("is_transition",
                            F.coalesce((F.col("Churn") == "Yes") & (F.col("prev_Churn") == "No"), F.lit(False)))
+
+
+def validity_periods(changes: DataFrame) -> DataFrame:
+    """One row per insert or update with its version and the period until the next change.
+
+    Changes are ranked per customer in daily buckets, and a change finds its successor by
+    (customer, rank), so a customer with a very long history is no single task.
+    """
+    numbered = changes.withColumn("_state", F.col("op").isin("INSERT", "UPDATE").cast("long"))
+    day = F.floor(F.unix_seconds("changed_at") / F.lit(86_400))
+    ranked = running_totals(numbered, ["customerID"], [F.col(c) for c in ORDER], day, ["_state"])
+    successors = ranked.select("customerID", (F.col("_rank") - 1).alias("_rank"), F.col("changed_at").alias("valid_to"))
+    return (ranked.where("_state = 1").join(successors, ["customerID", "_rank"], "left")
+            .select("customerID", *S.ATTRIBUTE_COLUMNS, "change_id", F.col("cum__state").cast("bigint").alias("version"),
+                    F.col("changed_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))

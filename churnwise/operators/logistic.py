@@ -11,9 +11,9 @@ Each iteration is one Spark pass over a checkpointed design frame. Inside
 ``mapInPandas`` every partition expands its rows into a dense NumPy block (numeric
 inputs standardised per model, one-hot blocks from level indexes) and accumulates,
 for every model still being fitted, the loss, gradient and Hessian of its training
-rows. The per-partition sums are added per model on the executors
-(``groupBy().applyInPandas``), so only p x p numbers per model reach the driver,
-where the Newton step is solved (L2) or the L1 quadratic model is minimised by
+rows. The per-partition sums are added entry by entry in a grouped aggregate, so no
+task receives whole matrices, however many partitions there are. Only p x p numbers
+per model reach the driver, where the Newton step is solved (L2) or the L1 quadratic model is minimised by
 coordinate descent (proximal Newton, as liblinear's L1 solver does). Steps are
 accepted with an Armijo backtracking test evaluated on the next pass.
 
@@ -32,14 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.operators.features import FeatureSpec, design_columns
-from churnwise.session import num_partitions
 
 MAX_ITER = 1000
 ARMIJO = 1e-4
-# Up to this many design partitions, per-partition sums go straight to the driver
-# (at most this many p x p blocks per model); beyond it they are added per model
-# on the executors first.
-DIRECT_PARTIALS = 64
 
 
 @dataclass
@@ -126,28 +121,11 @@ def _partial_stats(tasks_payload, n_num: int, cat_sizes: list[int], has_fold: bo
         if acc:
             yield pd.DataFrame({
                 "m": list(acc.keys()),
-                "loss": [v[0] for v in acc.values()],
-                "grad": [v[1].tolist() for v in acc.values()],
-                "hess": [v[2].ravel().tolist() for v in acc.values()],
-                "rows": [v[3] for v in acc.values()],
+                "sums": [np.concatenate([[loss, rows], grad, hess.ravel()]) for loss, grad, hess, rows in acc.values()],
             })
     return run
 
 
-STATS_SCHEMA = T.StructType([
-    T.StructField("m", T.LongType()), T.StructField("loss", T.DoubleType()),
-    T.StructField("grad", T.ArrayType(T.DoubleType())), T.StructField("hess", T.ArrayType(T.DoubleType())),
-    T.StructField("rows", T.LongType()),
-])
-
-
-def _sum_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    grad = np.sum(np.stack(pdf["grad"].map(np.asarray).to_list()), axis=0)
-    hess = np.sum(np.stack(pdf["hess"].map(np.asarray).to_list()), axis=0)
-    return pd.DataFrame({"m": [int(pdf["m"].iloc[0])], "loss": [float(pdf["loss"].sum())],
-                         "grad": [grad.tolist()], "hess": [hess.tolist()], "rows": [int(pdf["rows"].sum())]})
-
-
 def _evaluate(design: DataFrame, tasks: list[LogisticTask], thetas: dict, n_num: int, cat_sizes, has_fold):
     payload = []
     for i, task in enumerate(tasks):
@@ -158,20 +136,13 @@ def _evaluate(design: DataFrame, tasks: list[LogisticTask], thetas: dict, n_num:
             scales = task.scales if task.scales is not None else np.ones(n_num)
             payload.append((i, thetas[i], task.holdout, w0, w1, centers, scales))
     fn = _partial_stats(payload, n_num, list(cat_sizes), has_fold)
-    partials = design.mapInPandas(fn, STATS_SCHEMA)
-    parts = num_partitions(design)
-    if parts is None or parts > DIRECT_PARTIALS:
-        # Many partitions: add the partial sums per model on the executors first.
-        partials = partials.groupBy("m").applyInPandas(_sum_partials, STATS_SCHEMA)
+    sums = (design.mapInPandas(fn, "m long, sums array<double>").select("m", F.posexplode("sums").alias("i", "value"))
+                  .groupBy("m", "i").agg(F.sum("value").alias("value")).toPandas())
     p1 = 1 + n_num + int(sum(cat_sizes))
     out = {}
-    for r in partials.collect():
-        m = int(r["m"])
-        stats = (r["loss"], np.asarray(r["grad"]), np.asarray(r["hess"]).reshape(p1, p1), r["rows"])
-        if m in out:
-            prev = out[m]
-            stats = (prev[0] + stats[0], prev[1] + stats[1], prev[2] + stats[2], prev[3] + stats[3])
-        out[m] = stats
+    for m, entries in sums.groupby("m"):
+        flat = entries.sort_values("i")["value"].to_numpy()
+        out[int(m)] = (flat[0], flat[2:2 + p1], flat[2 + p1:].reshape(p1, p1), int(flat[1]))
     return out
 
 

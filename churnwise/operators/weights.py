@@ -38,6 +38,7 @@ class LinearModel:
     numeric: list = field(default_factory=list)      # (feature, source_column, center, scale, coef)
     indicators: dict = field(default_factory=dict)   # source_column -> {level: coef}
     order: list = field(default_factory=list)        # features in table order
+    names: dict = field(default_factory=dict)        # (source_column, level) -> feature
     fill_values: dict = field(default_factory=dict)  # numeric source_column -> value for nulls
     fill_levels: dict = field(default_factory=dict)  # category source_column -> level for nulls
 
@@ -69,6 +70,7 @@ def load_models(weights: DataFrame) -> dict[str, LinearModel]:
         elif r["source_column"] is not None and r["level"] is not None:
             # An indicator without a column or a level can match no value.
             m.indicators.setdefault(r["source_column"], {})[r["level"]] = float(r["coefficient"])
+            m.names[r["source_column"], r["level"]] = r["feature"]
     return models
 
 
@@ -99,6 +101,24 @@ def linear_predictor(model: LinearModel, inputs=numeric_input) -> Column:
     return z
 
 
+def strongest_contributions(model: LinearModel, k: int, inputs=numeric_input) -> Column:
+    """The ``k`` features that raise a row's score most, as structs (drop, feature).
+
+    ``drop`` is the contribution's negative, so the structs sort from the strongest,
+    equal ones by feature name. Only positive contributions are given.
+    """
+    def term(value: Column, feature: str) -> Column:
+        return F.struct((-value).alias("drop"), F.lit(feature).alias("feature"))
+
+    terms = [term(F.lit(coef) * (inputs(src) - F.lit(center)) / F.lit(scale), feature)
+             for feature, src, center, scale, coef in model.numeric]
+    for src, levels in model.indicators.items():
+        lookup = F.create_map(*[x for level, coef in levels.items()
+                                for x in (F.lit(level), term(F.lit(coef), model.names[src, level]))])
+        terms.append(F.try_element_at(lookup, F.col(src).cast("string")))
+    return F.slice(F.array_sort(F.filter(F.array(*terms), lambda t: t["drop"] < 0)), 1, k)
+
+
 def probability(z: Column) -> Column:
     """Logistic function 1 / (1 + e^-z), computed stably for large |z|."""
     return F.when(z >= 0, F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).otherwise(F.exp(z) / (F.lit(1.0) + F.exp(z)))

@@ -66,6 +66,18 @@ def subscriber_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetim
     return C.current_rows(latest).select("customerID", *S.ATTRIBUTE_COLUMNS, "change_id", "changed_at")
 
 
+def subscriber_history(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Every state of every customer with the period in which it was valid, published as a table.
+
+    A period ends at the customer's next change of any kind; a deletion ends one and
+    starts none. Rerunning on the same feed publishes the same rows again.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    root = table_root or work_dir(spark, "tables", "subscriber_history", key)
+    publish(C.validity_periods(C.dedupe_changes(subscriber_changes(spark, data_dir))), root)
+    return read_current(spark, root)
+
+
 def late_changes_by_day(spark: SparkSession, data_dir: str, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC ingestion date: changes, late ones (lateness > L), max lateness, late share."""
     ch = C.dedupe_changes(subscriber_changes(spark, data_dir).select("change_id", "changed_at", "ingested_at"))

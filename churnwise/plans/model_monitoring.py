@@ -133,6 +133,17 @@ def score_subscribers_with_weights(spark: SparkSession, data_dir: str) -> DataFr
                                                        (F.col("churn_probability") > DECISION).cast("bigint")))
 
 
+def explain_high_risk(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, risk: float = RISK,
+                      reasons: int = 3) -> DataFrame:
+    """Why each high-risk subscriber is at risk: the features that raise the model's score most."""
+    model = W.load_models(score_weights(spark, data_dir).where(F.col("model_version") == version))[version]
+    scored = (subscribers(spark, data_dir).withColumn("churn_probability", W.probability(W.linear_predictor(model)))
+              .where(F.col("churn_probability") > risk))
+    ranked = scored.select("customerID", "churn_probability", F.posexplode(W.strongest_contributions(model, reasons)))
+    return ranked.select("customerID", "churn_probability", (F.col("pos") + 1).cast("bigint").alias("rank"),
+                         "col.feature", (-F.col("col.drop")).alias("contribution"))
+
+
 # --- value at risk ---------------------------------------------------------------------
 
 def latest_version_scores(spark: SparkSession, data_dir: str, version: str) -> DataFrame:

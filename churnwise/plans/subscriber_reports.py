@@ -228,6 +228,22 @@ def segment_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.segment_ltv(_usable_for_value(subscribers(spark, data_dir)), "Contract")
 
 
+def subscriber_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of subscribers still there after each month of tenure, per contract (Kaplan-Meier).
+
+    A subscriber who has not left counts as at risk up to their tenure. Rows are counted
+    per contract and tenure first; the windows only run over those counts.
+    """
+    counts = (subscribers(spark, data_dir).where("tenure is not null and Contract is not null and Churn in ('Yes', 'No')")
+              .groupBy("Contract", "tenure")
+              .agg(F.count("*").alias("n"), F.count_if(F.col("Churn") == "Yes").alias("churned")))
+    by_tenure = Window.partitionBy("Contract").orderBy("tenure")
+    at_risk = counts.withColumn("at_risk", F.sum("n").over(
+        by_tenure.rowsBetween(Window.currentRow, Window.unboundedFollowing)).cast("bigint"))
+    return at_risk.select("Contract", "tenure", "at_risk", "churned",
+                          F.product(1 - F.col("churned") / F.col("at_risk")).over(by_tenure).alias("survival"))
+
+
 def attach_segment_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable row with the LTV of its contract segment."""
     kept = _usable_for_value(subscribers(spark, data_dir))

@@ -260,3 +260,18 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy, precision, recall, F1, ROC AUC and the chosen C and penalty."""
     return tune_and_evaluate_report(spark, data_dir).metrics
 
+
+
+def tuned_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted churn of the tuned model on its held-out rows."""
+    return tune_and_evaluate_report(spark, data_dir).confusion
+
+
+def tuned_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class of the tuned model on its held-out rows."""
+    return tune_and_evaluate_report(spark, data_dir).report
+
+
+def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of the tuned model on its held-out rows."""
+    return tune_and_evaluate_report(spark, data_dir).roc

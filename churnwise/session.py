@@ -76,14 +76,6 @@ def materialize(df, kind: str = "stage"):
     return spark.read.parquet(path)
 
 
-def num_partitions(df) -> int | None:
-    """Partitions ``df`` is planned with, or None where the session cannot tell."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return None
-
-
 def default_parallelism(spark) -> int:
     try:
         return spark.sparkContext.defaultParallelism
@@ -91,15 +83,12 @@ def default_parallelism(spark) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def spread(df, min_partitions: int | None = None):
-    """Spread an under-partitioned input over all cores before CPU-heavy narrow work.
+def spread(df):
+    """Spread a small input over all cores before CPU-heavy narrow work.
 
-    A large table arrives in many splits and is returned unchanged; a small one (a
-    single file, say) would otherwise run such work in one task, so it is
-    repartitioned round-robin to the session's default parallelism.
+    A table of fewer files than there are cores (a single file, say) would otherwise run
+    such work in a few tasks, so it is repartitioned to the session's default
+    parallelism. The files are known from the plan; no job runs to count partitions.
     """
-    target = min_partitions or default_parallelism(df.sparkSession)
-    parts = num_partitions(df)
-    if parts is not None and parts >= target:
-        return df
-    return df.repartition(target)
+    target = default_parallelism(df.sparkSession)
+    return df if len(df.inputFiles()) >= target else df.repartition(target)

@@ -101,6 +101,33 @@ def test_stratified_split_exact_and_independent_of_partitioning(spark, sf_odd):
     assert sorted(map(tuple, a.select(*key).collect()), key=str) == sorted(map(tuple, b.select(*key).collect()), key=str)
 
 
+def test_split_over_many_buckets_is_the_split_by_rank(spark, monkeypatch):
+    from churnwise.operators import sampling
+    monkeypatch.setattr(sampling, "BUCKET_ROWS", 20)
+    # Made-up rows: a large class with many repeats, a tiny one and a null one.
+    rows = spark.createDataFrame([("a", i % 300) for i in range(900)] + [("b", 1), (None, 2), (None, 3)], "y string, v long")
+    got = stratified_split(rows, "y", 0.25, 7).collect()
+    assert len(got) == rows.count()
+    tests = {y: sum(r["split"] == "test" for r in got if r["y"] == y) for y in ("a", "b", None)}
+    assert tests == split_quotas({"a": 900, "b": 1, None: 2}, 0.25)
+
+
+def test_fit_is_the_same_over_many_partitions(spark):
+    import numpy as np
+    from churnwise.operators import features, logistic
+    rng = np.random.default_rng(1)
+    rows = spark.createDataFrame([(float(x), int(rng.random() < 1 / (1 + np.exp(-x)))) for x in rng.normal(size=600)],
+                                 "x double, y long")
+    spec = features.FeatureSpec(["x"], [], *features.learn_scaling(rows, ["x"]))
+    thetas = []
+    for parts in (1, 200):
+        task = logistic.LogisticTask("m", centers=np.array([spec.centers["x"]]), scales=np.array([spec.scales["x"]]))
+        design = logistic.design_frame(rows, spec, "y").repartition(parts)
+        logistic.fit_logistic_tasks(design, logistic.spec_sizes(spec), [task])
+        thetas.append(task.theta)
+    assert np.allclose(thetas[0], thetas[1], atol=1e-8)
+
+
 def test_stratified_folds_balanced(spark, sf_odd):
     rows = SM.labelled_rows(subscribers(spark, sf_odd))
     folds = stratified_folds(rows, "ChurnFlag", 3, 42)
