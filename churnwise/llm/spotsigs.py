@@ -6,6 +6,11 @@ A document's fingerprint is the set of its signatures. Fingerprints are compared
 Jaccard similarity. To find alike documents, sets are partitioned by length, as sets of
 very different lengths cannot be alike, and only pairs whose lengths and rarest
 signatures allow it are compared.
+
+Word lists and texts of repeated words have long stretches without a change between
+common and content words. There, chains start at the words with the least hashes around
+them. The choice depends on the words nearby alone, so an edit leaves the signatures of
+the rest of the text as they are.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ ANCHORS = ("a an and are as at be by for from in is it of on or that the this to
            "al con del el las lo los no para se su una y")
 #: Content words in a chain.
 CHAIN = 2
+#: So many words in a row that are all common or all content words get chains by hash.
+STRETCH = 10
 
 
 def _hashes(words: str) -> np.ndarray:
@@ -40,11 +47,28 @@ def _hashes(words: str) -> np.ndarray:
 _ANCHORS = _hashes(ANCHORS)
 
 
+def _chains_by_hash(words: np.ndarray, text: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chains in long stretches of one kind of words, and the text of each.
+
+    Of every ``STRETCH`` words in a row, the one with the least hash starts a chain that ends within them.
+    """
+    if len(words) < STRETCH:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    stretch = np.cumsum(np.r_[False, (text[1:] != text[:-1]) | (common[1:] != common[:-1])])
+    windows = np.flatnonzero(stretch[:len(words) - STRETCH + 1] == stretch[STRETCH - 1:])
+    nearby = np.lib.stride_tricks.sliding_window_view(words, STRETCH - CHAIN)[windows]
+    starts = np.unique(windows + nearby.argmin(axis=1))
+    chain = words[starts]
+    for k in range(1, CHAIN + 1):
+        chain = mix(chain + words[starts + k])
+    return chain, text[starts]
+
+
 def signatures(texts: pa.Array) -> list[np.ndarray]:
     """Each text's sorted distinct signatures, as 32-bit hashes.
 
-    A text with words but no chain has one signature, of all its words; a text without
-    words has none.
+    In a short text without any chain, each word makes a signature with the next one. A
+    text without words has none.
     """
     found = []
     for first, end, data, offsets in chunks(texts):
@@ -59,15 +83,18 @@ def signatures(texts: pa.Array) -> list[np.ndarray]:
         for k in range(CHAIN):
             chain = mix(chain + words[content[after + k]])
         inside = text[content[after + CHAIN - 1]] == text[anchors]
-        chain, owner = (chain[inside] >> np.uint64(32)).astype("<u4"), text[anchors][inside]
+        more, owners = _chains_by_hash(words, text, common)
+        chain, owner = np.concatenate([chain[inside], more]), np.concatenate([text[anchors][inside], owners])
+        order = np.argsort(owner, kind="stable")
+        chain, owner = (chain[order] >> np.uint64(32)).astype("<u4"), owner[order]
         chains = np.searchsorted(owner, np.arange(end - first + 1))
         bounds = np.searchsorted(text, np.arange(end - first + 1))
         for k in range(end - first):
             own = np.unique(chain[chains[k]:chains[k + 1]])
             if not len(own) and bounds[k + 1] > bounds[k]:
-                places = np.arange(bounds[k + 1] - bounds[k], dtype=np.uint64)
-                whole = np.bitwise_xor.reduce(mix(words[bounds[k]:bounds[k + 1]] + mix(places + np.uint64(1))))
-                own = np.array([whole >> np.uint64(32)], "<u4")
+                short = words[bounds[k]:bounds[k + 1]]
+                following = np.append(short[1:], np.uint64(0)) if len(short) == 1 else short[1:]
+                own = np.unique((mix(mix(short[:len(following)]) + following) >> np.uint64(32)).astype("<u4"))
             found.append(own)
     return found
 

@@ -7,6 +7,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,17 @@ def test_fingerprints(spark):
     assert [{p.left, p.right} for p in pairs] == [{prints[1], prints[3]}] and 0.8 <= pairs[0].likeness < 1
 
 
+def test_word_lists_stay_alike_when_half_is_replaced():
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("bcdfgk", k=7))
+    head, one, two = ([word() for _ in range(40)] for _ in range(3))
+    repeated = ["the", "of"] * 20
+    for half in (head, repeated):
+        a, b = spotsigs.signatures(pa.array([" ".join(half + one), " ".join(half + two)]))
+        assert len(np.intersect1d(a, b))
+    assert [len(s) for s in spotsigs.signatures(pa.array(["one", "", "red hen"]))] == [1, 0, 1]
+
+
 def rated_texts(spark):
     """Invented texts: every fifth holds an insult, every fourth is strewn with symbols."""
     rng = random.Random(8)
