@@ -83,13 +83,18 @@ def odd_sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(bucket, minlength=SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
 
 
+def min_hashes(tokens: np.ndarray) -> list[int]:
+    """The keys by which a set looks for a leader; an empty one has none."""
+    return [int((tokens * f).min().view(np.int64)) for f in _KEY_FACTORS] if len(tokens) else []
+
+
 def _read_sets(width: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets, width)
                 sketches = np.concatenate([odd_sketch(s) for s in sets])
-                keys = [[int((s * f).min().view(np.int64)) for f in _KEY_FACTORS] if len(s) else [] for s in sets]
+                keys = [min_hashes(s) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.data, digest_size=16).digest() for s in sets], pa.binary()),
@@ -155,7 +160,7 @@ def _alike_in_size(a: str, b: str, percent: int):
     return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
 
-def _can_be_alike(pairs: DataFrame, distinct_sets: DataFrame, percent: int) -> DataFrame:
+def can_be_alike(pairs: DataFrame, distinct_sets: DataFrame, percent: int) -> DataFrame:
     """The pairs without those whose sizes or sketches rule the similarity out, with both sides' min-hashes.
 
     Two sets of together n tokens are alike enough only if at most
@@ -170,7 +175,7 @@ def _can_be_alike(pairs: DataFrame, distinct_sets: DataFrame, percent: int) -> D
                        & (apart * (100 + percent) <= (F.col("n_shingles_src") + F.col("n_shingles_dst")) * (100 - percent)))
 
 
-def _leader_pairs(distinct_sets: DataFrame, percent: int) -> DataFrame:
+def leader_pairs(distinct_sets: DataFrame, percent: int) -> DataFrame:
     """Each document with those leaders of its min-hash buckets with whom it shares half of all min-hashes.
 
     A bucket has two leaders: the member whose min-hashes are the most common, which is in
@@ -187,7 +192,7 @@ def _leader_pairs(distinct_sets: DataFrame, percent: int) -> DataFrame:
     pairs = (shared_keys.join(leaders, ["k", "key"]).where("doc_id <> leader")
              .select(F.greatest("doc_id", "leader").alias("src"), F.least("doc_id", "leader").alias("dst")).distinct())
     shared = F.size(F.filter(F.zip_with("leader_keys_src", "leader_keys_dst", lambda a, b: a == b), lambda same: same))
-    return _can_be_alike(pairs, distinct_sets, percent).where(shared * 2 >= LEADER_KEYS).select("src", "dst")
+    return can_be_alike(pairs, distinct_sets, percent).where(shared * 2 >= LEADER_KEYS).select("src", "dst")
 
 
 def _shared_by_groups(tokens: DataFrame) -> DataFrame:
@@ -247,7 +252,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                          .join(classes.select("digest", F.col("doc_id").alias("dst")), "digest")
                          .where("src <> dst").select("src", "dst").distinct(), "jaccard")
 
-    led = _linked(_leader_pairs(classes, percent), texts, percent, width)
+    led = _linked(leader_pairs(classes, percent), texts, percent, width)
     groups = materialize(connected_components(led.union(copies)).select(F.col("node").alias("doc_id"),
                                                                          F.col("component").alias("grp")), "jaccard")
     only_copies = (copies.select(F.col("src").alias("doc_id"), F.lit(True).alias("is_copy")).distinct()
@@ -259,7 +264,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     looked_up = grouped.mapInArrow(_explode_tokens(width, percent, *_common_tokens(grouped, width)), _TOKENS)
     shared = materialize(_shared_by_groups(looked_up), "jaccard")
     matrix = materialize(join_keys(looked_up, shared, "token"), "jaccard")
-    opened = _can_be_alike(_opened(matrix, percent), classes, percent).select("src", "dst").distinct()
+    opened = can_be_alike(_opened(matrix, percent), classes, percent).select("src", "dst").distinct()
     links = _linked(opened, texts, percent, width)
 
     found = connected_components(links.union(led).union(copies))

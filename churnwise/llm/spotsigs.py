@@ -5,7 +5,8 @@ lists. Each occurrence is an anchor, and the chain of content words after it a s
 A document's fingerprint is the set of its signatures. Fingerprints are compared by
 Jaccard similarity. To find alike documents, sets are partitioned by length, as sets of
 very different lengths cannot be alike, and only pairs whose lengths and rarest
-signatures allow it are compared.
+signatures allow it are compared. Near copies are first linked to a representative and
+then searched for as one group, so that a large family does not make all its pairs.
 
 Word lists and texts of repeated words have long stretches without a change between
 common and content words. There, chains start at the words with the least hashes around
@@ -17,14 +18,18 @@ from __future__ import annotations
 
 import base64
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, StringType
 
+from churnwise.llm.components import connected_components
+from churnwise.llm.jaccard_join import can_be_alike, leader_pairs, min_hashes, odd_sketch
+from churnwise.llm.storage import join_keys
 from churnwise.llm.words import NON_LETTERS, chunks, mix, word_hashes
 from churnwise.session import materialize
 
@@ -37,6 +42,8 @@ ANCHORS = ("a an and are as at be by for from in is it of on or that the this to
 CHAIN = 2
 #: So many words in a row that are all common or all content words get chains by hash.
 STRETCH = 10
+#: Counters that signatures share when their frequencies are counted.
+COUNTERS = 1 << 20
 
 
 def _hashes(words: str) -> np.ndarray:
@@ -124,35 +131,132 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([jaccard(a, b) for a, b in zip(left, right)], dtype=float)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def signature_list(fingerprints: pd.Series) -> pd.Series:
-    return pd.Series([_set(f).astype(np.int64) for f in fingerprints], dtype=object)
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, min-hashes and sketch of each fingerprint."""
+    for batch in batches:
+        sets = [mix(_set(f).astype(np.uint64)) for f in batch.column("fingerprint").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([min_hashes(s) for s in sets], pa.list_(pa.int64())),
+             pa.array([odd_sketch(s) for s in sets], pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "leader_keys", "sketch"])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the signatures of each counter occur."""
+    times = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for f in batch.column("fingerprint").to_pylist():
+            times[np.unique(_set(f) % COUNTERS)] += 1
+    used = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times[used])], ["counter", "times"])
+
+
+def _frequencies(entries: DataFrame) -> np.ndarray:
+    """Fingerprints per counter. A common signature never counts as rare, as counters only add."""
+    found = (entries.select("fingerprint").mapInArrow(_count, "counter long, times long")
+             .groupBy("counter").agg(F.sum("times").alias("times")).toArrow())
+    times = np.zeros(COUNTERS, np.int64)
+    times[found.column("counter").to_numpy()] = found.column("times").to_numpy()
+    return times
+
+
+def _rarest(threshold: float, times: np.ndarray):
+    """Rows of each fingerprint's rarest signatures, one of which any alike fingerprint must share."""
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [_set(f) for f in batch.column("fingerprint").to_pylist()]
+            kept = [s[np.argsort(times[s % COUNTERS], kind="stable")]
+                    [:len(s) - math.ceil(round(len(s) * threshold, 6)) + 1].astype(np.int64) for s in sets]
+            row = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
+            ids, groups = (batch.column(c).take(pa.array(row)) for c in ("doc_id", "grp"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.empty(0, np.int64), *kept])), ids, groups,
+                 pa.array(np.array([len(s) for s in sets], np.int64)[row])], ["signature", "doc_id", "grp", "n"])
+    return rarest
+
+
+def _candidates(rarest: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (src, dst) from different groups that share a rare signature and are alike in length.
+
+    A set joins the partition of its length and the next longer one, where it can still
+    have a partner. Groups meet first and only then their members, so members of one
+    group never meet.
+    """
+    shared = materialize(rarest.groupBy("signature").agg(F.min("grp").alias("least"), F.max("grp").alias("most"))
+                         .where("least < most").select("signature"), "spotsigs")
+    length = F.floor(F.round(F.log("n") / math.log(1 / threshold), 9))
+    rows = materialize(join_keys(rarest, shared, "signature").withColumn("partition", length), "spotsigs")
+    key = ["signature", "partition"]
+    longer = rows.select(*key, F.col("grp").alias("b"), F.col("doc_id").alias("dst"), F.col("n").alias("m"))
+    shorter = rows.select("signature", F.explode(F.array(F.col("partition"), F.col("partition") + 1)).alias("partition"),
+                          F.col("grp").alias("a"), F.col("doc_id").alias("src"), "n")
+    met = shorter.select(*key, "a").distinct().join(longer.select(*key, "b").distinct(), key).where("a <> b")
+    return (met.join(shorter, [*key, "a"]).join(longer, [*key, "b"])
+            .where((F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("src") < F.col("dst"))))
+            .where(F.col("n") >= F.round(F.col("m") * threshold, 6)).select("src", "dst").distinct())
+
+
+def _alike(pairs: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that are alike enough, with their fingerprints. Only fingerprints that occur in a pair are moved."""
+    pairs = materialize(pairs, "spotsigs")
+    ids = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "spotsigs")
+    wanted = join_keys(entries, ids, "doc_id", "left_semi")
+    for end, side in (("src", "left"), ("dst", "right")):
+        pairs = pairs.join(wanted.select(F.col("doc_id").alias(end), F.col("fingerprint").alias(side)), end)
+    return materialize(pairs.select("src", "dst", "left", "right", likeness("left", "right").alias("likeness"))
+                       .where(F.col("likeness") >= threshold), "spotsigs")
+
+
+def _entries(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row ``doc_id, fingerprint`` per fingerprint, numbered anew, and its digest, least document and count."""
+    stored = materialize(docs.where("fingerprint <> ''").select("doc_id", "fingerprint")
+                         .withColumn("row", F.monotonically_increasing_id()), "spotsigs")
+    prints = materialize(stored.groupBy(F.md5("fingerprint").alias("print")).agg(
+        F.min("row").alias("node"), F.min("doc_id").alias("least"), F.count("*").alias("n")), "spotsigs")
+    entries = join_keys(stored.select(F.col("row").alias("doc_id"), "fingerprint"),
+                        prints.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    return entries, prints
+
+
+def _links(entries: DataFrame, threshold: float) -> DataFrame:
+    """Links between entries: near copies with their representative, then groups with each other."""
+    percent = round(threshold * 100, 6)
+    sets = materialize(entries.mapInArrow(
+        _describe, "doc_id long, n_shingles long, leader_keys array<long>, sketch array<long>"), "spotsigs")
+    led = _alike(leader_pairs(sets, percent), entries, threshold)
+    groups = materialize(connected_components(led).select(F.col("node").alias("doc_id"), F.col("component").alias("grp")),
+                         "spotsigs")
+    grouped = (join_keys(entries, groups, "doc_id", "left")
+               .select("doc_id", F.coalesce("grp", "doc_id").alias("grp"), "fingerprint"))
+    rarest = materialize(grouped.mapInArrow(_rarest(threshold, _frequencies(entries)),
+                                            "signature long, doc_id long, grp long, n long"), "spotsigs")
+    found = can_be_alike(_candidates(rarest, threshold), sets, percent).select("src", "dst")
+    return led.union(_alike(found, entries, threshold))
 
 
 def alike_fingerprints(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs ``left, right, likeness`` of different fingerprints in ``docs`` at least ``threshold`` alike.
+    """Links ``left, right, likeness`` between different fingerprints in ``docs`` at least ``threshold`` alike.
+
+    Any two fingerprints that are so much alike are linked, directly or through others:
+    near copies are linked to a representative instead of each other. Equal fingerprints
+    are one entry, so copies make no links; join back on the fingerprint to find them.
+    Null and empty fingerprints are alike to nothing else.
+    """
+    return _links(_entries(docs)[0], threshold).select("left", "right", "likeness")
+
+
+def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` (doc_id, fingerprint and others) with ``class_id``, the least id among linked documents.
 
-    Equal fingerprints are one entry, so copies make no pairs; join back on the fingerprint
-    to find them. Null and empty fingerprints are alike to nothing else. A set joins the
-    partition of its length and the next longer one, where it can still have a partner,
-    and only by its rarest signatures, one of which any partner must share.
+    Documents with equal fingerprints are linked, and those that ``alike_fingerprints``
+    links. One without a fingerprint is a class of its own.
     """
-    width = math.log(1 / threshold)
-    entries = materialize(docs.where("fingerprint <> ''").select("fingerprint").distinct()
-                          .select("fingerprint", signature_list("fingerprint").alias("own"))
-                          .withColumn("n", F.size("own")), "spotsigs")
-    rows = entries.select("fingerprint", "n", F.explode("own").alias("signature"))
-    counts = rows.groupBy("signature").agg(F.count("*").alias("texts"))
-    needed = F.ceil(F.round(F.col("n") * threshold, 6))
-    rarest = (rows.join(counts, "signature").groupBy("fingerprint", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("texts", "signature"))).alias("own"))
-              .select("fingerprint", "n", F.explode(F.slice("own.signature", F.lit(1), (F.col("n") - needed + 1).cast("int")))
-                      .alias("signature"), F.floor(F.log("n") / width).alias("partition")))
-    rarest = materialize(rarest, "spotsigs")
-    longer = rarest.select(F.col("fingerprint").alias("right"), F.col("n").alias("m"), "signature", "partition")
-    shorter = rarest.select(F.col("fingerprint").alias("left"), "n", "signature",
-                            F.explode(F.array(F.col("partition"), F.col("partition") + 1)).alias("partition"))
-    pairs = (shorter.join(longer, ["signature", "partition"])
-             .where((F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("left") < F.col("right"))))
-             .where(F.col("n") >= F.round(F.col("m") * threshold, 6)).select("left", "right").distinct())
-    return pairs.withColumn("likeness", likeness("left", "right")).where(F.col("likeness") >= threshold)
+    entries, prints = _entries(docs)
+    found = connected_components(_links(entries, threshold))
+    members = materialize(prints.join(found, "node", "left")
+                          .select("print", F.coalesce("component", "node").alias("root"), "least", "n"), "spotsigs")
+    classes = members.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("n").alias("size")).where("size > 1")
+    table = materialize(members.join(classes, "root").select("print", "class_id"), "spotsigs")
+    return (join_keys(docs, table, F.md5("fingerprint") == F.col("print"), "left").drop("print")
+            .withColumn("class_id", F.coalesce("class_id", "doc_id")))

@@ -141,6 +141,30 @@ def test_word_lists_stay_alike_when_half_is_replaced():
     assert [len(s) for s in spotsigs.signatures(pa.array(["one", "", "red hen"]))] == [1, 0, 1]
 
 
+def test_classes_join_all_alike_fingerprints(spark):
+    rng = random.Random(7)
+    word = lambda: rng.choice(["the", "of", "and", *("".join(rng.choices("bcdfgk", k=2)) for _ in range(3))])
+    texts = []
+    for family in range(12):
+        base = [word() for _ in range(rng.randint(5, 120))]
+        for _ in range(rng.choice([1, 3, 40])):
+            copy = list(base)
+            for _ in range(rng.randint(0, 4)):
+                copy[rng.randrange(len(copy))] = word()
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    sets = [set(s.tolist()) for s in spotsigs.signatures(pa.array(texts))]
+    least = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and least[i] != least[j]:
+                old, new = max(least[i], least[j]), min(least[i], least[j])
+                least = [new if k == old else k for k in least]
+    rows = spark.createDataFrame([*enumerate(texts), (1000, ""), (1001, None)], "doc_id long, text string")
+    found = spotsigs.with_classes(rows.withColumn("fingerprint", spotsigs.fingerprint("text"))).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(least)) | {1000: 1000, 1001: 1001}
+
+
 def rated_texts(spark):
     """Invented texts: every fifth holds an insult, every fourth is strewn with symbols."""
     rng = random.Random(8)
