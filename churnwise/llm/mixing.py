@@ -99,7 +99,7 @@ def route(patterns: list[tuple], sizes: list[int], quotas: dict, most: int = MOS
 
 def _choose(rows: pd.DataFrame) -> pd.DataFrame:
     """In hash order, give one more copy to each document that still fits; then the nearest smallest one."""
-    rows = rows.sort_values(["place", "size", "doc_id"], kind="stable")
+    rows = rows.sort_values(["place", "size", "doc_id", "mark"], kind="stable")
     left, extra = int(rows["left"].iloc[0]), []
     for size in rows["size"].tolist():
         extra.append(0 < size <= left)
@@ -108,7 +108,7 @@ def _choose(rows: pd.DataFrame) -> pd.DataFrame:
     if more.notna().any() and more.min() < 2 * left:
         extra[rows.index.get_loc(more.idxmin())] = True
     return rows.assign(copies=rows["copies"] + pd.Series(extra, rows.index).astype("int64"))[
-        ["doc_id", "sources", "size", "copies"]]
+        ["doc_id", "mix_row", "sources", "size", "copies"]]
 
 
 def mix_sources(docs: DataFrame, quotas: dict, seed: int = 0, most: int = MOST_COPIES) -> DataFrame:
@@ -118,8 +118,13 @@ def mix_sources(docs: DataFrame, quotas: dict, seed: int = 0, most: int = MOST_C
     other. ``copies`` says how often the document is taken (0 to ``most``). Empty documents
     are never taken. Repeated rows are chosen one by one, and rows without an id too; the
     same rows and seed give the same choice. Fails for a source without a quota.
+
+    Two more columns of numbers may be given: ``mark`` tells rows apart that share an id or
+    have none, and ``mix_row`` is returned as it is.
     """
-    docs = materialize(docs.select(F.col("doc_id").cast("long"), F.array_sort(F.array_distinct("sources")).alias("sources"),
+    given_columns = docs.columns
+    docs = docs.withColumns({c: F.lit(None) for c in ("mark", "mix_row") if c not in given_columns})
+    docs = materialize(docs.select(*[F.col(c).cast("long") for c in ("doc_id", "mark", "mix_row")], F.array_sort(F.array_distinct("sources")).alias("sources"),
                                    F.coalesce("size", F.lit(0)).cast("long").alias("size")), "mixing")
     patterns = docs.groupBy("sources").agg(F.sum("size").alias("words"), F.count("*").alias("documents")).collect()
     given = route([tuple(p["sources"]) for p in patterns], [p["words"] for p in patterns], quotas, most)
@@ -128,9 +133,9 @@ def mix_sources(docs: DataFrame, quotas: dict, seed: int = 0, most: int = MOST_C
           -(-p["documents"] // BUCKET_DOCUMENTS)) for p, g in zip(patterns, given)],
         "of array<string>, copies long, rest long, buckets long")
 
-    place = F.xxhash64("doc_id", F.lit(seed))
+    place = F.xxhash64(F.coalesce("doc_id", "mark"), F.lit(seed))
     dealt = materialize(join_keys(docs, plan, F.col("sources") == F.col("of"), "inner")
-                        .select("doc_id", "sources", "size", "copies", "rest", place.alias("place"),
+                        .select("doc_id", "mark", "mix_row", "sources", "size", "copies", "rest", place.alias("place"),
                                 F.pmod(place, "buckets").alias("bucket")), "mixing")
     sums = dealt.groupBy("sources", "bucket", "rest").agg(F.sum("size").alias("words"))
     before = "coalesce(sum(words) over (partition by sources order by bucket rows between unbounded preceding and 1 preceding), 0)"
@@ -138,20 +143,23 @@ def mix_sources(docs: DataFrame, quotas: dict, seed: int = 0, most: int = MOST_C
                                       (F.col("rest") - F.expr(before)).alias("left")), "mixing")
     rows = join_keys(dealt.drop("rest"), buckets, (F.col("sources") == F.col("of")) & (F.col("bucket") == F.col("b")))
     last = F.col("left").between(1, F.col("words") - 1)
-    whole = rows.where(~last).select("doc_id", "sources", "size", (F.col("copies") + (
+    whole = rows.where(~last).select("doc_id", "mix_row", "sources", "size", (F.col("copies") + (
         (F.col("left") > 0) & (F.col("size") > 0)).cast("long")).alias("copies"))
-    chosen = (rows.where(last).select("doc_id", "sources", "size", "copies", "place", "left").groupBy("sources")
-              .applyInPandas(_choose, "doc_id long, sources array<string>, size long, copies long"))
-    return whole.union(chosen)
+    chosen = (rows.where(last).select("doc_id", "mark", "mix_row", "sources", "size", "copies", "place", "left").groupBy("sources")
+              .applyInPandas(_choose, "doc_id long, mix_row long, sources array<string>, size long, copies long"))
+    mixed = whole.union(chosen)
+    return mixed if "mix_row" in given_columns else mixed.drop("mix_row")
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Mix documents (doc_id, source, text) whose sources weigh 1, 2, 3 in turn, the total size unchanged.
 
     Returns ``doc_id, size, source_size, target, taken, copies``: sizes in words, the
-    source's target and the words taken from the document, repetitions counted.
+    source's target and the words taken from the document, repetitions counted. A column
+    ``mix_row`` that numbers the rows is returned too.
     """
-    sized = materialize(docs.select("doc_id", F.array(F.col("source").cast("string")).alias("sources"),
+    row = [c for c in docs.columns if c == "mix_row"]
+    sized = materialize(docs.select("doc_id", *row, F.xxhash64("text").alias("mark"), F.array(F.col("source").cast("string")).alias("sources"),
                                     word_count().alias("size")), "mixing")
     sizes = {r["source"]: r["size"] for r in
              sized.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("size")).collect()}
@@ -159,13 +167,14 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     table = docs.sparkSession.createDataFrame([([s], sizes[s], targets[s]) for s in sizes],
                                               "sources array<string>, source_size long, target double")
     return (join_keys(mix_sources(sized, targets, seed), table, "sources")
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", *row))
 
 
 def mixed_rows(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: left out, once, or repeated."""
-    copies = materialize(mix_documents(docs, seed).where("copies > 0").groupBy("doc_id")
-                         .agg(F.max("copies").cast("int").alias("mix_copies")), "mixing")
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    return (join_keys(docs, copies, "doc_id").withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies")))
+    rows = materialize(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mixing")
+    copies = materialize(mix_documents(rows, seed).where("copies > 0")
+                         .select("mix_row", F.col("copies").cast("int").alias("mix_copies")), "mixing")
+    return (join_keys(rows, copies, "mix_row").withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies")))
             .select(*columns))

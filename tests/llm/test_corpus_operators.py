@@ -74,6 +74,15 @@ def test_mixing_meets_targets(docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_with_repeated_or_no_ids_are_mixed_one_by_one(spark):
+    rows = [(i % 7 or None, "ab"[i % 2], " ".join(["w"] * (i % 9 + 1)) + f" {i}") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    count = lambda df: sorted((r.doc_id or 0, len(r.text.split())) for r in df.collect())
+    expected = sorted((r.doc_id or 0, r["size"]) for r in mixing.mix_documents(docs).collect() for _ in range(r.copies))
+    assert count(mixing.mixed_rows(docs)) == expected
+    assert sorted(mixing.mixed_rows(docs.repartition(5)).collect(), key=str) == sorted(mixing.mixed_rows(docs).collect(), key=str)
+
+
 def test_targets_are_capped_and_flow_prefers_few_copies():
     assert mixing.capped_targets({"a": 10, "b": 90}, {"a": 1, "b": 1}) == {"a": 30, "b": 70}
     # The pattern in both sources gives only what the others cannot without being repeated.
