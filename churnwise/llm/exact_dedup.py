@@ -76,13 +76,19 @@ def exact_duplicates(docs: DataFrame, state_dir: str | None = None, earlier: Dat
     With ``state_dir`` the state is kept between calls and documents are also held
     against those of earlier calls, whose texts ``earlier`` (doc_id, text) must offer.
     """
+    return _settle(docs, state_dir, earlier, digest).drop("rows")
+
+
+def _settle(docs: DataFrame, state_dir: str | None = None, earlier: DataFrame | None = None,
+            digest=lambda text: F.sha2(text, 256)) -> DataFrame:
+    """The result of ``exact_duplicates``, and how many ``rows`` of ``docs`` repeat each id and text."""
     spark = docs.sparkSession
     root = state_dir or fresh_dir(spark, "exact-dedup")
     arrived = f"{root}/arrivals/run={uuid.uuid4().hex}"
     digest_rows(docs, digest).write.parquet(arrived)
     update_state(spark, root)
     found = materialize(
-        spark.read.schema(_ARRIVALS).parquet(arrived).select("doc_id", "text_sha256").distinct()
+        spark.read.schema(_ARRIVALS).parquet(arrived).groupBy("doc_id", "text_sha256").agg(F.count("*").alias("rows"))
         .join(read_state(spark, root).select("text_sha256", "keep_id"), "text_sha256"), "exact-dedup")
 
     hits = materialize(found.where("doc_id <> keep_id"), "exact-dedup")
@@ -102,16 +108,25 @@ def exact_duplicates(docs: DataFrame, state_dir: str | None = None, earlier: Dat
     apart = unlike.join(unlike.groupBy("text_sha256", "content").agg(F.min("doc_id").alias("own_keep")),
                         ["text_sha256", "content"]).select("doc_id", "text_sha256", "own_keep").distinct()
     settled = materialize(found.join(apart, ["doc_id", "text_sha256"], "left")
-                          .select("doc_id", F.coalesce("own_keep", "keep_id").alias("keep_id"), "text_sha256"),
+                          .select("doc_id", F.coalesce("own_keep", "keep_id").alias("keep_id"), "text_sha256", "rows"),
                           "exact-dedup")
     sizes = (settled.groupBy("text_sha256", "keep_id").agg(F.count("*").alias("group_size"))
              .withColumnsRenamed({"text_sha256": "d", "keep_id": "k"}))
     return (settled.join(sizes, F.col("text_sha256").eqNullSafe(F.col("d")) & F.col("keep_id").eqNullSafe(F.col("k")))
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+                    "text_sha256", "rows"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no document of smaller id has."""
-    dropped = materialize(exact_duplicates(docs).where("not kept").select("doc_id").distinct(), "exact-dedup")
-    return join_keys(docs, dropped, "doc_id", "left_anti")
+    """One row of ``docs`` for each text: of the smallest id, or without an id if no row of that text has one.
+
+    Of rows that repeat both id and text, the one with the least text in its original white space stays.
+    """
+    found = _settle(docs).where("not kept or rows > 1")
+    keys = materialize(found.select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_sha256"),
+                                    F.col("kept").alias("copy_kept")), "exact-dedup")
+    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("copy_id"))
+            & (F.sha2(normalised(), 256) == F.col("copy_sha256")))
+    repeated = (join_keys(docs, keys.where("copy_kept"), same).groupBy("copy_id", "copy_sha256")
+                .agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), text_of()).alias("row")))
+    return join_keys(docs, keys, same, "left_anti").union(repeated.select("row.*"))

@@ -115,6 +115,15 @@ def test_exact_copies(docs):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (2, "a"), (2, "only here"), (3, "b"), (3, "b"), (3, "b "), (None, "a"), (None, "c"), (None, "c"),
+            (None, "d"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, "a"), (2, "only here"), (3, "b"), (3, "b "), (None, "c"), (None, "d"), (4, None)], key=str)
+
+
 def test_texts_under_one_digest_are_told_apart(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, "b"), (5, "c")], "doc_id long, text string")
     found = exact_dedup.exact_duplicates(rows, digest=lambda text: F.substring(F.sha2(text, 256), 1, 0))
