@@ -30,26 +30,43 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its . and .. segments carried out."""
+    steps = F.slice(F.split(path, "/"), 2, F.size(F.split(path, "/")))
+    kept = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    ending = F.when(path.rlike(r"/\.\.?$"), "/").otherwise("")
+    resolved = F.concat(F.lit("/"), F.array_join(kept, "/"), ending)
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.regexp_replace(resolved, "^//$", "/")).otherwise(path)
+
+
 def address_of(url: Column) -> Column:
     """What identifies a page: host, path and query without fragment and tracking; the scheme does not count."""
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
     query = F.regexp_replace(F.regexp_replace(query, rf"(?<=[?&])(?:{TRACKING})=[^&]*&?", ""), r"[?&]$", "")
-    return F.concat(host_of(url), F.regexp_replace(path_of(url), "^$|(?<=.)/$", ""), query)
+    return F.concat(host_of(url), F.regexp_replace(_without_dots(path_of(url)), "^$|(?<=.)/$", ""), query)
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Links (src, dst) from pages (url, html) to their canonical address or redirect target.
 
-    Reads ``<link rel="canonical" href>`` and ``<meta http-equiv="refresh">``; targets may
-    be absolute or start with // or /. Other targets are no address and are left out.
+    Reads ``<link rel="canonical" href>`` and ``<meta http-equiv="refresh">``. Relative
+    targets start from the page's own url. Targets of other kinds, such as ``mailto:``,
+    are no address and are left out.
     """
     tags = F.regexp_extract_all("html", F.lit(
         r"""(?i)<(?:link\b[^>]*\brel\s*=\s*["']?canonical|meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh|link\b(?=[^>]*\bhref)(?=[^>]*\bcanonical))[^>]*>"""), F.lit(0))
     target = F.regexp_extract("tag", r"""(?i)\b(?:href\s*=\s*["']?|url\s*=\s*["']?)([^"'\s>]+)""", 1)
     scheme = F.regexp_extract("url", "^([^:/?#]+):", 1)
+    site, path = F.concat(scheme, F.lit("://"), host_of(F.col("url"))), path_of(F.col("url"))
     absolute = (F.when(F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("target"))
                 .when(F.col("target").startswith("//"), F.concat(scheme, F.lit(":"), "target"))
-                .when(F.col("target").startswith("/"), F.concat(scheme, F.lit("://"), host_of(F.col("url")), "target")))
+                .when(F.col("target").startswith("/"), F.concat(site, "target"))
+                .when((F.col("target") == "") | F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+                .when(F.col("target").startswith("#"), F.col("url"))
+                .when(F.col("target").startswith("?"), F.concat(site, path, "target"))
+                .otherwise(F.concat(site, F.regexp_replace(path, "[^/]*$", ""), F.when(path == "", "/").otherwise(""), "target")))
     return (pages.select("url", F.explode(tags).alias("tag")).select("url", target.alias("target"))
             .select(address_of(F.col("url")).alias("src"), address_of(absolute).alias("dst"))
             .where("src <> '' and dst <> ''"))

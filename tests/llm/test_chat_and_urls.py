@@ -57,3 +57,14 @@ def test_blocks_spread_to_aliases_but_not_over_allow_rules(spark):
         (4, "good.com", "com/", "allow"), (5, "third.org", None, "allow"), (6, "", None, "allow"), (7, "", None, "allow"),
         (8, "third.org", None, "block"), (8, "third.org", None, "block")]
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_relative_targets_start_from_the_page(spark):
+    cases = [("http://a.org/x/y?k=1", "next.html", "a.org/x/next.html"), ("http://a.org/x/y", "../z/", "a.org/z"),
+             ("http://a.org/x/y?k=1", "?id=1", "a.org/x/y?id=1"), ("http://a.org", "b", "a.org/b"),
+             ("http://a.org/x/y/", "./../../../c?p=/../d", "a.org/c?p=/../d"), ("http://a.org/x/y", "..", "a.org/"),
+             ("http://a.org/x/y/z", "..", "a.org/x"), ("http://a.org/x", "/b/./c", "a.org/b/c"),
+             ("http://a.org/x", "mailto:me@b.org", None), ("http://a.org/x", "b:c", None), ("no address", "b", None)]
+    for tag in ('<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'):
+        pages = spark.createDataFrame([(url, tag % target) for url, target, _ in cases], "url string, html string")
+        assert [r.dst for r in url_filter.page_links(pages).collect()] == [dst for *_, dst in cases if dst]
