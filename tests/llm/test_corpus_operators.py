@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.llm import exact_dedup, mixing, packing, quality, spotsigs, token_rollup, toxicity
+from churnwise.llm import exact_dedup, mixing, packing, quality, spotsigs, token_rollup, tokens, toxicity
 
 DOC = "doc_id long, source string, lang string, text string, size string"
 
@@ -53,6 +53,14 @@ def test_packing_is_an_exact_round_trip(docs, vocabulary):
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
 
+def test_added_tokens_keep_their_ids(vocabulary):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json"))
+    encoding = tokens.encoder(tokens.read_vocabulary(vocabulary))
+    for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "<|endoftext", "<|other|>"):
+        assert tokens.token_ids(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_lower_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(1)
     for high in (30, 60, 100):
