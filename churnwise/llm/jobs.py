@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import exact_dedup, jaccard_join, mixing, packing, quality, toxicity
+from churnwise.llm import centroids, exact_dedup, jaccard_join, mixing, packing, quality, toxicity
 from churnwise.sources.tables import read_table
 
 
@@ -52,3 +52,8 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the smallest id among those linked by similar five-word shingles."""
     return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding among 40, and how far it is from the centre."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
