@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import centroids, exact_dedup, jaccard_join, mixing, packing, quality, toxicity
+from churnwise.llm import centroids, exact_dedup, jaccard_join, language_model, mixing, packing, quality, toxicity
 from churnwise.sources.tables import read_table
 
 
@@ -57,3 +57,9 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of every embedding among 40, and how far it is from the centre."""
     return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a word-pair model finds every document; one in five, by a hash of its id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), held_out)
