@@ -38,7 +38,7 @@ COUNTED_TOGETHER = 1 << 21
 #: A shard is aimed at so many bytes of training text.
 SHARD_BYTES = 1 << 24
 
-_COUNTS = "kind string, shard int, key long, total double, mass double"
+_COUNTS = "kind string, shard int, keys binary, total binary, mass binary"
 _STORED = "kind string, entries long, total double, once long, twice long, thrice long, four_times long"
 _HALF = np.uint64(32)
 
@@ -90,11 +90,16 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], *[np.add.reduceat(v[order], first) if len(first) else v for v in values]
 
 
-def _rows(kind: str, bits: int, keys: np.ndarray, total: np.ndarray, mass: np.ndarray | None = None) -> pa.RecordBatch:
-    shard = (mix(keys) >> np.uint64(64 - bits)).astype(np.int32)
+def _packed(kind: str, bits: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """One row per shard with its keys and their values as arrays, which take less to shuffle than a row per key."""
+    shard = mix(keys) >> np.uint64(64 - bits)
+    order = np.argsort(shard, kind="stable")
+    numbers, first = np.unique(shard[order], return_index=True)
+    pack = lambda column: pa.array([part.tobytes() for part in np.split(column[order], first[1:])][:len(first)], pa.binary())
+    total, *mass = [pack(v.astype(float)) for v in values]
     return pa.RecordBatch.from_pydict({
-        "kind": pa.array([kind]).take(pa.array(np.zeros(len(keys), np.int8))), "shard": shard, "key": keys.view(np.int64),
-        "total": total.astype(float), "mass": np.zeros(len(keys)) if mass is None else mass})
+        "kind": pa.array([kind] * len(first), pa.string()), "shard": numbers.astype(np.int32), "keys": pack(keys),
+        "total": total, "mass": mass[0] if mass else pa.nulls(len(first), pa.binary())})
 
 
 def _count(bits: int):
@@ -102,7 +107,7 @@ def _count(bits: int):
     def flush(words: list, pairs: list) -> Iterator[pa.RecordBatch]:
         for kind, found in (("words", words), ("pairs", pairs)):
             if found:
-                yield _rows(kind, bits, *np.unique(np.concatenate(found), return_counts=True))
+                yield _packed(kind, bits, *np.unique(np.concatenate(found), return_counts=True))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pairs, held = [], [], 0
@@ -123,15 +128,17 @@ def _store(folder: str):
     """Write one shard's arrays, under a name of their own until they are whole, and return its figures."""
     def store(group: pa.Table) -> pa.Table:
         kind, shard = group["kind"][0].as_py(), group["shard"][0].as_py()
-        keys, total, mass = _summed(group["key"].to_numpy().view(np.uint64), *[group[c].to_numpy() for c in ("total", "mass")])
+        values = ("total", "mass") if kind == "firsts" else ("total",)
+        keys, total, *mass = _summed(*[np.frombuffer(b"".join(group[c].to_pylist()), dtype) for c, dtype in
+                                       zip(("keys", *values), (np.uint64, float, float))])
         os.makedirs(folder, exist_ok=True)
-        arrays = {"keys": keys, "total": total.astype(np.float32 if kind == "pairs" else float)}
-        for name, array in (arrays | ({"mass": mass} if kind == "firsts" else {})).items():
+        total = total.astype(np.float32) if kind == "pairs" else total
+        for name, array in zip(("keys", *values), (keys, total, *mass)):
             path = os.path.join(folder, f"{kind}-{shard}-{name}.npy")
             with open(f"{path}.{os.getpid()}-{os.urandom(4).hex()}", "wb") as file:
                 np.save(file, array)
             os.replace(file.name, path)
-        return pa.Table.from_pylist([{"kind": kind, "entries": len(keys), "total": total.sum(), **{
+        return pa.Table.from_pylist([{"kind": kind, "entries": len(keys), "total": total.sum(dtype=float), **{
             name: int((total == n).sum()) for n, name in enumerate(("once", "twice", "thrice", "four_times"), 1)}}])
     return store
 
@@ -186,8 +193,8 @@ def _pair_sides(model: Model):
         for number in (n for batch in batches for n in batch.column(0).to_pylist()):
             if pairs.shard(number):
                 keys, total = map(np.asarray, pairs.shards.pop(number))
-                yield _rows("firsts", model.shard_bits, *_summed(keys >> _HALF, total.astype(float), taken(total, model.discounts)))
-                yield _rows("seconds", model.shard_bits, *np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True))
+                yield _packed("firsts", model.shard_bits, *_summed(keys >> _HALF, total.astype(float), taken(total, model.discounts)))
+                yield _packed("seconds", model.shard_bits, *np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True))
     return read
 
 
@@ -204,7 +211,8 @@ def fit(docs: DataFrame, training: Column) -> Model:
     path = local_folder(folder)
 
     def stored(counts: DataFrame) -> dict:
-        figures = counts.groupBy("kind", "shard").applyInArrow(_store(path), _STORED)
+        shards = counts.repartition(2 << bits, "kind", "shard")
+        figures = shards.groupBy("kind", "shard").applyInArrow(_store(path), _STORED)
         return {r[0]: r[1:] for r in figures.groupBy("kind").agg(*[F.sum(c) for c in (
             "entries", "total", "once", "twice", "thrice", "four_times")]).collect()}
 
