@@ -30,10 +30,12 @@ def _ratio(num, den):
 
 def classification_metrics(df: DataFrame, label: str, pred: str, by=()) -> DataFrame:
     """rows, accuracy, precision, recall and f1 of class 1; a zero denominator gives 0."""
-    by = list(by)
-    c = _cells(df, label, pred, by)
+    return _metrics(_cells(df, label, pred, by), list(by))
+
+
+def _metrics(cells: DataFrame, by: list) -> DataFrame:
     tp, fp, tn, fn = F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn")
-    return c.select(*by, F.col("rows").cast("bigint").alias("rows"),
+    return cells.select(*by, F.col("rows").cast("bigint").alias("rows"),
                     _ratio(tp + tn, F.col("rows")).alias("accuracy"),
                     _ratio(tp, tp + fp).alias("precision"),
                     _ratio(tp, tp + fn).alias("recall"),
@@ -97,8 +99,10 @@ def roc_auc(df: DataFrame, label: str, score: str, by=(), buckets: int = 1024) -
     AUC = sum over distinct scores of pos(s) * (negatives below s + neg(s) / 2) / (P * N).
     Negatives below each score come from bucketed running sums over distinct scores.
     """
-    by = list(by)
-    counts = score_counts(df, label, score, by)
+    return _auc(score_counts(df, label, score, by), score, list(by), buckets)
+
+
+def _auc(counts: DataFrame, score: str, by: list, buckets: int = 1024) -> DataFrame:
     ranked = running_totals(counts, by, [F.col(score).asc()],
                             unit_interval_bucket(F.col(score), buckets), sums=["neg"])
     contrib = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") / 2.0)
@@ -109,12 +113,28 @@ def roc_auc(df: DataFrame, label: str, score: str, by=(), buckets: int = 1024) -
     return agg.select(*by, "positives", "negatives", F.when(den > 0, F.col("_num") / den).alias("auc"))
 
 
+def compare_scores(df: DataFrame, label: str, score: str, by, threshold: float = 0.5) -> DataFrame:
+    """All figures of ``classification_metrics`` and ``roc_auc`` per group, with one pass over the rows.
+
+    The rows are reduced to positives and negatives per distinct score, from which
+    everything else follows; class 1 is predicted above ``threshold``.
+    """
+    by = list(by)
+    counts = materialize(score_counts(df, label, score, by), "score_counts")
+    above = F.col(score) > threshold
+    cells = {"tp": ("pos", above), "fp": ("neg", above), "tn": ("neg", ~above), "fn": ("pos", ~above)}
+    summed = counts.groupBy(*by).agg(F.sum(F.col("pos") + F.col("neg")).alias("rows"), *[
+        F.sum(F.when(side, F.col(column)).otherwise(0)).alias(name) for name, (column, side) in cells.items()])
+    return _metrics(summed, by).join(_auc(counts, score, by), by)
+
+
 def roc_curve(df: DataFrame, label: str, score: str, by=(), buckets: int = 1024) -> DataFrame:
-    """ROC points per group from (0, 0) through each distinct threshold, descending.
+    """ROC points per group: (0, 0), then one for each distinct threshold, descending.
 
-    Interior points whose fp and tp both have zero second difference (collinear with
-    their neighbours) are dropped; the first and last points stay. Columns: point
-    (0-based), threshold (null for the origin), fpr, tpr.
+    Between the first and the last threshold, points whose fp and tp both have zero second
+    difference (collinear with their neighbours) are dropped. The origin is put in front
+    afterwards and never causes that. Columns: point (0-based), threshold (null for the
+    origin), fpr, tpr.
     """
     by = list(by)
     counts = score_counts(df, label, score, by)
@@ -125,11 +145,9 @@ def roc_curve(df: DataFrame, label: str, score: str, by=(), buckets: int = 1024)
                                      F.count(F.lit(1)).alias("_last"))
     pts = ranked.select(*by, "_i", F.col(score).cast("double").alias("threshold"),
                         F.col("cum_neg").alias("fp"), F.col("cum_pos").alias("tp"))
-    origin = totals.select(*by, F.lit(0).cast("long").alias("_i"), F.lit(None).cast("double").alias("threshold"),
-                           F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
     # The point table (one row per distinct score) is scanned three times below;
     # writing it once keeps the score aggregation from being recomputed.
-    pts = materialize(pts.unionByName(origin), "roc_points")
+    pts = materialize(pts, "roc_points")
     prev = pts.select(*by, (F.col("_i") + 1).alias("_i"), F.col("fp").alias("_fp_prev"), F.col("tp").alias("_tp_prev"))
     nxt = pts.select(*by, (F.col("_i") - 1).alias("_i"), F.col("fp").alias("_fp_next"), F.col("tp").alias("_tp_next"))
     full = (pts.join(prev, [*by, "_i"], "left").join(nxt, [*by, "_i"], "left")
@@ -137,10 +155,14 @@ def roc_curve(df: DataFrame, label: str, score: str, by=(), buckets: int = 1024)
             pts.join(prev, ["_i"], "left").join(nxt, ["_i"], "left").crossJoin(totals))
     d2fp = F.col("_fp_prev") - 2 * F.col("fp") + F.col("_fp_next")
     d2tp = F.col("_tp_prev") - 2 * F.col("tp") + F.col("_tp_next")
-    keep = (F.col("_i") == 0) | (F.col("_i") == F.col("_last")) | (d2fp != 0) | (d2tp != 0)
+    keep = (F.col("_i") == 1) | (F.col("_i") == F.col("_last")) | (d2fp != 0) | (d2tp != 0)
     kept = full.where(keep)
     numbered = running_totals(kept, by, [F.col("_i").asc()],
                               F.floor(F.col("_i") / F.lit(4096)), rank_col="_k")
-    return numbered.select(*by, (F.col("_k") - 1).cast("bigint").alias("point"), "threshold",
-                           F.when(F.col("_N") > 0, F.col("fp") / F.col("_N")).alias("fpr"),
-                           F.when(F.col("_P") > 0, F.col("tp") / F.col("_P")).alias("tpr"))
+    zero = F.lit(0).cast("long")
+    origin = totals.select(*by, "_N", "_P", zero.alias("_k"), F.lit(None).cast("double").alias("threshold"),
+                           zero.alias("fp"), zero.alias("tp"))
+    return origin.unionByName(numbered.select(*origin.columns)).select(
+        *by, F.col("_k").cast("bigint").alias("point"), "threshold",
+        F.when(F.col("_N") > 0, F.col("fp") / F.col("_N")).alias("fpr"),
+        F.when(F.col("_P") > 0, F.col("tp") / F.col("_P")).alias("tpr"))

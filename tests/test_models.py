@@ -154,9 +154,12 @@ def test_metrics_on_small_scored_table(spark):
     assert E.roc_auc(df, "label", "score").collect()[0]["auc"] == pytest.approx(20.5 / 24)
     pts = sorted(E.roc_curve(df, "label", "score").collect(), key=lambda r: r["point"])
     fp_tp = [(round(r["fpr"] * 6), round(r["tpr"] * 4)) for r in pts]
-    # Collinear interior points of the sequence that starts at the origin are dropped,
-    # so (0, 1), between (0, 0) and (0, 2), goes.
-    assert fp_tp == [(0, 0), (0, 2), (1, 2), (2, 3), (2, 4), (6, 4)]
+    # Thresholds give (0,1) (0,2) (1,2) (2,3) (2,4) (3,4) (4,4) (5,4) (6,4). The first and last stay, those on a
+    # straight line between them go, and the origin comes in front afterwards.
+    assert fp_tp == [(0, 0), (0, 1), (0, 2), (1, 2), (2, 3), (2, 4), (6, 4)]
+    both = E.compare_scores(df.withColumn("model", F.lit("m")), "label", "score", ["model"]).first()
+    assert (both["accuracy"], both["precision"], both["recall"], both["f1"]) == pytest.approx((0.7, 0.6, 0.75, 2 / 3))
+    assert (both["rows"], both["positives"], both["auc"]) == (10, 4, pytest.approx(20.5 / 24))
 
 
 def test_running_totals_match_single_window(spark):
