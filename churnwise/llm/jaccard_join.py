@@ -11,7 +11,8 @@ verified against it. The matrix stores, for each group, the union of its members
 A set of n tokens can only have a partner in a group if at least ceil(n * percent / 100)
 of its tokens are in the group's union; in one order of all tokens, that needs one of its
 first n - ceil(n * percent / 100) + 1 tokens there. So only these are stored and looked
-up, and only groups that pass the bound are opened. Small sketches of the members then rule
+up. For each document and group, the tokens found in the union are counted, and only groups
+where they are enough for some member are opened. Small sketches of the members then rule
 out most pairs that are too unlike, and the sets of the others are compared. Members of
 one group are linked already and never compared with each other, which keeps thousands of
 near copies from making all their pairs.
@@ -44,11 +45,14 @@ LEADER_KEYS = 8
 #: the most common ones.
 SAMPLED_ONE_IN, COMMON_IN_SAMPLE, COMMON_TOKENS = 16, 3, 1_000_000
 
+#: Tokens of a set by which the middle of a family of edited copies is found.
+SAMPLES = 128
+
 _KEY_FACTORS = mix(np.arange(1, LEADER_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 #: Bits of a set's odd sketch. More tell longer texts apart before their sets are moved.
 SKETCH_BITS = 2048
 
-_SETS = "doc_id long, n_shingles long, digest binary, leader_keys array<long>, sketch array<long>"
+_SETS = "doc_id long, n_shingles long, digest binary, leader_keys array<long>, samples array<int>, sketch array<long>"
 _TOKENS = "token long, doc_id long, grp long, n_shingles long"
 
 
@@ -88,6 +92,14 @@ def min_hashes(tokens: np.ndarray) -> list[int]:
     return [int((tokens * f).min().view(np.int64)) for f in _KEY_FACTORS] if len(tokens) else []
 
 
+def samples(tokens: np.ndarray) -> np.ndarray:
+    """The first of a sorted set's tokens in each of ``SAMPLES`` ranges, shortened to 32 bits."""
+    ranges = tokens // np.uint64(2**64 // SAMPLES)
+    first = np.ones(len(tokens), bool)
+    first[1:] = ranges[1:] != ranges[:-1]
+    return (tokens[first] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _read_sets(width: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,9 +110,9 @@ def _read_sets(width: int):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.data, digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(keys, pa.list_(pa.int64())), pa.array([samples(s) for s in sets], pa.list_(pa.int32())),
                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH_BITS // 64), sketches)],
-                    ["doc_id", "n_shingles", "digest", "leader_keys", "sketch"])
+                    ["doc_id", "n_shingles", "digest", "leader_keys", "samples", "sketch"])
     return read
 
 
@@ -178,15 +190,19 @@ def can_be_alike(pairs: DataFrame, distinct_sets: DataFrame, percent: int) -> Da
 def leader_pairs(distinct_sets: DataFrame, percent: int) -> DataFrame:
     """Each document with those leaders of its min-hash buckets with whom it shares half of all min-hashes.
 
-    A bucket has two leaders: the member whose min-hashes are the most common, which is in
-    the middle of a family of edited copies, and one by hash.
+    A bucket has two leaders: the member whose samples are the most common, which is in the
+    middle of a family of edited copies and so alike to nearly all of them, and one by hash.
+    A sample that is rare among a member's others counts against it: it comes from an edit.
     """
     keys = materialize(distinct_sets.select("doc_id", F.posexplode("leader_keys").alias("k", "key")), "jaccard")
     sizes = keys.groupBy("k", "key").agg(F.count("*").alias("members")).where("members > 1")
     shared_keys = materialize(keys.join(sizes, ["k", "key"]), "jaccard")
-    central = shared_keys.groupBy("doc_id").agg(F.sum("members").alias("central"))
-    leaders = (shared_keys.join(central, "doc_id").groupBy("k", "key").agg(
-        F.max(F.struct("central", "doc_id"))["doc_id"].alias("middle"),
+    sampled = (distinct_sets.join(shared_keys.where("members > 2").select("doc_id").distinct(), "doc_id", "left_semi")
+               .select("doc_id", F.explode("samples").alias("sample")))
+    central = materialize(sampled.join(sampled.groupBy("sample").agg(F.count("*").alias("times")), "sample").groupBy("doc_id")
+                          .agg((F.sum("times") - F.count("*") * F.median("times") / 2).alias("central")), "jaccard")
+    leaders = (shared_keys.join(central, "doc_id", "left").groupBy("k", "key").agg(
+        F.min(F.struct(-F.coalesce("central", F.lit(0)), "doc_id"))["doc_id"].alias("middle"),
         F.min(F.struct(F.xxhash64("doc_id", "k"), "doc_id"))["doc_id"].alias("other"))
         .select("k", "key", F.explode(F.array("middle", "other")).alias("leader")))
     pairs = (shared_keys.join(leaders, ["k", "key"]).where("doc_id <> leader")
@@ -201,23 +217,58 @@ def _shared_by_groups(tokens: DataFrame) -> DataFrame:
             .where("least < most").select("token"))
 
 
-def _opened(matrix: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents to compare: members of two groups that share enough of the tokens looked up.
+def _opened(matrix: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Documents and the groups that they open, with the group's size and its least number of tokens to compare with.
 
-    All tokens that two sets share and that either did not look up are among the last ones
-    of one of the sets. With those, the overlap must still be able to reach what the
-    similarity asks for.
+    Of two groups, the smaller one's documents look into the larger one's union. All tokens
+    that two sets share and that either did not look up are among the last ones of one of
+    the sets. With those, the tokens found must be able to reach the overlap that the
+    similarity asks for with some member's size. The bound is least at the smallest or the
+    largest size that can be alike.
+    """
+    groups = materialize(members.groupBy("grp").agg(F.count("*").alias("members"), F.min("n_shingles").alias("least"),
+                                                    F.max("n_shingles").alias("most")), "jaccard")
+    placed = materialize(join_keys(matrix, groups, "grp").withColumn("place", F.struct("members", "grp")), "jaccard")
+    unions = placed.select("token", F.col("place").alias("larger"), F.col("least").alias("low"),
+                           F.col("most").alias("high")).distinct()
+    n = F.col("n_shingles")
+    low, high = F.greatest("low", n * percent / 100), F.least("high", n * 100 / percent)
+    needed = F.least(*[(n + F.col(size)) * percent / (100 + percent) - F.greatest(n, size) * percent / 100
+                       for size in ("low", "high")])
+    return (placed.join(unions, "token").where("place < larger").where(low <= high)
+            .groupBy("doc_id", "n_shingles", "larger", low.alias("low"), high.alias("high")).agg(F.count("*").alias("found"))
+            .where(F.col("found") >= needed - 1e-6)
+            .select("doc_id", "n_shingles", "larger.grp", "larger.members", "low"))
+
+
+def _qualifying(opened: DataFrame, members: DataFrame, grouped: DataFrame, percent: int, width: int) -> DataFrame:
+    """The opened groups with ``reach``, the most tokens that the document can share with a member.
+
+    For groups with more members than the document has tokens, that is how many of them the
+    whole union holds. Counting takes less there than comparing the members, and groups with
+    too few are left out. It keeps documents that are just too unlike a large family from
+    being compared with all of it.
     """
-    unions = materialize(matrix.select("token", "grp").distinct(), "jaccard")
-    groups = (unions.withColumnRenamed("grp", "a").join(unions.withColumnRenamed("grp", "b"), "token").where("a < b"))
-    one = matrix.select("token", F.col("grp").alias("a"), F.col("doc_id").alias("x"), F.col("n_shingles").alias("nx"))
-    two = matrix.select("token", F.col("grp").alias("b"), F.col("doc_id").alias("y"), F.col("n_shingles").alias("ny"))
-    rest = F.greatest(*[F.ceil(F.col(n) * percent / 100) - 1 for n in ("nx", "ny")])
-    return (groups.join(one, ["token", "a"]).join(two, ["token", "b"]).where(_alike_in_size("nx", "ny", percent))
-            .groupBy(F.greatest("x", "y").alias("src"), F.least("x", "y").alias("dst"),
-                     (F.col("nx") + F.col("ny")).alias("sizes"), rest.alias("rest")).agg(F.count("*").alias("shared"))
-            .where((F.col("shared") + F.col("rest")) * (100 + percent) >= F.col("sizes") * percent)
-            .select("src", "dst").distinct())
+    large = F.col("members") > F.col("n_shingles")
+    asked = materialize(opened.where(large), "jaccard")
+    unions_of = asked.select("grp").distinct()
+    ids = materialize(asked.select("doc_id").union(members.join(unions_of, "grp").select("doc_id")).distinct(), "jaccard")
+    none = np.empty(0, np.uint64), np.empty(0, np.int64)
+    tokens = materialize(join_keys(grouped, ids, "doc_id", "left_semi")
+                         .mapInArrow(_explode_tokens(width, None, *none), _TOKENS), "jaccard")
+    unions = tokens.join(unions_of, "grp").select("token", "grp").distinct()
+    reached = (tokens.select("token", "doc_id").join(asked, "doc_id").join(unions, ["token", "grp"])
+               .groupBy(*asked.columns).agg(F.count("*").alias("reach"))
+               .where(F.col("reach") >= (F.col("n_shingles") + F.col("low")) * percent / (100 + percent) - 1e-6))
+    return opened.where(~large).withColumn("reach", F.col("n_shingles")).unionByName(reached)
+
+
+def _member_pairs(opened: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each document with those members of the groups it opens that its reach allows."""
+    others = members.select("grp", F.col("doc_id").alias("other"), F.col("n_shingles").alias("size"))
+    enough = F.col("reach") * (100 + percent) >= (F.col("n_shingles") + F.col("size")) * percent
+    return (opened.join(others, "grp").where(_alike_in_size("n_shingles", "size", percent) & enough)
+            .select(F.greatest("doc_id", "other").alias("src"), F.least("doc_id", "other").alias("dst")))
 
 
 def _common_tokens(grouped: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -246,7 +297,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     sets = materialize(texts.mapInArrow(_read_sets(width), _SETS), "jaccard")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(filled.groupBy("digest")
-                          .agg(F.min(F.struct("doc_id", "n_shingles", "leader_keys", "sketch")).alias("kept"))
+                          .agg(F.min(F.struct("doc_id", "n_shingles", "leader_keys", "samples", "sketch")).alias("kept"))
                           .select("digest", "kept.*"), "jaccard")
     copies = materialize(filled.select("digest", F.col("doc_id").alias("src"))
                          .join(classes.select("digest", F.col("doc_id").alias("dst")), "digest")
@@ -264,8 +315,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     looked_up = grouped.mapInArrow(_explode_tokens(width, percent, *_common_tokens(grouped, width)), _TOKENS)
     shared = materialize(_shared_by_groups(looked_up), "jaccard")
     matrix = materialize(join_keys(looked_up, shared, "token"), "jaccard")
-    opened = can_be_alike(_opened(matrix, percent), classes, percent).select("src", "dst").distinct()
-    links = _linked(opened, texts, percent, width)
+    members = materialize(matrix.select("grp", "doc_id", "n_shingles").distinct(), "jaccard")
+    opened = materialize(_opened(matrix, members, percent), "jaccard")
+    pairs = _member_pairs(_qualifying(opened, members, grouped, percent, width), members, percent)
+    links = _linked(can_be_alike(pairs, classes, percent).select("src", "dst"), texts, percent, width)
 
     found = connected_components(links.union(led).union(copies))
     return (sets.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

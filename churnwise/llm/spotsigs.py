@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.jaccard_join import can_be_alike, leader_pairs, min_hashes, odd_sketch
+from churnwise.llm.jaccard_join import can_be_alike, leader_pairs, min_hashes, odd_sketch, samples
 from churnwise.llm.storage import join_keys
 from churnwise.llm.words import NON_LETTERS, chunks, mix, word_hashes
 from churnwise.session import materialize
@@ -134,12 +134,13 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, min-hashes and sketch of each fingerprint."""
     for batch in batches:
-        sets = [mix(_set(f).astype(np.uint64)) for f in batch.column("fingerprint").to_pylist()]
+        sets = [np.sort(mix(_set(f).astype(np.uint64))) for f in batch.column("fingerprint").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([min_hashes(s) for s in sets], pa.list_(pa.int64())),
+             pa.array([samples(s) for s in sets], pa.list_(pa.int32())),
              pa.array([odd_sketch(s) for s in sets], pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "leader_keys", "sketch"])
+            ["doc_id", "n_shingles", "leader_keys", "samples", "sketch"])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +224,8 @@ def _links(entries: DataFrame, threshold: float) -> DataFrame:
     """Links between entries: near copies with their representative, then groups with each other."""
     percent = round(threshold * 100, 6)
     sets = materialize(entries.mapInArrow(
-        _describe, "doc_id long, n_shingles long, leader_keys array<long>, sketch array<long>"), "spotsigs")
+        _describe, "doc_id long, n_shingles long, leader_keys array<long>, samples array<int>, sketch array<long>"),
+        "spotsigs")
     led = _alike(leader_pairs(sets, percent), entries, threshold)
     groups = materialize(connected_components(led).select(F.col("node").alias("doc_id"), F.col("component").alias("grp")),
                          "spotsigs")

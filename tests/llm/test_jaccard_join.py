@@ -75,6 +75,22 @@ def test_links_equal_brute_force(spark, monkeypatch, one_in):
     assert found(jaccard_join.similar_documents(df)) == brute_force(rows)
 
 
+def test_family_with_more_members_than_tokens_equals_brute_force(spark):
+    """Invented copies with one to three changed words, some just too unlike all others."""
+    rng = random.Random(3)
+    original = [f"w{k}" for k in range(60)]
+    rows = []
+    for i in range(260):
+        words = list(original)
+        for place in rng.sample(range(60), rng.choice([1, 1, 1, 2, 3])):
+            words[place] = f"{rng.choice('abc')}{place}"
+        rows.append((i, " ".join(words[rng.randint(0, 4):])))
+    rows.append((999, " ".join(original)))
+    expected = brute_force(rows)
+    assert 1 < len({component for _, component in expected.values()}) < 200
+    assert found(jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))) == expected
+
+
 def test_given_documents_equal_brute_force(spark, sf_small):
     df = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
     rows = [(r.doc_id, r.text) for r in df.select("doc_id", "text").collect()]
