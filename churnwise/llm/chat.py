@@ -71,9 +71,16 @@ def _is_attached(part: Column) -> Column:
     return F.coalesce(part["kind"].isin(*ATTACHED), F.lit(False))
 
 
-def _visit(part: Column, template: Template) -> Column:
-    return F.when(_is_attached(part), F.format_string(template.placeholder, part["kind"])).otherwise(
-        escaped(F.coalesce(part["text"], F.lit("")), template))
+def _written(parts: Column, template: Template) -> Column:
+    """A turn's text with placeholders. Text parts in a row are escaped as one, as a control string can span them."""
+    def visit(seen: Column, part: Column) -> Column:
+        attached = _is_attached(part)
+        placed = F.concat(seen["done"], escaped(seen["text"], template), F.format_string(template.placeholder, part["kind"]))
+        return F.struct(F.when(attached, placed).otherwise(seen["done"]).alias("done"),
+                        F.when(attached, "").otherwise(F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))).alias("text"))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("text")), visit,
+                       lambda seen: F.concat(seen["done"], escaped(seen["text"], template)))
 
 
 def text_part(column: str = "text") -> Column:
@@ -99,7 +106,7 @@ def format_chats(turns: DataFrame, template: Template = Template()) -> DataFrame
     head = F.concat(F.lit(template.turn), escaped(F.regexp_replace(F.regexp_replace(role, r"\\", r"\\\\"), "\n", r"\\n"),
                                                   template), F.lit("\n"))
     rows = turns.select("conv_id", "turn", role.alias("role"), parts.alias("parts"), head.alias("head"),
-                        F.array_join(F.transform(parts, lambda p: _visit(p, template)), "").alias("body"))
+                        _written(parts, template).alias("body"))
     rows = rows.withColumn("whole", F.concat("head", "body", F.lit(template.end)))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "body", "parts")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
