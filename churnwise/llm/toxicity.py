@@ -1,12 +1,13 @@
 """Score texts for toxicity with weak supervision.
 
-Many voters look at a sample of rated documents: the groups of a lexicon of insults, single
-words and word stems that go with toxic ratings, the pattern of several of these at once
-and, as one more voter, the rating itself. A generative label model explains the votes by a hidden label. It
-estimates how often each voter fires on either side (its accuracy) and how voters go
-together beyond that (their correlations), so that ten voters who say the same do not
-count ten times. A linear classifier over hashed words is then trained on the model's
-posterior labels and scores every document.
+Only some documents are rated. Many voters look at the others: the groups of a lexicon of
+insults, single words and word stems that go with toxic ratings, and the pattern of several
+of these at once. A generative label model explains the votes by a hidden label. From the
+rated documents it learns how often each voter fires on either side (its accuracy) and how
+voters go together beyond that (their correlations), so that ten voters who say the same
+do not count ten times. It then labels unrated documents and refines its estimates with
+them. A linear classifier over hashed words is trained on the ratings and these posterior
+labels, and scores every document.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from churnwise.session import materialize
 
 #: Rated documents that are used for training, at most, in order of a hash of their id.
 SAMPLE_DOCUMENTS = 8_000
+#: Unrated documents that the label model labels for training, at most, in the same order.
+UNRATED_DOCUMENTS = 4_000
 #: Documents that score so much or more are toxic.
 TOXIC_SCORE = 0.3
-#: Words and stems that go with toxic ratings: so many are features, and the first of them voters.
+#: Words and stems that go with toxic labels: so many are features, and so many that go with ratings voters.
 LEARNED_FEATURES, LEARNED_VOTERS = 1024, 64
 
 #: Strength of the quadratic penalty on weights.
@@ -50,46 +53,61 @@ def _slots_of(words: list[str]) -> np.ndarray:
     return word_features(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[1]
 
 
-def label_model(voted: np.ndarray, first: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Posterior probability of the hidden label, by expectation maximisation from ``first``.
+def label_model(voted: np.ndarray, rated: np.ndarray, rounds: int = 3) -> np.ndarray:
+    """Posterior probability of the label of each row of ``voted``, by expectation maximisation.
 
-    Either class has its own mean vote per voter; the covariance of the votes around these
-    means is shared and holds the voters' correlations.
+    ``rated`` holds the known labels, NaN elsewhere. The first round learns from these rows
+    alone, later ones from all rows; a known label stays as it is. Either class has its own
+    mean vote per voter; the covariance of the votes around these means is shared and holds
+    the voters' correlations.
     """
-    posterior = np.clip(first.astype(float), 0.02, 0.98)
+    known = ~np.isnan(rated)
+    posterior, rows = rated[known], voted[known]
     for _ in range(rounds):
         share = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
-        high = posterior @ voted / posterior.sum()
-        low = (1 - posterior) @ voted / (1 - posterior).sum()
-        around = voted - np.outer(posterior, high) - np.outer(1 - posterior, low)
-        covariance = around.T @ around / len(voted) + 0.01 * np.eye(voted.shape[1])
+        high = posterior @ rows / posterior.sum()
+        low = (1 - posterior) @ rows / (1 - posterior).sum()
+        around = (rows.T @ rows - posterior.sum() * np.outer(high, high)
+                  - (1 - posterior).sum() * np.outer(low, low))
+        covariance = around / len(rows) + 0.01 * np.eye(voted.shape[1])
         direction = np.linalg.solve(covariance, high - low)
-        posterior = sigmoid((voted - (high + low) / 2) @ direction + np.log(share / (1 - share)))
+        found = sigmoid((voted - (high + low) / 2) @ direction + np.log(share / (1 - share)))
+        posterior, rows = np.where(known, rated, found), voted
     return posterior
 
 
-def train(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> tuple[np.ndarray, float]:
-    """Weights and intercept of the classifier, from ``ratings`` (doc_id, toxic) of ``docs``.
+def _training_ids(docs: DataFrame, ratings: DataFrame, sample: int, unrated: int) -> DataFrame:
+    """Ids to learn from with their ratings, null for those that the label model has to label."""
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    usable = (ratings.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+              .agg(F.max("toxic").cast("int").alias("toxic")))
+    others = (docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
+              .join(usable, "doc_id", "left_anti").withColumn("toxic", F.lit(None).cast("int")))
+    return materialize(usable.orderBy(*order).limit(sample).union(others.orderBy(*order).limit(unrated)), "toxicity")
+
+
+def train(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE_DOCUMENTS,
+          unrated: int = UNRATED_DOCUMENTS) -> tuple[np.ndarray, float]:
+    """Weights and intercept of the classifier, from ``ratings`` (doc_id, toxic) and the texts of ``docs``.
 
     Ratings other than 0 and 1 are ignored, and of several for one id the highest counts.
     Without both kinds of ratings nothing is learned and every score is low.
     """
-    usable = (ratings.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-              .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    usable = materialize(usable, "toxicity")
-    label = {r["doc_id"]: r["toxic"] for r in usable.collect()}
-    found = sample_features(docs, usable.select("doc_id"), word_features)
+    ids = _training_ids(docs, ratings, sample, unrated)
+    label = {r["doc_id"]: np.nan if r["toxic"] is None else r["toxic"] for r in ids.collect()}
+    found = sample_features(docs, ids.select("doc_id"), word_features)
     rated = np.array([label[i] for i, _ in found], float)
-    if not 0 < rated.sum() < len(rated):
+    known = ~np.isnan(rated)
+    if not 0 < rated[known].sum() < known.sum():
         return np.zeros(1 << HASH_BITS), -4.0
     slots = [s for _, s in found]
-    learned = telling_slots(slots, rated, LEARNED_FEATURES)
     kinds = [_slots_of(words.split()) for words in LEXICON.values()]
-    words = count_matrix(slots, learned)
     lexicon = np.column_stack([count_matrix(slots, kind).sum(1) for kind in kinds])
-    voters = words[:, :LEARNED_VOTERS]
-    target = label_model(np.column_stack([lexicon > 0, voters, voters.sum(1) > 1, rated]).astype(float), rated)
-    inputs = np.column_stack([words, lexicon])
+    voters = count_matrix(slots, telling_slots([s for s, k in zip(slots, known) if k], rated[known], LEARNED_VOTERS))
+    several = [voters.sum(1) > n for n in (1, 2)]
+    target = label_model(np.column_stack([lexicon > 0, voters, *several]).astype(float), rated)
+    learned = telling_slots(slots, target, LEARNED_FEATURES)
+    inputs = np.column_stack([count_matrix(slots, learned), lexicon])
 
     def gradient(x: np.ndarray) -> np.ndarray:
         error = (sigmoid(inputs @ x[:-1].astype(np.float32) + x[-1]) - target) / len(inputs)
@@ -109,14 +127,18 @@ def held_out() -> Column:
 
 
 def _scorer(docs: DataFrame, ratings: DataFrame, sample: int) -> Callable[[pa.Array], np.ndarray]:
-    """Scores for a column of texts, by a classifier that has not seen held-out ratings."""
-    weights, intercept = train(docs, ratings.where(~held_out()), sample)
+    """Scores for a column of texts, by a classifier that has not seen held-out documents."""
+    weights, intercept = train(docs.where(~held_out()), ratings.where(~held_out()), sample)
     weights = weights.astype(np.float32)
     return lambda texts: sigmoid(score_texts(texts, word_features, weights) + intercept)
 
 
 def drop_toxic(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """The rows of ``docs``, all columns, that score below ``TOXIC_SCORE``."""
+    """The rows of ``docs``, all columns, that score below ``TOXIC_SCORE``.
+
+    Each row is judged by its text alone: repeated rows stay or go together, null counts as
+    empty and stays unless texts without words are likely toxic, and an empty table stays empty.
+    """
     score = _scorer(docs, ratings, sample)
 
     @F.pandas_udf("double")

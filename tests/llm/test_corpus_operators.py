@@ -217,3 +217,29 @@ def test_classifiers_on_held_out_documents(spark):
     assert graded.where("kept = (grade = 1)").count() >= 0.97 * graded.count()
     assert toxicity.score_toxicity(texts.limit(0), rows).count() == 0
     assert quality.grade_documents(texts, rows.limit(0), 1).where("kept").count() == texts.count()
+
+
+def test_label_model_labels_unrated_rows_and_discounts_voters_that_agree():
+    random = np.random.default_rng(1)
+    label = random.random(6000) < 0.3
+    fires = lambda right, wrong: random.random(6000) < np.where(label, right, wrong)
+    echoed = fires(0.6, 0.3)
+    votes = np.column_stack([fires(0.8, 0.05), fires(0.7, 0.1), fires(0.75, 0.1), *[echoed] * 10]).astype(float)
+    rated = np.where(np.arange(6000) < 600, label, np.nan)
+    found = toxicity.label_model(votes, rated)
+    assert (found[:600] == label[:600]).all()
+    assert ((found[600:] > 0.5) == label[600:]).mean() > 0.9
+    # Ten voters that repeat a weak one must not outvote three good ones.
+    assert ((votes[600:].mean(axis=1) > 0.5) == label[600:]).mean() < 0.75
+
+
+def test_toxicity_learns_words_from_unrated_texts(spark):
+    # Invented texts: "blarg" goes with insults, but no rated text holds it.
+    rows = [(i, f"note {i} " + ("idiot scum moron" if i % 3 == 0 else "calm river walk")
+             + (" blarg" if i % 3 == 0 and i >= 300 else ""), int(i % 3 == 0) if i < 300 else None) for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    ids = {r["doc_id"]: r["toxic"] for r in toxicity._training_ids(table, table, 100, 200).collect()}
+    assert len(ids) == 300 and sum(v is None for v in ids.values()) == 200
+    assert all((v is None) == (i >= 300) for i, v in ids.items())
+    weights, _ = toxicity.train(table, table)
+    assert weights[toxicity._slots_of(["blarg"])].max() > 0.1
