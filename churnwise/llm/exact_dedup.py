@@ -12,6 +12,7 @@ work folder, so a restarted run goes on where the last one committed.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,11 +75,23 @@ def exact_duplicates(docs: DataFrame, state_dir: str | None = None, earlier: Dat
     result.
 
     With ``state_dir`` the state is kept between calls and documents are also held
-    against those of earlier calls, whose texts ``earlier`` (doc_id, text) must offer.
+    against those of earlier calls. Their texts are read from the Parquet files that the
+    state names, or from ``earlier`` (doc_id, text) if given. A text that is needed and
+    cannot be found there is an error; no hit is taken on its digest alone.
     """
     return _settle(docs, state_dir, earlier, digest).drop("rows")
 
 
+def _located_texts(hits: DataFrame, found: DataFrame) -> DataFrame | None:
+    """The texts of earlier calls that ``hits`` are to be compared with, from the files that hold them."""
+    here = found.select(F.col("doc_id").alias("keep_id"), "text_sha256")
+    files = [r["keep_file"] for r in hits.join(here, ["keep_id", "text_sha256"], "left_anti")
+             .select("keep_file").distinct().collect()]
+    if not all(files):
+        raise ValueError("earlier documents did not come from files; pass their texts as earlier")
+    return hits.sparkSession.read.parquet(*map(unquote, files)) if files else None
+
+
 def _settle(docs: DataFrame, state_dir: str | None = None, earlier: DataFrame | None = None,
             digest=lambda text: F.sha2(text, 256)) -> DataFrame:
     """The result of ``exact_duplicates``, and how many ``rows`` of ``docs`` repeat each id and text."""
@@ -87,13 +100,16 @@ def _settle(docs: DataFrame, state_dir: str | None = None, earlier: DataFrame |
     arrived = f"{root}/arrivals/run={uuid.uuid4().hex}"
     digest_rows(docs, digest).write.parquet(arrived)
     update_state(spark, root)
+    locator = ["keep_file"] if state_dir else []  # without kept state, all texts are in docs
     found = materialize(
         spark.read.schema(_ARRIVALS).parquet(arrived).groupBy("doc_id", "text_sha256").agg(F.count("*").alias("rows"))
-        .join(read_state(spark, root).select("text_sha256", "keep_id"), "text_sha256"), "exact-dedup")
+        .join(read_state(spark, root).select("text_sha256", "keep_id", *locator), "text_sha256"), "exact-dedup")
 
     hits = materialize(found.where("doc_id <> keep_id"), "exact-dedup")
     ids = materialize(hits.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id")).distinct(), "exact-dedup")
     contents = docs.select("doc_id", "text")
+    if state_dir and earlier is None:
+        earlier = _located_texts(hits, found)
     if earlier is not None:
         contents = contents.union(earlier.select("doc_id", "text"))
     texts = materialize(join_keys(contents, ids, "doc_id", "left_semi")
@@ -102,6 +118,8 @@ def _settle(docs: DataFrame, state_dir: str | None = None, earlier: DataFrame |
     checked = (hits.join(texts, ["doc_id", "text_sha256"])
                .join(texts.select(F.col("doc_id").alias("keep_id"), "text_sha256",
                                   F.col("content").alias("kept_content")), ["keep_id", "text_sha256"]))
+    if state_dir and hits.join(checked, ["doc_id", "text_sha256"], "left_anti").limit(1).count():
+        raise ValueError("texts of earlier documents are no longer where the state has them; pass them as earlier")
     # Different texts under one digest: they are told apart by their whole content instead.
     unlike = materialize(checked.where("content <> kept_content").select("doc_id", "text_sha256", "content"),
                          "exact-dedup")
@@ -121,12 +139,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each text: of the smallest id, or without an id if no row of that text has one.
 
     Of rows that repeat both id and text, the one with the least text in its original white space stays.
+    Null text counts as empty. All columns are kept, whatever their names.
     """
     found = _settle(docs).where("not kept or rows > 1")
-    keys = materialize(found.select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_sha256"),
-                                    F.col("kept").alias("copy_kept")), "exact-dedup")
-    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("copy_id"))
-            & (F.sha2(normalised(), 256) == F.col("copy_sha256")))
-    repeated = (join_keys(docs, keys.where("copy_kept"), same).groupBy("copy_id", "copy_sha256")
-                .agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), text_of()).alias("row")))
-    return join_keys(docs, keys, same, "left_anti").union(repeated.select("row.*"))
+    keys = materialize(found.select(F.col("doc_id").alias("copy_id"), "text_sha256", "kept"), "exact-dedup")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    same = (F.col("row.doc_id").cast("long").eqNullSafe(F.col("copy_id"))
+            & (F.sha2(normalised("row.text"), 256) == F.col("text_sha256")))
+    repeated = (join_keys(rows, keys.where("kept"), same).groupBy("copy_id", "text_sha256")
+                .agg(F.min_by("row", text_of("row.text")).alias("row")))
+    return join_keys(rows, keys, same, "left_anti").union(repeated.select("row")).select("row.*")

@@ -117,14 +117,21 @@ def mix_sources(docs: DataFrame, quotas: dict, seed: int = 0, most: int = MOST_C
     ``quotas`` maps each source to the words wanted from it; null is a source like any
     other. ``copies`` says how often the document is taken (0 to ``most``). Empty documents
     are never taken. Repeated rows are chosen one by one, and rows without an id too; the
-    same rows and seed give the same choice. Fails for a source without a quota.
+    same rows and seed give the same choice. Fails for a source without a quota. Other
+    columns are ignored.
+    """
+    none = F.lit(None).cast("long")
+    rows = docs.select("doc_id", none.alias("mark"), none.alias("mix_row"), "sources", "size")
+    return _mix_rows(rows, quotas, seed, most).drop("mix_row")
+
 
-    Two more columns of numbers may be given: ``mark`` tells rows apart that share an id or
-    have none, and ``mix_row`` is returned as it is.
+def _mix_rows(docs: DataFrame, quotas: dict, seed: int, most: int = MOST_COPIES) -> DataFrame:
+    """``mix_sources`` for rows with two more numbers.
+
+    ``mark`` tells rows apart that have no id, and ``mix_row`` is returned as it is.
     """
-    given_columns = docs.columns
-    docs = docs.withColumns({c: F.lit(None) for c in ("mark", "mix_row") if c not in given_columns})
-    docs = materialize(docs.select(*[F.col(c).cast("long") for c in ("doc_id", "mark", "mix_row")], F.array_sort(F.array_distinct("sources")).alias("sources"),
+    docs = materialize(docs.select(*[F.col(c).cast("long") for c in ("doc_id", "mark", "mix_row")],
+                                   F.array_sort(F.array_distinct("sources")).alias("sources"),
                                    F.coalesce("size", F.lit(0)).cast("long").alias("size")), "mixing")
     patterns = docs.groupBy("sources").agg(F.sum("size").alias("words"), F.count("*").alias("documents")).collect()
     given = route([tuple(p["sources"]) for p in patterns], [p["words"] for p in patterns], quotas, most)
@@ -147,34 +154,41 @@ def mix_sources(docs: DataFrame, quotas: dict, seed: int = 0, most: int = MOST_C
         (F.col("left") > 0) & (F.col("size") > 0)).cast("long")).alias("copies"))
     chosen = (rows.where(last).select("doc_id", "mark", "mix_row", "sources", "size", "copies", "place", "left").groupBy("sources")
               .applyInPandas(_choose, "doc_id long, mix_row long, sources array<string>, size long, copies long"))
-    mixed = whole.union(chosen)
-    return mixed if "mix_row" in given_columns else mixed.drop("mix_row")
+    return whole.union(chosen)
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Mix documents (doc_id, source, text) whose sources weigh 1, 2, 3 in turn, the total size unchanged.
 
     Returns ``doc_id, size, source_size, target, taken, copies``: sizes in words, the
-    source's target and the words taken from the document, repetitions counted. A column
-    ``mix_row`` that numbers the rows is returned too.
+    source's target and the words taken from the document, repetitions counted. Null text
+    counts as empty, a null source is a source like any other, repeated rows are chosen one
+    by one, other columns are ignored, and an empty table gives an empty result.
     """
-    row = [c for c in docs.columns if c == "mix_row"]
-    sized = materialize(docs.select("doc_id", *row, F.xxhash64("text").alias("mark"), F.array(F.col("source").cast("string")).alias("sources"),
+    return _mix_documents(docs.select("doc_id", "source", "text", F.lit(None).alias("mix_row")), seed).drop("mix_row")
+
+
+def _mix_documents(docs: DataFrame, seed: int) -> DataFrame:
+    """``mix_documents`` for rows with a number ``mix_row``, which is returned too."""
+    sized = materialize(docs.select("doc_id", F.col("mix_row").cast("long"), F.xxhash64("text").alias("mark"), F.array(F.col("source").cast("string")).alias("sources"),
                                     word_count().alias("size")), "mixing")
     sizes = {r["source"]: r["size"] for r in
              sized.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("size")).collect()}
     targets = capped_targets(sizes, cyclic_weights(sizes))
     table = docs.sparkSession.createDataFrame([([s], sizes[s], targets[s]) for s in sizes],
                                               "sources array<string>, source_size long, target double")
-    return (join_keys(mix_sources(sized, targets, seed), table, "sources")
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", *row))
+    return (join_keys(_mix_rows(sized, targets, seed), table, "sources")
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "mix_row"))
 
 
 def mixed_rows(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: left out, once, or repeated."""
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = materialize(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mixing")
-    copies = materialize(mix_documents(rows, seed).where("copies > 0")
-                         .select("mix_row", F.col("copies").cast("int").alias("mix_copies")), "mixing")
-    return (join_keys(rows, copies, "mix_row").withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies")))
-            .select(*columns))
+    """The rows of ``docs`` as the mix takes them: left out, once, or repeated, with all their columns.
+
+    Rows are chosen as in ``mix_documents``, so empty texts are left out.
+    """
+    rows = materialize(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                                   F.monotonically_increasing_id().alias("mix_row")), "mixing")
+    copies = materialize(_mix_documents(rows.select("row.doc_id", "row.source", "row.text", "mix_row"), seed)
+                         .where("copies > 0").select("mix_row", F.col("copies").cast("int").alias("copies")), "mixing")
+    return (join_keys(rows, copies, "mix_row").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("row.*"))

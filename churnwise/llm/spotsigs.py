@@ -252,7 +252,8 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` (doc_id, fingerprint and others) with ``class_id``, the least id among linked documents.
 
     Documents with equal fingerprints are linked, and those that ``alike_fingerprints``
-    links. One without a fingerprint is a class of its own.
+    links. One without a fingerprint is a class of its own. A column ``class_id`` that is
+    already there is replaced; all others are kept.
     """
     entries, prints = _entries(docs)
     found = connected_components(_links(entries, threshold))
@@ -260,5 +261,7 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                           .select("print", F.coalesce("component", "node").alias("root"), "least", "n"), "spotsigs")
     classes = members.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("n").alias("size")).where("size > 1")
     table = materialize(members.join(classes, "root").select("print", "class_id"), "spotsigs")
-    return (join_keys(docs, table, F.md5("fingerprint") == F.col("print"), "left").drop("print")
-            .withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return (join_keys(rows, table, F.md5("row.fingerprint") == F.col("print"), "left")
+            .select(*[F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "class_id"],
+                    F.coalesce("class_id", "row.doc_id").alias("class_id")))

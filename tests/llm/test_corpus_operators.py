@@ -146,6 +146,44 @@ def test_state_is_kept_between_runs(spark, tmp_path):
     assert {(r.doc_id, r.keep_id, r.kept) for r in found} == {(7, 5, False), (8, 8, True)}
 
 
+def test_earlier_texts_are_read_where_the_state_has_them(spark, tmp_path):
+    def stored(name, rows):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    def half_digest(text):  # texts of one length collide
+        return F.length(text).cast("string")
+
+    state = f"{tmp_path}/state"
+    exact_dedup.exact_duplicates(stored("first part", [(5, "a  b"), (6, "c")]), state, digest=half_digest)
+    found = exact_dedup.exact_duplicates(stored("second", [(7, "a b"), (8, "d")]), state, digest=half_digest).collect()
+    assert {(r.doc_id, r.keep_id) for r in found} == {(7, 5), (8, 8)}
+    # Texts that are in no file cannot be compared later, and then no copy is claimed.
+    lost = f"{tmp_path}/lost"
+    exact_dedup.exact_duplicates(spark.createDataFrame([(1, "a")], "doc_id long, text string"), lost)
+    with pytest.raises(ValueError, match="earlier"):
+        exact_dedup.exact_duplicates(spark.createDataFrame([(2, "a")], "doc_id long, text string"), lost)
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    clashing = ["mix_row", "mix_copies", "copies", "mark", "row", "copy_id", "copy_sha256", "copy_kept", "kept",
+                "text_sha256", "print", "sources", "size"]
+    rows = spark.createDataFrame([(i, "web", f"some words {i // 2}", *[f"{c}-{i}" for c in clashing]) for i in range(6)],
+                                 ["doc_id", "source", "text", *clashing])
+    given = {tuple(r) for r in rows.collect()}
+    mixed = mixing.mixed_rows(rows)
+    assert mixed.columns == rows.columns and {tuple(r) for r in mixed.collect()} == given
+    assert mixing.mix_documents(rows).count() == 6
+    single = exact_dedup.drop_exact_duplicates(rows)
+    assert single.columns == rows.columns
+    assert {tuple(r) for r in single.collect()} == {r for r in given if r[0] % 2 == 0}
+    printed = rows.withColumn("fingerprint", spotsigs.fingerprint("text")).withColumn("class_id", F.lit("old"))
+    classes = spotsigs.with_classes(printed)
+    assert classes.columns == printed.columns
+    assert {tuple(r)[:-2] for r in classes.collect()} == given
+    assert {r.class_id for r in classes.collect()} == {0}  # numbers are no words, so all have one fingerprint
+
+
 def test_fingerprints(spark):
     base = "the quick fox is by the old barn and a red hen of that house was on the green hill with some corn in it"
     rows = spark.createDataFrame([(1, base), (2, base), (3, base + " for new friends"), (4, "no chain here"), (5, None), (6, "")],
