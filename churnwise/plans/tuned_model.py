@@ -8,10 +8,15 @@ into three stratified folds. Four candidates (C 0.1 or 1, L1 or L2, intercept
 penalised, rows weighted n / (2 n_class)) are fitted on every fold in the same
 Spark passes and ranked by mean held-out ROC AUC; the best is refitted on the whole
 training part, evaluated on the test part and saved.
+
+``tune_and_evaluate`` makes a new run and publishes its model and reports together, under a
+key of the input's files and the search's parameters. The other reports read the last run
+with the same key, and make one only if there is none.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +32,9 @@ from churnwise.operators import weights as W
 from churnwise.operators.cleaning import column_medians, fill_category
 from churnwise.operators.sampling import class_counts, stratified_folds, stratified_split
 from churnwise.plans.segmentation import with_median_total
-from churnwise.session import fresh_dir, materialize, spread, work_dir
-from churnwise.sources.tables import subscribers
+from churnwise.session import materialize, spread, work_dir
+from churnwise.sources.tables import subscribers, table_path
+from churnwise.sources.versioned import Release, read_current
 
 NUMERIC = S.TUNED_NUMERIC
 CATEGORICAL = S.TUNED_CATEGORICAL
@@ -36,6 +42,9 @@ CANDIDATES = [(0.1, "l1"), (0.1, "l2"), (1.0, "l1"), (1.0, "l2")]
 TEST_SIZE = 0.25
 FOLDS = 3
 SEED = 42
+#: Part of a run's key. A change to the preparation, the fits or the reports gets a new
+#: number, so that runs of earlier code are not taken for current ones.
+RUN_FORMAT = 1
 
 
 def prepared_with_fills(df: DataFrame) -> tuple[DataFrame, dict]:
@@ -207,71 +216,78 @@ def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_search(prepared_rows(subscribers(spark, data_dir))).candidates
 
 
-@dataclass
-class TuningReport:
-    metrics: DataFrame
-    confusion: DataFrame
-    roc: DataFrame
-    report: DataFrame
-    candidates: DataFrame
-    model_path: str
+def run_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the runs on the present subscriber files with the present parameters.
+
+    Files are told apart by path, length and time of change; their contents are not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(table_path(data_dir, "subscribers"))
+             .agg(F.count("path").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files"))
+             .first())
+    parts = [RUN_FORMAT, files["n"], files["files"], NUMERIC, CATEGORICAL, CANDIDATES, TEST_SIZE, FOLDS, SEED]
+    return work_dir(spark, "tuned_runs", hashlib.sha256(repr(parts).encode()).hexdigest()[:32])
 
 
-def tune_and_evaluate_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> TuningReport:
-    """Search, refit, evaluate on the held-out test rows and save the chosen model."""
+def publish_run(spark: SparkSession, data_dir: str) -> str:
+    """Search, refit, evaluate on the held-out test rows and publish the run; returns its folder.
+
+    Its tables are ``model``, ``test_scores``, ``candidates``, ``metrics``,
+    ``confusion_matrix``, ``classification_report`` and ``roc_curve``.
+    """
+    root = run_root(spark, data_dir)  # before the rows are read, so that later files get another key
     rows, fills = prepared_with_fills(subscribers(spark, data_dir))
     res = grid_search(rows)
     spec = res.spec
     spec.fills = dict(fills)
     spec.null_level = "Unknown"
-    table = W.model_table(spark, "tuned", spec, res.theta)
-    path = model_path or fresh_dir(spark, "models")
-    table.coalesce(1).write.mode("error").parquet(path)
-    model = W.load_models(spark.read.parquet(path))["tuned"]
+    release = Release(spark, root)
+    table = release.write(W.model_table(spark, "tuned", spec, res.theta).coalesce(1), "model")
+    model = W.load_models(table)["tuned"]
     prob = W.probability(W.linear_predictor(model, inputs=lambda col: F.col(col).cast("double")))
-    test = (res.split.where(F.col("split") == "test")
-               .select("y", prob.alias("p"))
-               .withColumn("pred", (F.col("p") > 0.5).cast("bigint")))
-    test = materialize(test, "test_scores")
-    m = E.classification_metrics(test, "y", "pred")
-    auc = E.roc_auc(test, "y", "p")
+    test = release.write(res.split.where(F.col("split") == "test")
+                         .select("y", prob.alias("p"))
+                         .withColumn("pred", (F.col("p") > 0.5).cast("bigint")), "test_scores")
     c, pen = res.best
-    metrics = (m.crossJoin(auc.select("auc"))
-                .select(F.explode(F.array(
-                    F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
-                    F.struct(F.lit("precision").alias("metric"), F.col("precision").alias("value")),
-                    F.struct(F.lit("recall").alias("metric"), F.col("recall").alias("value")),
-                    F.struct(F.lit("f1").alias("metric"), F.col("f1").alias("value")),
-                    F.struct(F.lit("roc_auc").alias("metric"), F.col("auc").alias("value")),
-                    F.struct(F.lit("best_c").alias("metric"), F.lit(float(c)).alias("value")),
-                    F.struct(F.lit("best_is_l1").alias("metric"), F.lit(1.0 if pen == "l1" else 0.0).alias("value")))).alias("_m"))
-                .select("_m.metric", "_m.value"))
-    report = TuningReport(metrics, E.confusion_matrix(test, "y", "pred"), E.roc_curve(test, "y", "p"),
-                          E.classification_report(test, "y", "pred"), res.candidates, path)
-    out = fresh_dir(spark, "tuning_report")
-    for name, table in (("metrics", report.metrics), ("confusion_matrix", report.confusion),
-                        ("roc_curve", report.roc), ("classification_report", report.report),
-                        ("candidates", report.candidates)):
-        table.coalesce(1).write.mode("error").parquet(f"{out}/{name}")
-    return report
+    figures = {"accuracy": "accuracy", "precision": "precision", "recall": "recall", "f1": "f1", "roc_auc": "auc"}
+    metrics = (E.classification_metrics(test, "y", "pred").crossJoin(E.roc_auc(test, "y", "p").select("auc"))
+               .select(F.explode(F.array(
+                   *[F.struct(F.lit(name).alias("metric"), F.col(col).alias("value")) for name, col in figures.items()],
+                   F.struct(F.lit("best_c").alias("metric"), F.lit(float(c)).alias("value")),
+                   F.struct(F.lit("best_is_l1").alias("metric"), F.lit(1.0 if pen == "l1" else 0.0).alias("value")))).alias("_m"))
+               .select("_m.metric", "_m.value"))
+    for name, report in (("candidates", res.candidates), ("metrics", metrics),
+                         ("confusion_matrix", E.confusion_matrix(test, "y", "pred")),
+                         ("classification_report", E.classification_report(test, "y", "pred")),
+                         ("roc_curve", E.roc_curve(test, "y", "p"))):
+        release.write(report.coalesce(1), name)
+    release.commit()
+    return root
+
+
+def run_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the last run on this input with these parameters; without one, the run is made first."""
+    try:
+        return read_current(spark, run_root(spark, data_dir), name)
+    except FileNotFoundError:
+        return read_current(spark, publish_run(spark, data_dir), name)
 
 
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy, precision, recall, F1, ROC AUC and the chosen C and penalty."""
-    return tune_and_evaluate_report(spark, data_dir).metrics
-
+    """Make a new run: held-out accuracy, precision, recall, F1, ROC AUC and the chosen C and penalty."""
+    return read_current(spark, publish_run(spark, data_dir), "metrics")
 
 
 def tuned_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted churn of the tuned model on its held-out rows."""
-    return tune_and_evaluate_report(spark, data_dir).confusion
+    return run_table(spark, data_dir, "confusion_matrix")
 
 
 def tuned_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class of the tuned model on its held-out rows."""
-    return tune_and_evaluate_report(spark, data_dir).report
+    return run_table(spark, data_dir, "classification_report")
 
 
 def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curve of the tuned model on its held-out rows."""
-    return tune_and_evaluate_report(spark, data_dir).roc
+    return run_table(spark, data_dir, "roc_curve")

@@ -120,3 +120,30 @@ def test_segmentation_quality_report(spark, tmp_path):
         ("missing_after", "gender"): 1, ("churn_label", "no"): 2, ("churn_label", "yes"): 2}
     assert (found["shape", "rows"], found["shape", "columns"]) == (6, 21)
     assert [tuple(r) for r in tables["segment_shares"].where("no > 0").collect()] == [("0-1 yr", "one year", 0.5, 0.5, 0.0)]
+
+
+def test_tuned_reports_share_one_search(spark, sf_small, tmp_path, monkeypatch):
+    path = f"{tmp_path}/subscribers.parquet"
+    rows = spark.read.parquet(f"{sf_small}/subscribers.parquet")
+    rows.write.parquet(path)
+    searches = []
+    search = TM.grid_search
+    monkeypatch.setattr(TM, "grid_search", lambda rows: searches.append(1) or search(rows))
+    cells = {(r.actual, r.predicted): r.rows for r in TM.tuned_confusion_matrix(spark, str(tmp_path)).collect()}
+    report = TM.tuned_classification_report(spark, str(tmp_path)).collect()
+    curve = TM.tuning_curves(spark, str(tmp_path)).collect()
+    assert len(searches) == 1 and report and curve
+    # The reports tell of the same held-out rows as a NumPy count over the stored scores.
+    scores = TM.run_table(spark, str(tmp_path), "test_scores").toPandas()
+    y, pred = scores["y"].to_numpy(), scores["pred"].to_numpy()
+    assert {k: v for k, v in cells.items() if v} == {
+        (a, b): int(((y == a) & (pred == b)).sum()) for a in (0, 1) for b in (0, 1) if ((y == a) & (pred == b)).any()}
+    metrics = {r.metric: r.value for r in TM.run_table(spark, str(tmp_path), "metrics").collect()}
+    assert abs(metrics["accuracy"] - (y == pred).mean()) < 1e-12
+    assert abs(metrics["recall"] - pred[y == 1].mean()) < 1e-12
+    higher = (scores["p"].to_numpy()[y == 1][:, None] - scores["p"].to_numpy()[y == 0])
+    assert abs(metrics["roc_auc"] - ((higher > 0).mean() + (higher == 0).mean() / 2)) < 1e-9
+    # New rows are another input, so they get a run of their own.
+    before = TM.run_root(spark, str(tmp_path))
+    rows.limit(5).write.mode("append").parquet(path)
+    assert TM.run_root(spark, str(tmp_path)) != before
