@@ -13,9 +13,9 @@ inputs standardised per model, one-hot blocks from level indexes) and accumulate
 for every model still being fitted, the loss, gradient and Hessian of its training
 rows. The per-partition sums are added entry by entry in a grouped aggregate, so no
 task receives whole matrices, however many partitions there are. Only p x p numbers
-per model reach the driver, where the Newton step is solved (L2) or the L1 quadratic model is minimised by
-coordinate descent (proximal Newton, as liblinear's L1 solver does). Steps are
-accepted with an Armijo backtracking test evaluated on the next pass.
+per model reach the driver, where the Newton step is solved (L2) or the L1 quadratic
+model is minimised by an active-set search (proximal Newton). Steps are accepted with
+an Armijo backtracking test evaluated on the next pass.
 
 Several models (all cross-validation folds and candidates) share each pass: a row
 carries its fold number and contributes to every model whose held-out fold differs.
@@ -35,6 +35,8 @@ from churnwise.operators.features import FeatureSpec, design_columns
 
 MAX_ITER = 1000
 ARMIJO = 1e-4
+#: Curvature, relative to the inputs' own, that rounding alone can produce.
+FLAT = 1e-12
 
 
 @dataclass
@@ -146,128 +148,60 @@ def _evaluate(design: DataFrame, tasks: list[LogisticTask], thetas: dict, n_num:
     return out
 
 
-def _soft_cd(theta, g, h, lam, d, sweeps: int, rel: float):
-    """Coordinate descent sweeps on g.d + 1/2 d'Hd + sum lam_j |theta_j + d_j|, from ``d``."""
-    p = len(theta)
-    hd = h @ d
-    diag = np.diag(h).copy()
-    cols = [np.ascontiguousarray(h[:, j]) for j in range(p)]
-    for _ in range(sweeps):
-        biggest = 0.0
-        for j in range(p):
-            a = diag[j]
-            b = g[j] + hd[j] - a * d[j]
-            if a <= 0.0:
-                if lam[j] == 0.0 or abs(b) > lam[j]:
-                    continue
-                u = 0.0
-            else:
-                x = theta[j] - b / a
-                shrink = lam[j] / a
-                u = x - shrink if x > shrink else (x + shrink if x < -shrink else 0.0)
-            delta = (u - theta[j]) - d[j]
-            if delta != 0.0:
-                hd += cols[j] * delta
-                d[j] += delta
-                if abs(delta) > biggest:
-                    biggest = abs(delta)
-        if biggest <= max(1e-15, rel * float(np.max(np.abs(d)))):
-            break
-    return d
-
+def _face_direction(h: np.ndarray, slope: np.ndarray, lam: np.ndarray) -> tuple[np.ndarray, float]:
+    """(direction, longest step) towards the minimum of 1/2 d'Hd + slope.d.
 
-def _polish(theta, g, h, lam, d):
-    """Exact minimiser on the support and signs of ``d``, if it satisfies optimality.
-
-    On the support S with signs s the model's gradient vanishes:
-    H_SS u_S = (H theta - g)_S - lam_S s_S. The candidate is accepted only if the
-    signs hold and every coordinate off S meets |g_j + (H(u - theta))_j| <= lam_j.
+    Inputs that add up to each other, such as all levels of a category and the intercept,
+    leave directions without curvature. If the slope has a part along them, that part is
+    followed, without end; otherwise they are left alone and a step of 1 reaches the minimum.
     """
-    u = theta + d
-    support = (u != 0.0) | (lam == 0.0)
-    if not support.any():
-        return None
-    sign = np.sign(u)
-    rhs = (h @ theta - g)[support] - (lam * sign)[support]
-    sub = h[np.ix_(support, support)]
-    try:
-        u_s = np.linalg.solve(sub, rhs)
-    except np.linalg.LinAlgError:
-        u_s = np.linalg.lstsq(sub, rhs, rcond=None)[0]
-    cand = np.zeros_like(u)
-    cand[support] = u_s
-    pen = support & (lam > 0.0)
-    if np.any(np.sign(cand[pen]) != sign[pen]):
-        return None
-    grad = g + h @ (cand - theta)
-    off = ~support
-    slack = 1e-9 * max(1.0, float(np.max(np.abs(lam))))
-    if np.any(np.abs(grad[off]) > lam[off] + slack):
-        return None
-    return cand - theta
-
-
-def _active_set(theta, g, h, lam, max_steps: int = 500):
-    """Exact minimiser of the L1 model by an active-set method, or None if it stalls.
-
-    Starts from the support and signs of ``theta`` (the previous iterate, so later
-    Newton steps need few changes); each step solves the gradient equations on the
-    support, drops coordinates whose sign flips, or adds the coordinate that most
-    violates the optimality conditions.
-    """
-    p = len(theta)
-    free = lam == 0.0
-    support = (theta != 0.0) | free
-    sign = np.sign(theta)
-    target = h @ theta - g
-    slack = 1e-10 * max(1.0, float(np.max(np.abs(lam))))
-    seen = set()
-    for _ in range(max_steps):
-        idx = np.nonzero(support)[0]
-        u = np.zeros(p)
-        if len(idx):
-            rhs = target[idx] - (lam * sign)[idx]
-            sub = h[np.ix_(idx, idx)]
-            try:
-                u[idx] = np.linalg.solve(sub, rhs)
-            except np.linalg.LinAlgError:
-                u[idx] = np.linalg.lstsq(sub, rhs, rcond=None)[0]
-        flipped = support & ~free & (np.sign(u) != sign)
-        if flipped.any():
-            support &= ~flipped
-            continue
-        grad = g + h @ (u - theta)
-        viol = np.where(support, 0.0, np.abs(grad) - lam)
-        j = int(np.argmax(viol))
-        if viol[j] <= slack:
-            return u - theta
-        state = (tuple(np.nonzero(support)[0]), j)
-        if state in seen:
-            return None
-        seen.add(state)
-        support[j] = True
-        sign[j] = -np.sign(grad[j])
-    return None
+    size = 1.0 / np.sqrt(np.maximum(np.diag(h), np.finfo(float).tiny))
+    values, vectors = np.linalg.eigh(h * size * size[:, None])
+    part = -(vectors.T @ (slope * size))
+    flat = values <= FLAT * max(1.0, values[-1])
+    ray = size * (vectors[:, flat] @ part[flat])
+    if -(slope @ ray) > 1e-6 * float(np.sum(lam * np.abs(ray))) > 0.0:
+        return ray, np.inf
+    return size * (vectors[:, ~flat] @ (part[~flat] / values[~flat])), 1.0
 
 
 def _l1_direction(theta, g, h, lam):
     """Minimise g.d + 1/2 d'Hd + sum lam_j |theta_j + d_j| (the proximal Newton model).
 
-    The active-set method usually finishes in a few linear solves; if it stalls,
-    coordinate descent finds the active set and signs and the exact minimiser on
-    that set is then solved for directly, with more sweeps at a tighter tolerance
-    when that fails the optimality check.
+    Feature-sign search: with the signs of the non-zero coefficients fixed the model is
+    quadratic. Each step goes to the lowest point on the way to that quadratic's minimum,
+    where coefficients may reach zero, or lets in the zero coefficient that most violates
+    the optimality conditions. Every step lowers the model, so the search ends.
     """
-    exact = _active_set(theta, g, h, lam)
-    if exact is not None:
-        return exact
-    d = np.zeros(len(theta))
-    for sweeps, rel in ((50, 1e-3), (500, 1e-6), (5000, 1e-10)):
-        d = _soft_cd(theta, g, h, lam, d, sweeps, rel)
-        exact = _polish(theta, g, h, lam, d)
-        if exact is not None:
-            return exact
-    return d
+    u, sign = theta.copy(), np.sign(theta)
+    slack = 1e-9 * max(1.0, float(np.max(lam)))
+    for _ in range(100 * len(u)):
+        grad = g + h @ (u - theta)
+        on = (sign != 0.0) | (lam == 0.0)
+        if np.all(np.abs(grad + lam * sign)[on] <= slack + 1e-12 * np.abs(np.diag(h) * u)[on]):
+            excess = np.where(on, 0.0, np.abs(grad) - lam)
+            j = int(np.argmax(excess))
+            if excess[j] <= slack:
+                break
+            sign[j] = -np.sign(grad[j])
+            on[j] = True
+        d = np.zeros(len(u))
+        d[on], longest = _face_direction(h[np.ix_(on, on)], (grad + lam * sign)[on], lam[on])
+        crossing = np.nonzero((u * d < 0.0) & (lam > 0.0))[0]
+        steps = -u[crossing] / d[crossing]
+        steps = np.append(steps[steps < longest], [longest] if np.isfinite(longest) else [])
+        if not len(steps):
+            break
+        change = (steps * (grad @ d) + 0.5 * steps ** 2 * (d @ h @ d if np.isfinite(longest) else 0.0)
+                  + (np.abs(u + steps[:, None] * d) - np.abs(u)) @ lam)
+        best = int(np.argmin(change))
+        if change[best] >= 0.0:
+            break
+        zero = crossing[-u[crossing] / d[crossing] == steps[best]]
+        u = u + steps[best] * d
+        u[zero] = 0.0
+        sign = np.sign(u)
+    return u - theta
 
 
 def _direction(task: LogisticTask, mask: np.ndarray):
