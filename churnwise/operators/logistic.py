@@ -35,6 +35,7 @@ from churnwise.operators.features import FeatureSpec, design_columns
 
 MAX_ITER = 1000
 ARMIJO = 1e-4
+ROUNDING = float(np.finfo(float).eps)
 #: Curvature, relative to the inputs' own, that rounding alone can produce.
 FLAT = 1e-12
 
@@ -226,7 +227,9 @@ def fit_logistic_tasks(design: DataFrame, spec_sizes: tuple[int, list[int]], tas
     """Fit every task on ``design`` (columns y, optional fold, n<i>, c<j>); returns them fitted.
 
     Iterates until each task's Newton step is below ``tol`` (relative) or ``max_iter``
-    passes have run.
+    passes have run. A step that lowers the objective by less than its rounding is the last:
+    over very many rows rounding alone keeps steps above ``tol``, and an L1 objective can be
+    flat along a direction, where steps of any length change nothing.
     """
     n_num, cat_sizes = spec_sizes
     p1 = 1 + n_num + int(sum(cat_sizes))
@@ -261,6 +264,9 @@ def fit_logistic_tasks(design: DataFrame, spec_sizes: tuple[int, list[int]], tas
             if float(np.max(np.abs(task.step))) <= tol * max(1.0, float(np.max(np.abs(task.theta)))):
                 task.done = True
                 continue
+            if -task.decrease <= ROUNDING * abs(task.f):
+                task.theta, task.done = task.theta + task.step, True
+                continue
             task.t = 1.0
             task.trial = task.theta + task.step
     return tasks

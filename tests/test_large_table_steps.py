@@ -32,3 +32,18 @@ def test_l1_step_is_optimal_when_levels_add_up_over_many_rows():
         slope = g + h @ (u - theta)
         assert np.all(np.abs(slope + np.sign(u))[u != 0] < 1e-5)
         assert np.all(np.abs(slope[u == 0]) <= 1 + 1e-5)
+
+
+def test_fit_ends_when_steps_are_only_rounding(monkeypatch):
+    rng, passes = np.random.default_rng(6), []
+
+    def sums(design, tasks, thetas, *_):
+        passes.append(len(thetas))
+        away = thetas[0] - 0.25
+        return {0: (1e8 + 0.5 * away @ away, away + rng.normal(size=2) * 1e-8, np.eye(2), 1)}
+
+    monkeypatch.setattr(LR, "_evaluate", sums)
+    task = LR.LogisticTask("m", penalize_intercept=True)
+    LR.fit_logistic_tasks(pd.DataFrame(columns=["y", "n0"]), (1, []), [task], max_iter=50)
+    assert task.done and len(passes) < 5
+    assert task.theta == pytest.approx([0.125, 0.125], abs=1e-6)
