@@ -78,74 +78,92 @@ def _reg(task: LogisticTask, theta: np.ndarray, mask: np.ndarray) -> float:
     return 0.5 * float(np.sum(mask * theta * theta))
 
 
-def _partial_stats(tasks_payload, n_num: int, cat_sizes: list[int], has_fold: bool):
-    """Build the per-partition statistics function run by ``mapInPandas``."""
-    offsets = np.cumsum([0] + cat_sizes)[:-1] + n_num
-    width = n_num + int(sum(cat_sizes))
+def _dense_rows(centers: np.ndarray, scales: np.ndarray, cat_sizes: list[int]):
+    """Function giving the model inputs of a batch: 1, the standardised numbers, an indicator per level."""
+    n_num = len(centers)
+
+    def expand(pdf):
+        x = np.zeros((len(pdf), 1 + n_num + int(sum(cat_sizes))))
+        x[:, 0] = 1.0
+        for i in range(n_num):
+            x[:, 1 + i] = (pdf[f"n{i}"].to_numpy(dtype=float) - centers[i]) / scales[i]
+        start = 1 + n_num
+        for j, size in enumerate(cat_sizes):
+            level = pdf[f"c{j}"].to_numpy(dtype=np.int64)
+            known = np.nonzero(level >= 0)[0]
+            x[known, start + level[known]] = 1.0
+            start += size
+        return x
+    return expand
+
+
+def _partial_stats(tasks_payload, centers: np.ndarray, scales: np.ndarray, cat_sizes: list[int], has_fold: bool):
+    """Build the per-partition statistics function run by ``mapInPandas``.
+
+    A batch is expanded once for all models; those that share a fold's rows get their
+    margins and gradients from one matrix product each.
+    """
+    holdouts = np.array([-1 if holdout is None else holdout for _, _, holdout, _, _ in tasks_payload])
+    thetas = np.column_stack([theta for _, theta, _, _, _ in tasks_payload])
+    w0, w1 = (np.array([p[i] for p in tasks_payload]) for i in (3, 4))
+    p1 = len(thetas)
+    expand = _dense_rows(centers, scales, cat_sizes)
 
     def run(batches):
-        acc = {}
+        rows, loss = np.zeros(len(holdouts)), np.zeros(len(holdouts))
+        grad, hess = np.zeros((p1, len(holdouts))), np.zeros((len(holdouts), p1, p1))
         for pdf in batches:
-            if pdf.empty:
-                continue
-            y = pdf["y"].to_numpy(dtype=float)
-            raw = pdf[[f"n{i}" for i in range(n_num)]].to_numpy(dtype=float) if n_num else np.zeros((len(pdf), 0))
-            onehot = np.zeros((len(pdf), width - n_num))
-            for j, size in enumerate(cat_sizes):
-                idx = pdf[f"c{j}"].to_numpy(dtype=np.int64)
-                ok = idx >= 0
-                onehot[np.nonzero(ok)[0], offsets[j] - n_num + idx[ok]] = 1.0
-            fold = pdf["fold"].to_numpy(dtype=np.int64) if has_fold else None
-            for key, theta, holdout, w0, w1, centers, scales in tasks_payload:
-                rows = np.ones(len(pdf), dtype=bool) if holdout is None or fold is None else fold != holdout
-                if not rows.any():
-                    continue
-                x = np.empty((int(rows.sum()), width + 1))
-                x[:, 0] = 1.0
-                if n_num:
-                    x[:, 1:1 + n_num] = (raw[rows] - centers) / scales
-                x[:, 1 + n_num:] = onehot[rows]
-                yy = y[rows]
-                w = np.where(yy > 0.5, w1, w0)
-                z = x @ theta
-                prob = np.where(z >= 0, 1.0 / (1.0 + np.exp(-np.clip(z, -700, 700))),
-                                np.exp(np.clip(z, -700, 700)) / (1.0 + np.exp(np.clip(z, -700, 700))))
-                loss = float(np.sum(w * (np.logaddexp(0.0, z) - yy * z)))
-                grad = x.T @ (w * (prob - yy))
-                hess = (x * (w * prob * (1.0 - prob))[:, None]).T @ x
-                if key in acc:
-                    a = acc[key]
-                    a[0] += loss
-                    a[1] += grad
-                    a[2] += hess
-                    a[3] += len(yy)
-                else:
-                    acc[key] = [loss, grad, hess, len(yy)]
-        if acc:
+            batch, label = expand(pdf), pdf["y"].to_numpy(dtype=float)
+            fold = pdf["fold"].to_numpy(dtype=np.int64) if has_fold else np.full(len(pdf), -2)
+            for f in np.unique(fold):
+                models = np.nonzero(holdouts != f)[0]
+                x, y = (batch[fold == f], label[fold == f][:, None]) if has_fold else (batch, label[:, None])
+                z = x @ thetas[:, models]
+                w = np.where(y > 0.5, w1[models], w0[models])
+                e = np.exp(-np.abs(z))
+                prob = np.where(z >= 0, 1.0, e) / (1.0 + e)
+                rows[models] += len(x)
+                loss[models] += np.sum(w * (np.maximum(z, 0.0) + np.log1p(e) - y * z), axis=0)
+                grad[:, models] += x.T @ (w * (prob - y))
+                root = np.sqrt(w * e) / (1.0 + e)
+                for k, m in enumerate(models):
+                    scaled = x * root[:, k:k + 1]
+                    hess[m] += scaled.T @ scaled
+        if rows.any():
             yield pd.DataFrame({
-                "m": list(acc.keys()),
-                "sums": [np.concatenate([[loss, rows], grad, hess.ravel()]) for loss, grad, hess, rows in acc.values()],
+                "m": [p[0] for p in tasks_payload],
+                "sums": [np.concatenate([[loss[m], rows[m]], grad[:, m], hess[m].ravel()]) for m in range(len(rows))],
             })
     return run
 
 
+def _rescaling(task: LogisticTask, centers: np.ndarray, scales: np.ndarray, p1: int) -> np.ndarray:
+    """Matrix from inputs standardised by ``centers`` and ``scales`` to the task's own standardised inputs."""
+    to_own = np.eye(p1)
+    if task.centers is not None:
+        slots = np.arange(1, 1 + len(centers))
+        to_own[slots, slots] = scales / task.scales
+        to_own[slots, 0] = (centers - task.centers) / task.scales
+    return to_own
+
+
 def _evaluate(design: DataFrame, tasks: list[LogisticTask], thetas: dict, n_num: int, cat_sizes, has_fold):
+    """(loss, gradient, Hessian, rows) of each task in ``thetas`` at its coefficients, in one pass."""
+    p1 = 1 + n_num + int(sum(cat_sizes))
+    scaled = next((t for t in tasks if t.centers is not None), None)
+    centers, scales = (scaled.centers, scaled.scales) if scaled else (np.zeros(n_num), np.ones(n_num))
+    to_own = {i: _rescaling(tasks[i], centers, scales, p1) if scaled else np.eye(p1) for i in thetas}
     payload = []
-    for i, task in enumerate(tasks):
-        if i in thetas:
-            w0 = float(task.class_weight[0]) if task.class_weight else 1.0
-            w1 = float(task.class_weight[1]) if task.class_weight else 1.0
-            centers = task.centers if task.centers is not None else np.zeros(n_num)
-            scales = task.scales if task.scales is not None else np.ones(n_num)
-            payload.append((i, thetas[i], task.holdout, w0, w1, centers, scales))
-    fn = _partial_stats(payload, n_num, list(cat_sizes), has_fold)
+    for i, theta in thetas.items():
+        weight = tasks[i].class_weight or {0: 1.0, 1: 1.0}
+        payload.append((i, to_own[i].T @ theta, tasks[i].holdout, float(weight[0]), float(weight[1])))
+    fn = _partial_stats(payload, centers, scales, list(cat_sizes), has_fold)
     sums = (design.mapInPandas(fn, "m long, sums array<double>").select("m", F.posexplode("sums").alias("i", "value"))
                   .groupBy("m", "i").agg(F.sum("value").alias("value")).toPandas())
-    p1 = 1 + n_num + int(sum(cat_sizes))
     out = {}
     for m, entries in sums.groupby("m"):
-        flat = entries.sort_values("i")["value"].to_numpy()
-        out[int(m)] = (flat[0], flat[2:2 + p1], flat[2 + p1:].reshape(p1, p1), int(flat[1]))
+        flat, own = entries.sort_values("i")["value"].to_numpy(), to_own[int(m)]
+        out[int(m)] = (flat[0], own @ flat[2:2 + p1], own @ flat[2 + p1:].reshape(p1, p1) @ own.T, int(flat[1]))
     return out
 
 

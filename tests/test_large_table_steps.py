@@ -47,3 +47,23 @@ def test_fit_ends_when_steps_are_only_rounding(monkeypatch):
     LR.fit_logistic_tasks(pd.DataFrame(columns=["y", "n0"]), (1, []), [task], max_iter=50)
     assert task.done and len(passes) < 5
     assert task.theta == pytest.approx([0.125, 0.125], abs=1e-6)
+
+
+def test_models_of_all_folds_share_an_expanded_batch(monkeypatch):
+    rng = np.random.default_rng(7)
+    pdf = pd.DataFrame({"y": rng.integers(2, size=90), "fold": rng.integers(3, size=90), "n0": rng.normal(5, 2, 90),
+                        "c0": rng.integers(-1, 2, size=90)})
+    thetas = rng.normal(size=(4, 4))
+    expanded, build = [], LR._dense_rows
+    monkeypatch.setattr(LR, "_dense_rows", lambda *a: lambda batch: expanded.append(1) or build(*a)(batch))
+    payload = [(m, thetas[m], holdout, 0.7, 1.8) for m, holdout in enumerate((0, 1, 2, None))]
+    (out,) = LR._partial_stats(payload, np.array([5.0]), np.array([2.0]), [2], True)(iter([pdf]))
+    assert len(expanded) == 1
+    for m, holdout in enumerate((0, 1, 2, None)):
+        rows = pdf[pdf["fold"] != holdout]
+        x = np.column_stack([np.ones(len(rows)), (rows["n0"] - 5) / 2, rows["c0"] == 0, rows["c0"] == 1]).astype(float)
+        y, z = rows["y"].to_numpy(), x @ thetas[m]
+        p, w = 1 / (1 + np.exp(-z)), np.where(y == 1, 1.8, 0.7)
+        want = [np.sum(w * (np.logaddexp(0, z) - y * z)), len(rows), *(x.T @ (w * (p - y))),
+                *((x * (w * p * (1 - p))[:, None]).T @ x).ravel()]
+        assert out["sums"][m] == pytest.approx(want, abs=1e-9)
