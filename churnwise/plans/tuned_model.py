@@ -202,13 +202,10 @@ def grid_search(rows: DataFrame, candidates=CANDIDATES, folds: int = FOLDS, seed
         "c double, penalty string, mean_auc double, rank bigint, is_best boolean")
     best = candidates[ranked[0][3]]
 
-    # Refit the winner on the whole training part with its own preprocessing.
-    train_all = train.drop("fold")
-    spec = FT.learn_spec(train_all, NUMERIC, CATEGORICAL, null_level=None)
-    refit_design = materialize(spread(LR.design_frame(train_all, spec, "y")), "design")
-    refit = _tasks(spec, class_counts(train_all, "y"), candidates=[best])
-    LR.fit_logistic_tasks(refit_design, LR.spec_sizes(spec), refit)
-    return SearchResult(cand_df, best, spec, refit[0].theta, split)
+    # Refit the winner on the whole training part, whose preprocessing the design frame has.
+    refit = _tasks(union_spec, class_counts(train, "y"), candidates=[best])
+    LR.fit_logistic_tasks(design, LR.spec_sizes(union_spec), refit)
+    return SearchResult(cand_df, best, union_spec, refit[0].theta, split)
 
 
 def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
