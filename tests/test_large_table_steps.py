@@ -67,3 +67,13 @@ def test_models_of_all_folds_share_an_expanded_batch(monkeypatch):
         want = [np.sum(w * (np.logaddexp(0, z) - y * z)), len(rows), *(x.T @ (w * (p - y))),
                 *((x * (w * p * (1 - p))[:, None]).T @ x).ravel()]
         assert out["sums"][m] == pytest.approx(want, abs=1e-9)
+
+
+def test_folds_broadcast_the_class_offsets_not_the_rows(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 2).alias("y"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(stratified_folds(rows, "y", 3))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 1 and "BuildRight" in plan
