@@ -154,21 +154,20 @@ def quarantine_reason(total_ok, label_ok):
 
 
 def split_quarantine(spark: SparkSession, df: DataFrame, reason, out_dir: str | None = None):
-    """Write clean and quarantined rows in one pass and reconcile their counts.
+    """Write clean and quarantined rows and reconcile their counts.
 
-    Both land in one Parquet dataset partitioned by ``status`` ('clean' or
-    'quarantine'), written under the shared work folder. Returns
+    Each is a Parquet table of its own under the shared work folder, so that rows are
+    written as they are read: one write for both would first sort them. Returns
     ``(clean, quarantine)`` read back from what was written.
     """
     out_dir = out_dir or fresh_dir(spark, "quarantine")
-    tagged = df.withColumn("reason", reason).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    tagged.write.mode("error").partitionBy("status").parquet(out_dir)
-    written = spark.read.parquet(out_dir)
-    clean = written.where(F.col("status") == "clean").drop("status", "reason")
-    quarantine = written.where(F.col("status") == "quarantine").drop("status")
+    tagged = df.withColumn("reason", reason)
+    for name, rows in (("clean", tagged.where(F.col("reason").isNull()).drop("reason")),
+                       ("quarantine", tagged.where(F.col("reason").isNotNull()))):
+        rows.write.mode("error").parquet(f"{out_dir}/{name}")
+    clean, quarantine = (spark.read.parquet(f"{out_dir}/{name}") for name in ("clean", "quarantine"))
     n_in = df.count()
-    n_out = written.count()
+    n_out = clean.count() + quarantine.count()
     if n_in != n_out:
         raise RuntimeError(f"quarantine split lost rows: {n_in} in, {n_out} written")
     return clean, quarantine

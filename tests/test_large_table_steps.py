@@ -77,3 +77,12 @@ def test_folds_broadcast_the_class_offsets_not_the_rows(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("BroadcastHashJoin") == 1 and "BuildRight" in plan
+
+
+def test_quarantine_and_clean_rows_are_tables_of_their_own(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "x"), (2, None), (3, "x"), (3, "x")], "a int, b string")
+    clean, quarantine = split_quarantine(spark, rows, F.when(F.col("b").isNull(), "b"), f"{tmp_path}/run")
+    assert sorted(map(tuple, clean.collect())) == [(1, "x"), (3, "x"), (3, "x")]
+    assert list(map(tuple, quarantine.collect())) == [(2, None, "b")]
+    assert spark.read.parquet(f"{tmp_path}/run/clean").columns == ["a", "b"]
+    assert spark.read.parquet(f"{tmp_path}/run/quarantine").count() == 1
