@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions import TENURE_LABELS, lower_text, tenure_band
 from churnwise.operators import aggregates as A
-from churnwise.operators.cleaning import impute_median_number
+from churnwise.operators.cleaning import drop_duplicate_rows, impute_median_number
 from churnwise.session import materialize
 from churnwise.sources.tables import subscribers
 
@@ -27,7 +27,7 @@ def with_median_total(df: DataFrame) -> DataFrame:
 
 def cleaned_subscribers(df: DataFrame) -> DataFrame:
     """Median-filled numeric total, exact repeats removed, critical nulls dropped."""
-    return with_median_total(df).dropDuplicates().dropna(subset=CRITICAL)
+    return drop_duplicate_rows(with_median_total(df)).dropna(subset=CRITICAL)
 
 
 def banded(df: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def run_segmentation(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     ``segment_shares`` and ``mean_charge_by_contract``.
     """
     raw = subscribers(spark, data_dir)
-    unique = materialize(with_median_total(raw).dropDuplicates(), "segmentation")
+    unique = materialize(drop_duplicate_rows(with_median_total(raw)), "segmentation")
     cleaned = unique.dropna(subset=CRITICAL)
     bands = banded(cleaned)
     rows, kept = raw.count(), unique.count()

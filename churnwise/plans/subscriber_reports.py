@@ -14,6 +14,7 @@ from churnwise import schema as S
 from churnwise.functions import coerce_number, is_number, label_lenient, label_strict
 from churnwise.functions import TENURE_LABELS, tenure_band, tenure_band_ordinal
 from churnwise.operators import aggregates as A
+from churnwise.operators import cleaning as C
 from churnwise.operators import quality as Q
 from churnwise.operators import value as V
 from churnwise.operators.cleaning import fill_category, impute_median_number, with_number
@@ -124,7 +125,7 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of each fully repeated row."""
-    return subscribers(spark, data_dir).dropDuplicates()
+    return C.drop_duplicate_rows(subscribers(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -29,7 +29,7 @@ from churnwise.operators import evaluation as E
 from churnwise.operators import features as FT
 from churnwise.operators import logistic as LR
 from churnwise.operators import weights as W
-from churnwise.operators.cleaning import column_medians, fill_category
+from churnwise.operators.cleaning import column_medians, drop_duplicate_rows, fill_category
 from churnwise.operators.sampling import class_counts, stratified_folds, stratified_split
 from churnwise.plans.segmentation import with_median_total
 from churnwise.session import materialize, spread, work_dir
@@ -53,7 +53,7 @@ def prepared_with_fills(df: DataFrame) -> tuple[DataFrame, dict]:
     Also returns the numeric fill values (the exact medians), which a saved model
     keeps so that it fills new rows the same way.
     """
-    dedup = with_median_total(df).dropDuplicates()
+    dedup = drop_duplicate_rows(with_median_total(df))
     labelled = materialize(dedup.select("customerID", label_lenient("Churn").alias("y"), *NUMERIC, *CATEGORICAL),
                            "prepared_rows")
     med = column_medians(labelled, NUMERIC)

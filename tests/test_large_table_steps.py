@@ -79,6 +79,15 @@ def test_folds_broadcast_the_class_offsets_not_the_rows(spark):
     assert plan.count("BroadcastHashJoin") == 1 and "BuildRight" in plan
 
 
+@pytest.mark.parametrize("find", [drop_duplicate_rows, duplicate_count])
+def test_rows_are_grouped_only_after_equal_ones_are_together(spark, find):
+    rows = spark.createDataFrame([(1, None, 0.0), (1, None, -0.0), (2, "a", None), (2, "A", None)], "a int, b string, c double")
+    found = find(rows)
+    below = _plan(found).split("Exchange hashpartitioning")
+    assert len(below) == 2 and "HashAggregate" not in below[1]
+    assert found.count() == (3 if find is drop_duplicate_rows else 1)
+
+
 def test_quarantine_and_clean_rows_are_tables_of_their_own(spark, tmp_path):
     rows = spark.createDataFrame([(1, "x"), (2, None), (3, "x"), (3, "x")], "a int, b string")
     clean, quarantine = split_quarantine(spark, rows, F.when(F.col("b").isNull(), "b"), f"{tmp_path}/run")
