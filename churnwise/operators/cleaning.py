@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions import coerce_number
 from churnwise.operators.quantiles import exact_quantile_scalars, grouped_quantile_scalars
+from churnwise.session import default_parallelism
+
+#: Whole rows that a task groups at a time.
+ROWS_PER_TASK = 100_000
 
 
 def with_number(df: DataFrame, src: str = "TotalCharges", out: str = "total_charges") -> DataFrame:
@@ -17,10 +23,13 @@ def with_number(df: DataFrame, src: str = "TotalCharges", out: str = "total_char
 def by_whole_row(df: DataFrame) -> DataFrame:
     """Equal rows brought together before they are grouped.
 
-    Otherwise every task first collects all different rows of its part of the files, which
-    can be large; a shuffle partition is not.
+    Otherwise every task first collects all different rows of its part of the files. A task
+    gets about ``ROWS_PER_TASK`` rows here, so that it needs no more memory for a larger table;
+    a small table is dealt out as the session's settings say.
     """
-    return df.repartition(*[F.col(f"`{c}`") for c in df.columns])
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    parts = math.ceil(df.count() / ROWS_PER_TASK)
+    return df.repartition(parts, *columns) if parts > default_parallelism(df.sparkSession) else df.repartition(*columns)
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

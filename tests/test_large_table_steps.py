@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.operators import cleaning
 from churnwise.operators import logistic as LR
 from churnwise.operators.cleaning import drop_duplicate_rows
 from churnwise.operators.quality import duplicate_count
@@ -95,3 +96,15 @@ def test_quarantine_and_clean_rows_are_tables_of_their_own(spark, tmp_path):
     assert list(map(tuple, quarantine.collect())) == [(2, None, "b")]
     assert spark.read.parquet(f"{tmp_path}/run/clean").columns == ["a", "b"]
     assert spark.read.parquet(f"{tmp_path}/run/quarantine").count() == 1
+
+
+@pytest.mark.parametrize("find", [drop_duplicate_rows, duplicate_count])
+def test_tasks_group_no_more_rows_in_a_larger_table(spark, monkeypatch, find):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    rows = spark.range(2000).select((F.col("id") % 1500).alias("a"), F.lit("x").alias("b"))
+    found = find(rows)
+    assert ", 200), REPARTITION_BY_NUM" in _plan(found)
+    if find is duplicate_count:
+        assert tuple(found.first()) == (2000, 1500, 500)
+    else:
+        assert found.count() == 1500
