@@ -154,16 +154,19 @@ def quarantine_reason(total_ok, label_ok):
              .when(~label_ok, F.lit("label")))
 
 
-def split_quarantine(spark: SparkSession, df: DataFrame, reason, out_dir: str | None = None):
+def split_quarantine(spark: SparkSession, df: DataFrame, reason, out_dir: str | None = None,
+                     prepared: dict | None = None):
     """Write clean and quarantined rows and reconcile their counts.
 
     Each is a Parquet table of its own under the shared work folder, so that rows are
-    written as they are read: one write for both would first sort them. Returns
-    ``(clean, quarantine)`` read back from what was written.
+    written as they are read: one write for both would first sort them. Clean rows are
+    stored with the columns of ``prepared``, which later steps then need not compute again.
+    Returns ``(clean, quarantine)`` read back from what was written.
     """
     out_dir = out_dir or fresh_dir(spark, "quarantine")
     tagged = df.withColumn("reason", reason)
-    for name, rows in (("clean", tagged.where(F.col("reason").isNull()).drop("reason")),
+    clean = tagged.where(F.col("reason").isNull()).drop("reason").withColumns(prepared or {})
+    for name, rows in (("clean", clean),
                        ("quarantine", tagged.where(F.col("reason").isNotNull()))):
         rows.write.mode("error").parquet(f"{out_dir}/{name}")
     clean, quarantine = (spark.read.parquet(f"{out_dir}/{name}") for name in ("clean", "quarantine"))

@@ -12,7 +12,9 @@ from churnwise.operators import logistic as LR
 from churnwise.operators.cleaning import drop_duplicate_rows
 from churnwise.operators.quality import duplicate_count
 from churnwise.operators.sampling import stratified_folds
+from churnwise.plans import retention
 from churnwise.plans.subscriber_reports import split_quarantine
+from churnwise.session import materialize
 
 
 def _plan(df) -> str:
@@ -108,3 +110,13 @@ def test_tasks_group_no_more_rows_in_a_larger_table(spark, monkeypatch, find):
         assert tuple(found.first()) == (2000, 1500, 500)
     else:
         assert found.count() == 1500
+
+
+def test_usable_rows_are_stored_ready_for_the_model(spark, sf_small, monkeypatch):
+    kept, _ = retention.quarantined_split(spark.read.parquet(f"{sf_small}/subscribers.parquet"))
+    assert dict(kept.dtypes)["TotalCharges"] == "double" and "ChurnFlag" in kept.columns
+    assert "regexp" not in _plan(kept) and "CASE" not in _plan(kept)
+    stored = []
+    monkeypatch.setattr(retention, "materialize", lambda df, kind: stored.append(kind) or materialize(df, kind))
+    retention.retention_targets_quarantined(spark, sf_small)
+    assert stored == ["at_risk"]
