@@ -31,7 +31,7 @@ from churnwise.llm.components import connected_components
 from churnwise.llm.jaccard_join import can_be_alike, leader_pairs, min_hashes, odd_sketch, samples
 from churnwise.llm.storage import join_keys
 from churnwise.llm.words import NON_LETTERS, chunks, mix, word_hashes
-from churnwise.session import materialize
+from churnwise.session import materialize, temporary_tables
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = ("a an and are as at be by for from in is it of on or that the this to was with "
@@ -253,14 +253,17 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Documents with equal fingerprints are linked, and those that ``alike_fingerprints``
     links. One without a fingerprint is a class of its own. A column ``class_id`` that is
-    already there is replaced; all others are kept.
+    already there is replaced; all others are kept. The tables of the search are removed
+    before the documents are read again, so that both do not take disk at the same time.
     """
-    entries, prints = _entries(docs)
-    found = connected_components(_links(entries, threshold))
-    members = materialize(prints.join(found, "node", "left")
-                          .select("print", F.coalesce("component", "node").alias("root"), "least", "n"), "spotsigs")
-    classes = members.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("n").alias("size")).where("size > 1")
-    table = materialize(members.join(classes, "root").select("print", "class_id"), "spotsigs")
+    with temporary_tables(docs.sparkSession):
+        entries, prints = _entries(docs)
+        found = connected_components(_links(entries, threshold))
+        members = materialize(prints.join(found, "node", "left")
+                              .select("print", F.coalesce("component", "node").alias("root"), "least", "n"), "spotsigs")
+        classes = (members.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("n").alias("size"))
+                   .where("size > 1"))
+        table = materialize(members.join(classes, "root").select("print", "class_id"), "spotsigs", lasting=True)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return (join_keys(rows, table, F.md5("row.fingerprint") == F.col("print"), "left")
             .select(*[F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "class_id"],

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders of the tables written in the innermost block of ``temporary_tables``.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def build_session(master: str | None = None, app_name: str = "churnwise",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -63,16 +69,38 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
     return work_dir(spark, kind, uuid.uuid4().hex)
 
 
-def materialize(df, kind: str = "stage"):
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` wrote in this block at its end, except ``lasting`` tables.
+
+    For searches of many steps, whose tables would otherwise take disk until the session's
+    work folder is cleared. Results that leave the block must not read the removed tables.
+    """
+    written: list[str] = []
+    token = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df, kind: str = "stage", lasting: bool = False):
     """Write ``df`` once as Parquet under the shared work folder and read it back.
 
     Cuts the lineage in a single job (an RDD checkpoint computes its input twice) and
     lets later scans prune columns. Used where a result is scanned many times, such
-    as a model's training rows across solver passes.
+    as a model's training rows across solver passes. Inside ``temporary_tables`` the table
+    goes at the end of the block, unless it is ``lasting``.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, kind)
     df.write.mode("error").parquet(path)
+    written = _temporary.get()
+    if written is not None and not lasting:
+        written.append(path)
     return spark.read.parquet(path)
 
 

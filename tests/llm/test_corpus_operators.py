@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import random
 from zlib import crc32
 
@@ -229,6 +230,16 @@ def test_classes_join_all_alike_fingerprints(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(least)) | {1000: 1000, 1001: 1001}
 
 
+def test_class_search_leaves_only_its_result_on_disk(spark):
+    rows = spark.createDataFrame([(1, "the red hen sat"), (2, "the red hen sat"), (3, "a blue coat of wool")], "doc_id long, text string")
+    folder = pathlib.Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    tables = lambda: {t for kind in ("spotsigs", "jaccard", "components") for t in (folder / kind).glob("*")}
+    before = tables()
+    found = spotsigs.with_classes(rows.withColumn("fingerprint", spotsigs.fingerprint("text")))
+    assert len(tables() - before) == 1
+    assert {r.doc_id: r.class_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def rated_texts(spark):
     """Invented texts: every fifth holds an insult, every fourth is strewn with symbols."""
     rng = random.Random(8)

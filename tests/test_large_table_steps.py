@@ -14,7 +14,7 @@ from churnwise.operators.quality import duplicate_count
 from churnwise.operators.sampling import stratified_folds
 from churnwise.plans import retention
 from churnwise.plans.subscriber_reports import split_quarantine
-from churnwise.session import materialize
+from churnwise.session import materialize, temporary_tables
 
 
 def _plan(df) -> str:
@@ -120,3 +120,15 @@ def test_usable_rows_are_stored_ready_for_the_model(spark, sf_small, monkeypatch
     monkeypatch.setattr(retention, "materialize", lambda df, kind: stored.append(kind) or materialize(df, kind))
     retention.retention_targets_quarantined(spark, sf_small)
     assert stored == ["at_risk"]
+
+
+def test_temporary_tables_are_removed_and_lasting_ones_stay(spark):
+    before = materialize(spark.range(2), "kept")
+    with temporary_tables(spark):
+        passing = materialize(spark.range(3), "passing")
+        lasting = materialize(passing.where("id > 0"), "passing", lasting=True)
+        (folder,) = {f.rpartition("/")[0] for f in passing.inputFiles()}
+    assert lasting.count() == 2 and before.count() == 2
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    assert not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    assert materialize(spark.range(4), "kept").count() == 4
