@@ -5,7 +5,9 @@ lists. Each occurrence is an anchor, and the chain of content words after it a s
 A document's fingerprint is the set of its signatures. Fingerprints are compared by
 Jaccard similarity. To find alike documents, sets are partitioned by length, as sets of
 very different lengths cannot be alike, and only pairs whose lengths and rarest
-signatures allow it are compared. Near copies are first linked to a representative and
+signatures allow it are compared. All sets are read in one order, rare signatures first.
+The first signature that two sets share then has all others they share behind it, so it
+counts only where enough of both sets is left. Near copies are first linked to a representative and
 then searched for as one group, so that a large family does not make all its pairs.
 
 Word lists and texts of repeated words have long stretches without a change between
@@ -163,7 +165,10 @@ def _frequencies(entries: DataFrame) -> np.ndarray:
 
 
 def _rarest(threshold: float, times: np.ndarray):
-    """Rows of each fingerprint's rarest signatures, one of which any alike fingerprint must share."""
+    """Rows of each fingerprint's rarest signatures, one of which any alike fingerprint must share.
+
+    ``rest`` is how many signatures of the fingerprint are left from there on, itself included.
+    """
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [_set(f) for f in batch.column("fingerprint").to_pylist()]
@@ -171,38 +176,64 @@ def _rarest(threshold: float, times: np.ndarray):
                     [:len(s) - math.ceil(round(len(s) * threshold, 6)) + 1].astype(np.int64) for s in sets]
             row = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
             ids, groups = (batch.column(c).take(pa.array(row)) for c in ("doc_id", "grp"))
+            rest = [np.arange(len(s), len(s) - len(k), -1) for s, k in zip(sets, kept)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.empty(0, np.int64), *kept])), ids, groups,
-                 pa.array(np.array([len(s) for s in sets], np.int64)[row])], ["signature", "doc_id", "grp", "n"])
+                 pa.array(np.array([len(s) for s in sets], np.int64)[row]),
+                 pa.array(np.concatenate([np.empty(0, np.int64), *rest]))], ["signature", "doc_id", "grp", "n", "rest"])
     return rarest
 
 
 def _candidates(rarest: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (src, dst) from different groups that share a rare signature and are alike in length.
+    """Pairs (src, dst) from different groups that share a rare signature and can be alike by length and place.
 
     A set joins the partition of its length and the next longer one, where it can still
     have a partner. Groups meet first and only then their members, so members of one
-    group never meet.
+    group never meet. Sets of n and m signatures must share (n + m) * threshold / (1 + threshold)
+    of them, and both must have as many left from their first shared one on. Groups are tested by
+    their best members, so a set just too unlike a large family does not meet all of it.
     """
     shared = materialize(rarest.groupBy("signature").agg(F.min("grp").alias("least"), F.max("grp").alias("most"))
                          .where("least < most").select("signature"), "spotsigs")
     length = F.floor(F.round(F.log("n") / math.log(1 / threshold), 9))
     rows = materialize(join_keys(rarest, shared, "signature").withColumn("partition", length), "spotsigs")
     key = ["signature", "partition"]
-    longer = rows.select(*key, F.col("grp").alias("b"), F.col("doc_id").alias("dst"), F.col("n").alias("m"))
+    longer = rows.select(*key, F.col("grp").alias("b"), F.col("doc_id").alias("dst"), F.col("n").alias("m"),
+                         F.col("rest").alias("rest_dst"))
     shorter = rows.select("signature", F.explode(F.array(F.col("partition"), F.col("partition") + 1)).alias("partition"),
-                          F.col("grp").alias("a"), F.col("doc_id").alias("src"), "n")
-    met = shorter.select(*key, "a").distinct().join(longer.select(*key, "b").distinct(), key).where("a <> b")
-    return (met.join(shorter, [*key, "a"]).join(longer, [*key, "b"])
-            .where((F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("src") < F.col("dst"))))
-            .where(F.col("n") >= F.round(F.col("m") * threshold, 6)).select("src", "dst").distinct())
+                          F.col("grp").alias("a"), F.col("doc_id").alias("src"), "n", F.col("rest").alias("rest_src"))
+
+    def enough_left(n, m, *rests: str):
+        return F.least(*rests) >= (n + m) * threshold / (1 + threshold) - 1e-6
+
+    def alike_in_length(shortest, longest, least, most):
+        return (shortest <= most) & (longest >= F.round(least * threshold, 6))
+
+    n, m, least_n, least_m, most_m = (F.col(c) for c in ("n", "m", "least_n", "least_m", "most_m"))
+    met = (shorter.groupBy(*key, "a").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+                                          F.max("rest_src").alias("rest_a"))
+           .join(longer.groupBy(*key, "b").agg(F.min("m").alias("least_m"), F.max("m").alias("most_m"),
+                                               F.max("rest_dst").alias("rest_b")), key)
+           .where("a <> b").where(alike_in_length(least_n, F.col("most_n"), least_m, most_m))
+           .where(enough_left(least_n, F.greatest(least_n, least_m), "rest_a", "rest_b"))
+           .select(*key, "a", "b", "least_m", "most_m", "rest_b"))
+    return (met.join(shorter, [*key, "a"]).where(alike_in_length(n, n, least_m, most_m))
+            .where(enough_left(n, F.greatest(n, least_m), "rest_src", "rest_b"))
+            .join(longer, [*key, "b"]).where((n < m) | ((n == m) & (F.col("src") < F.col("dst"))))
+            .where(alike_in_length(n, n, m, m)).where(enough_left(n, m, "rest_src", "rest_dst"))
+            .select("src", "dst").distinct())
+
+
+def _in_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose document occurs in one of the stored pairs."""
+    ids = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "spotsigs")
+    return join_keys(rows, ids, "doc_id", "left_semi")
 
 
 def _alike(pairs: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
     """The pairs that are alike enough, with their fingerprints. Only fingerprints that occur in a pair are moved."""
     pairs = materialize(pairs, "spotsigs")
-    ids = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "spotsigs")
-    wanted = join_keys(entries, ids, "doc_id", "left_semi")
+    wanted = _in_pairs(entries, pairs)
     for end, side in (("src", "left"), ("dst", "right")):
         pairs = pairs.join(wanted.select(F.col("doc_id").alias(end), F.col("fingerprint").alias(side)), end)
     return materialize(pairs.select("src", "dst", "left", "right", likeness("left", "right").alias("likeness"))
@@ -232,8 +263,9 @@ def _links(entries: DataFrame, threshold: float) -> DataFrame:
     grouped = (join_keys(entries, groups, "doc_id", "left")
                .select("doc_id", F.coalesce("grp", "doc_id").alias("grp"), "fingerprint"))
     rarest = materialize(grouped.mapInArrow(_rarest(threshold, _frequencies(entries)),
-                                            "signature long, doc_id long, grp long, n long"), "spotsigs")
-    found = can_be_alike(_candidates(rarest, threshold), sets, percent).select("src", "dst")
+                                            "signature long, doc_id long, grp long, n long, rest long"), "spotsigs")
+    candidates = materialize(_candidates(rarest, threshold), "spotsigs")
+    found = can_be_alike(candidates, _in_pairs(sets, candidates), percent).select("src", "dst")
     return led.union(_alike(found, entries, threshold))
 
 
@@ -248,13 +280,11 @@ def alike_fingerprints(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return _links(_entries(docs)[0], threshold).select("left", "right", "likeness")
 
 
-def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` (doc_id, fingerprint and others) with ``class_id``, the least id among linked documents.
+def fingerprint_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The ``class_id`` of every fingerprint in ``docs`` (doc_id, fingerprint) whose class has several documents.
 
-    Documents with equal fingerprints are linked, and those that ``alike_fingerprints``
-    links. One without a fingerprint is a class of its own. A column ``class_id`` that is
-    already there is replaced; all others are kept. The tables of the search are removed
-    before the documents are read again, so that both do not take disk at the same time.
+    A class is named by its least doc_id. Fingerprints are given by their digest ``print``.
+    All other tables of the search are removed.
     """
     with temporary_tables(docs.sparkSession):
         entries, prints = _entries(docs)
@@ -263,7 +293,20 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                               .select("print", F.coalesce("component", "node").alias("root"), "least", "n"), "spotsigs")
         classes = (members.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("n").alias("size"))
                    .where("size > 1"))
-        table = materialize(members.join(classes, "root").select("print", "class_id"), "spotsigs", lasting=True)
+        return materialize(members.join(classes, "root").select("print", "class_id"), "spotsigs", lasting=True)
+
+
+def with_classes(docs: DataFrame, threshold: float = 0.8, classes: DataFrame | None = None) -> DataFrame:
+    """``docs`` (doc_id, fingerprint and others) with ``class_id``, the least id among linked documents.
+
+    Documents with equal fingerprints are linked, and those that ``alike_fingerprints``
+    links. One without a fingerprint is a class of its own. A column ``class_id`` that is
+    already there is replaced; all others are kept. The tables of the search are removed
+    before the documents are read again, so that both do not take disk at the same time.
+    Where ``docs`` takes much work to compute, ``fingerprint_classes`` of the ids and
+    fingerprints alone can be given as ``classes``.
+    """
+    table = fingerprint_classes(docs, threshold) if classes is None else classes
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return (join_keys(rows, table, F.md5("row.fingerprint") == F.col("print"), "left")
             .select(*[F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "class_id"],

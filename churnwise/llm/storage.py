@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 #: Rows of narrow keys (a few numbers each) that every executor can hold: under 100 MB.
 BROADCAST_ROWS = 1_000_000
@@ -38,3 +42,23 @@ def join_keys(rows: DataFrame, keys: DataFrame, on, how: str = "inner") -> DataF
 def text_of(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+@F.pandas_udf(BinaryType())
+def _deflate(values: pd.Series) -> pd.Series:
+    return pd.Series([None if v is None else zlib.compress(v, 1) for v in values], dtype=object)
+
+
+@F.pandas_udf(BinaryType())
+def _inflate(values: pd.Series) -> pd.Series:
+    return pd.Series([None if v is None else zlib.decompress(v) for v in values], dtype=object)
+
+
+def packed(column: str) -> Column:
+    """A text column compressed value by value, for whole texts that must be shuffled and sorted."""
+    return _deflate(F.col(column).cast("binary"))
+
+
+def unpacked(column: str) -> Column:
+    """The texts of a ``packed`` column."""
+    return _inflate(column).cast("string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import pathlib
 import random
@@ -230,6 +231,26 @@ def test_classes_join_all_alike_fingerprints(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(least)) | {1000: 1000, 1001: 1001}
 
 
+def test_outliers_of_a_large_family_do_not_meet_all_of_it(spark):
+    rng = np.random.default_rng(4)
+
+    def edited(changes):  # a made-up set of signatures, some of them replaced
+        kept = rng.permutation(45)[changes:]
+        return np.unique(np.r_[kept, rng.integers(100, 1500, changes)]).astype("<u4")
+
+    sets = [edited(k % 5) for k in range(200)] + [edited(5 + k % 5) for k in range(60)]
+    rows = [(i, 0 if i < 200 else i, base64.b64encode(s.tobytes()).decode()) for i, s in enumerate(sets)]
+    entries = spark.createDataFrame(rows, "doc_id long, grp long, fingerprint string")
+    rarest = entries.mapInArrow(spotsigs._rarest(0.8, spotsigs._frequencies(entries)),
+                                "signature long, doc_id long, grp long, n long, rest long")
+    found = {frozenset(r) for r in spotsigs._candidates(rarest, 0.8).collect()}
+    sets = [set(s.tolist()) for s in sets]
+    alike = {frozenset((a, b)) for b in range(200, 260) for a in range(b)
+             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert alike and alike <= found
+    assert len(found) < 0.25 * 60 * 200, len(found)
+
+
 def test_class_search_leaves_only_its_result_on_disk(spark):
     rows = spark.createDataFrame([(1, "the red hen sat"), (2, "the red hen sat"), (3, "a blue coat of wool")], "doc_id long, text string")
     folder = pathlib.Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
