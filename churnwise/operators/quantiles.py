refresh_retention_list: parse totals once and rank them in one pass

Symptom: A retention run parsed the text of TotalCharges again in each step after scoring, scanned the kept rows three times to find the value threshold, sampled the snapshot's ids twice and wrote the quarantined rows twice.
Evidence: On 0.07 GB it read 35,849,957 rows and took 1,249 s of JVM CPU per GB; three stages read the same column for one quantile.
Fix: Kept rows are stored with the numeric total and the probability, the quarantine is written in its final place, exact_quantiles counts and ranks its values in one pass, and hot_keys counts one sample.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1085 -> 983 s, shuffle 3.68 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.26 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 6443 -> 4366 s, shuffle 22.09 -> 22.07 GB, spill 0.00 -> 0.00 GB, read 24.65 -> 21.23 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1168 -> 892 s, shuffle 3.67 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.21 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -49,6 +49,28 @@ def _literal_rows(spark, rows, fields) -> DataFrame:
     return literal_frame(spark, rows, fields)
 
 
+def _in_brackets(joined: DataFrame) -> DataFrame:
+    """Per bracket: values below it (``_below``) and in it, and those at the ranks ``_k0`` and ``_k1``.
+
+    One pass over the values: those outside the bracket form a single group with a null
+    value, which comes first when the distinct values inside are ranked.
+    """
+    lo, hi, v = F.col("_lo"), F.col("_hi"), F.col("_v")
+    inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+    key = ["_gid", "_qi", "_k0", "_k1"]
+    groups = (joined.groupBy(*key, F.when(inside, v).alias("_value"))
+                    .agg(F.count_if(lo.isNotNull() & (v < lo)).alias("_less"), F.count(F.lit(1)).alias("_c")))
+    within = F.when(F.col("_value").isNotNull(), F.col("_c")).otherwise(0)
+    w = Window.partitionBy(*key).orderBy(F.col("_value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = groups.withColumn("_in", within).withColumn("_end", F.sum(F.col("_less") + F.col("_in")).over(w))
+
+    def at(k: str):
+        return F.max(F.when((F.col("_end") - F.col("_in") <= F.col(k)) & (F.col(k) < F.col("_end")), F.col("_value")))
+
+    return ranked.groupBy(*key).agg(F.sum("_less").alias("_below"), F.sum("_in").alias("_inside"),
+                                    at("_k0").alias("_v0"), at("_k1").alias("_v1"))
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, qs, by=(), accuracy: int = SKETCH_ACCURACY,
                     max_groups: int | None = None) -> DataFrame:
     """Exact quantiles, linearly interpolated at 0-based position (n - 1) * q.
@@ -95,25 +117,10 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs, by=(), accuracy: int
                                       F.lit(None).cast("double").alias("value"),
                                       F.lit(None).cast("bigint").alias("n")))
 
-    inside = ((F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
-              & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))))
     while True:
         bdf = _literal_rows(spark, bounds, fields)
-        joined = _join_groups(base, bdf.select("_gid", "_qi", "_lo", "_hi", *["_g_" + b for b in by]), by)
-        counts = (joined.groupBy("_gid", "_qi")
-                        .agg(F.count_if(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))).alias("_below"),
-                             F.count_if(inside).alias("_inside")))
-        cand = joined.where(inside).groupBy("_gid", "_qi", "_v").agg(F.count(F.lit(1)).alias("_c"))
-        w = Window.partitionBy("_gid", "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        cand = (cand.withColumn("_cum", F.sum("_c").over(w))
-                    .join(counts, ["_gid", "_qi"])
-                    .join(bdf.select("_gid", "_qi", "_k0", "_k1"), ["_gid", "_qi"]))
-        first = F.col("_below") + F.col("_cum") - F.col("_c")
-        last = F.col("_below") + F.col("_cum") - 1
-        picked = (cand.groupBy("_gid", "_qi")
-                      .agg(F.max(F.when((first <= F.col("_k0")) & (F.col("_k0") <= last), F.col("_v"))).alias("_v0"),
-                           F.max(F.when((first <= F.col("_k1")) & (F.col("_k1") <= last), F.col("_v"))).alias("_v1")))
-        result = {(r["_gid"], r["_qi"]): r for r in counts.join(picked, ["_gid", "_qi"], "left").collect()}
+        joined = _join_groups(base, bdf.select("_gid", "_qi", "_k0", "_k1", "_lo", "_hi", *["_g_" + b for b in by]), by)
+        result = {(r["_gid"], r["_qi"]): r for r in _in_brackets(joined).collect()}
         changed = False
         for b in bounds:
             r = result.get((b[0], b[1]))

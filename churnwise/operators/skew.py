@@ -28,12 +28,12 @@ def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE, fraction: fl
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_t"))
     hot = (counts.crossJoin(F.broadcast(total))
-                 .where((F.col("_n") >= F.col("_t") * F.lit(min_share)) & (F.col("_n") >= min_sampled)
-                        & F.col(key).isNotNull())
+                 .where((F.col("_n") >= F.col("_t") * F.lit(min_share)) & (F.col("_n") >= min_sampled))
                  .select(key)
                  .limit(int(1 / min_share) + 1)
                  .collect())
-    return [r[key] for r in hot]
+    # Null is left out only here: as a filter it would make the total a second scan.
+    return [r[key] for r in hot if r[key] is not None]
 
 
 def join_splitting_hot_keys(big: DataFrame, other: DataFrame, key: str, how: str = "inner",

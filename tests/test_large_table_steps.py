@@ -11,7 +11,9 @@ from churnwise.operators import cleaning
 from churnwise.operators import logistic as LR
 from churnwise.operators.cleaning import drop_duplicate_rows
 from churnwise.operators.quality import duplicate_count
+from churnwise.operators.quantiles import _in_brackets, exact_quantiles
 from churnwise.operators.sampling import stratified_folds
+from churnwise.operators.skew import hot_keys
 from churnwise.plans import retention
 from churnwise.plans.subscriber_reports import split_quarantine
 from churnwise.session import materialize, temporary_tables
@@ -122,6 +124,35 @@ def test_usable_rows_are_stored_ready_for_the_model(spark, sf_small, monkeypatch
     assert stored == ["at_risk"]
 
 
+def test_regular_run_stores_totals_as_numbers(spark, sf_odd, tmp_path, monkeypatch):
+    ranked, flag = [], retention.V.with_threshold_flag
+    monkeypatch.setattr(retention.V, "with_threshold_flag", lambda df, *a: ranked.append(df) or flag(df, *a))
+    release = retention.publish_retention_run(spark, sf_odd, f"{tmp_path}/runs")
+    assert dict(ranked[0].dtypes)["TotalCharges"] == "double" and "regexp" not in _plan(ranked[0])
+    quarantine = spark.read.parquet(release.path("quarantine"))
+    assert quarantine.columns == [*spark.read.parquet(release.path("subscribers")).columns, "reason"]
+    assert dict(quarantine.dtypes)["TotalCharges"] == "string"
+
+
+def test_quantiles_rank_values_in_the_pass_that_counts_them(spark, tmp_path):
+    rows = [("a", v) for v in [3.0, 1.0, 1.0, None, float("nan"), 9.0, -0.0, 0.0]] + [(None, 5.0), (None, 7.0), ("b", None)]
+    spark.createDataFrame(rows, "g string, v double").write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    found = {(r["g"], r["q"]): (r["value"], r["n"]) for r in exact_quantiles(stored, "v", [0.0, 0.3, 0.75, 1.0], ["g"]).collect()}
+    values = {"a": [3.0, 1.0, 1.0, 9.0, 0.0, 0.0], None: [5.0, 7.0]}
+    assert found == {(g, q): (pytest.approx(np.quantile(v, q)), len(v)) for g, v in values.items() for q in (0.0, 0.3, 0.75, 1.0)}
+    bracket = {"_gid": 0, "_qi": 0, "_k0": 3, "_k1": 4, "_lo": 1.0, "_hi": 6.0}
+    one = _in_brackets(stored.where("v is not null and not isnan(v)")
+                       .select(F.col("v").alias("_v"), *[F.lit(v).alias(c) for c, v in bracket.items()]))
+    assert _plan(one).count("FileScan") == 1
+    assert one.select("_below", "_inside", "_v0", "_v1").collect() == [(2, 4, 1.0, 3.0)]
+
+
+def test_null_is_no_hot_key(spark):
+    ids = spark.range(20_000).select(F.when(F.col("id") % 4 == 0, "x").when(F.col("id") % 4 > 1, F.col("id").cast("string")).alias("k"))
+    assert hot_keys(ids, "k") == ["x"]
+
+
 def test_temporary_tables_are_removed_and_lasting_ones_stay(spark):
     before = materialize(spark.range(2), "kept")
     with temporary_tables(spark):
