@@ -137,9 +137,16 @@ def explain_high_risk(spark: SparkSession, data_dir: str, version: str = DEFAULT
                       reasons: int = 3) -> DataFrame:
     """Why each high-risk subscriber is at risk: the features that raise the model's score most."""
     model = W.load_models(score_weights(spark, data_dir).where(F.col("model_version") == version))[version]
-    scored = (subscribers(spark, data_dir).withColumn("churn_probability", W.probability(W.linear_predictor(model)))
-              .where(F.col("churn_probability") > risk))
-    ranked = scored.select("customerID", "churn_probability", F.posexplode(W.strongest_contributions(model, reasons)))
+    numbers = {src: f"number_{i}" for i, (_, src, *_) in enumerate(model.numeric)}
+    prepared = subscribers(spark, data_dir).select("*", *[W.numeric_input(src).alias(n) for src, n in numbers.items()])
+
+    def number(src: str):
+        return F.col(numbers[src])
+
+    scored = prepared.withColumn("churn_probability", W.probability(W.linear_predictor(model, number)))
+    # The risk is tested here: a filter would move below the score and compute it again for each use.
+    high = F.when(F.col("churn_probability") > risk, W.strongest_contributions(model, reasons, number))
+    ranked = scored.select("customerID", "churn_probability", F.posexplode(high)).where(F.col("col.drop") < 0)
     return ranked.select("customerID", "churn_probability", (F.col("pos") + 1).cast("bigint").alias("rank"),
                          "col.feature", (-F.col("col.drop")).alias("contribution"))
 

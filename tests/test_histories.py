@@ -52,6 +52,28 @@ def test_explanations_against_the_weights(spark, sf_small):
     assert sorted((r[0], round(r[1], 9)) for r in got.where("rank = 1").collect()) == probabilities
 
 
+def test_explanations_score_each_row_once_whatever_it_lacks(spark, tmp_path):
+    # A model and subscribers made up for the test; one id comes twice, others lack values.
+    spark.createDataFrame(
+        [("m", "(intercept)", None, None, None, None, 1.0), ("m", "TotalCharges", None, None, 10.0, 2.0, 1.0),
+         ("m", "tenure", None, None, 0.0, 1.0, -0.1), ("m", "b", "Contract", "Monthly", None, None, 0.5),
+         ("m", "a", "Partner", "No", None, None, 0.5), ("m", "c", "Partner", "Yes", None, None, -0.5)],
+        "model_version string, feature string, source_column string, level string, center double, scale double, "
+        "coefficient double").write.parquet(f"{tmp_path}/score_weights.parquet")
+    spark.createDataFrame(
+        [("ties", 1, "12", "Monthly", "No"), ("ties", 1, "12", "Monthly", "No"), ("no texts", 1, " 14 ", None, None),
+         ("nothing raises it", 1, "10", "Yearly", "Yes"), ("no number", 1, "n/a", "Monthly", "No"),
+         ("no tenure", None, "12", "Monthly", "No"), ("low", 90, "12", "Monthly", "No")],
+        "customerID string, tenure long, TotalCharges string, Contract string, Partner string"
+    ).write.parquet(f"{tmp_path}/subscribers.parquet")
+    found = model_monitoring.explain_high_risk(spark, str(tmp_path), "m", risk=0.5)
+    assert sorted((r[0], r["rank"], r["feature"], r["contribution"]) for r in found.collect()) == [
+        ("no texts", 1, "TotalCharges", 2.0), *[("ties", 1, "TotalCharges", 1.0)] * 2, *[("ties", 2, "a", 0.5)] * 2,
+        *[("ties", 3, "b", 0.5)] * 2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "lambda" not in plan
+
+
 def test_segment_join_leaves_the_rows_in_place(spark):
     # Made-up rows, nearly all in one segment, with automatic broadcasts off.
     rows = spark.range(1000).select(F.when(F.col("id") < 990, "big").when(F.col("id") < 995, "small").alias("k"), "id")
